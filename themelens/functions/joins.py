@@ -1,0 +1,27 @@
+"""Join helpers with an explicit size check before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension tables (taxonomy lookups, rule packs) are broadcast only when they
+# hold at most this many rows; beyond it the join falls back to a shuffle join
+# and AQE's skew handling.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Return ``dim`` marked for broadcast when its row count is within ``max_rows``.
+
+    The count runs one small job over the dimension side only; the large side
+    is never scanned here.
+    """
+    n = dim.limit(max_rows + 1).count()
+    return F.broadcast(dim) if n <= max_rows else dim
+
+
+def dimension_join(fact: DataFrame, dim: DataFrame, on, how: str = "left",
+                   max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join a large table to a lookup table, broadcasting the lookup if it is small."""
+    return fact.join(bounded_broadcast(dim, max_rows), on=on, how=how)

@@ -74,31 +74,37 @@ def duplicate_members(edges: DataFrame, limit: int | None = None) -> DataFrame:
     return out
 
 
-def audit_taxonomy(edges: DataFrame, expected: DataFrame, taxonomy_id: str,
-                   limits: dict) -> DataFrame:
+def audit_taxonomy(edges: DataFrame, groups: DataFrame, expected: DataFrame,
+                   taxonomy_id: str, limits: dict) -> DataFrame:
     """Findings for one taxonomy against the members it was expected to cover.
 
-    ``expected`` has one column ``member``. Findings: ``missing`` (expected, not
-    a member), ``invented`` (member not expected), ``repeated`` (member with two
-    or more edges), ``group_count`` (number of groups outside the limits) and
+    ``groups`` lists every group of the document (``taxonomy_id, group_pos,
+    name``), so an empty group is still counted and sized. ``expected`` has one
+    column ``member``. Findings: ``missing`` (expected, not a member),
+    ``invented`` (member not expected), ``repeated`` (member with two or more
+    edges), ``group_count`` (number of groups outside the limits) and
     ``group_size`` (distinct members of a group outside the limits).
     """
     e = edges.where(F.col("taxonomy_id") == taxonomy_id)
+    g = groups.where(F.col("taxonomy_id") == taxonomy_id)
     members = e.select("member").distinct()
     exp = expected.select("member").distinct()
+    one = F.lit(1).cast("long")
     missing = (exp.join(members, "member", "left_anti")
                .select(F.lit("missing").alias("finding"), F.col("member").alias("subject"),
-                       F.lit(1).cast("long").alias("value")))
+                       one.alias("value")))
     invented = (members.join(exp, "member", "left_anti")
                 .select(F.lit("invented").alias("finding"), F.col("member").alias("subject"),
-                        F.lit(1).cast("long").alias("value")))
+                        one.alias("value")))
     repeated = (e.groupBy("member").agg(F.count(F.lit(1)).alias("value"))
                 .where(F.col("value") >= 2)
                 .select(F.lit("repeated").alias("finding"), F.col("member").alias("subject"),
                         F.col("value").cast("long")))
-    groups = e.groupBy("group_pos").agg(F.first("parent").alias("parent"),
-                                        F.count_distinct("member").alias("size"))
-    n_groups = groups.agg(F.count(F.lit(1)).alias("value"))
+    sizes = (g.select("group_pos", "name")
+             .join(e.groupBy("group_pos").agg(F.count_distinct("member").alias("size")),
+                   "group_pos", "left")
+             .select("name", F.coalesce("size", F.lit(0)).alias("size")))
+    n_groups = g.agg(F.count(F.lit(1)).alias("value"))
     count_bad = (F.col("value") < limits["min_groups"]) | (F.col("value") > limits["max_groups"])
     group_count = (n_groups.where(count_bad)
                    .select(F.lit("group_count").alias("finding"),
@@ -107,8 +113,8 @@ def audit_taxonomy(edges: DataFrame, expected: DataFrame, taxonomy_id: str,
     size_bad = F.col("size") < limits["min_size"]
     if limits.get("max_size") is not None:
         size_bad = size_bad | (F.col("size") > limits["max_size"])
-    group_size = (groups.where(size_bad)
-                  .select(F.lit("group_size").alias("finding"), F.col("parent").alias("subject"),
+    group_size = (sizes.where(size_bad)
+                  .select(F.lit("group_size").alias("finding"), F.col("name").alias("subject"),
                           F.col("size").cast("long").alias("value")))
     out = missing.unionByName(invented).unionByName(repeated) \
         .unionByName(group_count).unionByName(group_size)

@@ -70,6 +70,18 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return fallback.rstrip("/")
 
 
+def work_root(spark: SparkSession) -> str:
+    """Where jobs keep written intermediate tables.
+
+    The checkpoint folder when the session names one; otherwise the
+    session's warehouse folder, which is shared storage on a cluster.
+    """
+    root = checkpoint_root(spark, required=False)
+    if root:
+        return root
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/themelens-work"
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the checkpoint root for one run of one job."""
-    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    """A fresh folder under the work root for one run of one job."""
+    return f"{work_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"

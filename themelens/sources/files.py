@@ -36,33 +36,26 @@ CSV_READ_OPTIONS = {
 }
 
 
-def _ordered_single_part(df: DataFrame, order_by: Sequence) -> DataFrame:
-    one = df.repartition(1)
-    return one.sortWithinPartitions(*order_by) if order_by else one
-
-
 def write_csv(df: DataFrame, path: str, headings: Sequence[tuple[str, str]] | None = None,
               order_by: Sequence = (), bom: bool = False, single_file: bool = True,
               mode: str = "overwrite") -> None:
     """Write a headered CSV report.
 
+    ``order_by`` names columns of ``df`` (they need not be exported).
     ``headings`` maps columns to report headings in output order. ``bom`` puts
     a byte-order mark before the first heading. ``single_file`` writes one
-    ordered part; use it only for outputs whose size is bounded.
+    ordered part; use it only for outputs whose size is bounded. Otherwise the
+    rows are globally sorted across part files, read in name order.
     """
-    if headings:
-        out = df.select([F.col(c).alias(h) for c, h in headings])
-        order_cols = [F.col(dict(headings).get(c, c)) if isinstance(c, str) else c
-                      for c in order_by]
+    if single_file:
+        out = df.repartition(1)
+        out = out.sortWithinPartitions(*order_by) if order_by else out
     else:
-        out, order_cols = df, list(order_by)
+        out = df.orderBy(*order_by) if order_by else df
+    pairs = list(headings) if headings else [(c, c) for c in df.columns]
     if bom:
-        first = out.columns[0]
-        out = out.withColumnRenamed(first, BOM + first)
-        order_cols = [F.col(BOM + first) if isinstance(c, str) and c == first else c
-                      for c in order_cols]
-    if single_file:
-        out = _ordered_single_part(out, order_cols)
+        pairs[0] = (pairs[0][0], BOM + pairs[0][1])
+    out = out.select([F.col(c).alias(h) for c, h in pairs])
     out.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
 
 

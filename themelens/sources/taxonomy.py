@@ -42,6 +42,20 @@ def taxonomy_edges(taxonomies: DataFrame) -> DataFrame:
                     F.col("group_pos").cast("int"), F.col("member_pos").cast("int")))
 
 
+def taxonomy_groups(taxonomies: DataFrame) -> DataFrame:
+    """Every group of every document, members or not: taxonomy_id, level, group_pos, name."""
+    groups = (taxonomies.where(F.col("form") == "groups")
+              .select("taxonomy_id", "level",
+                      F.posexplode(F.from_json("body", GROUPS_SCHEMA)["groups"])
+                      .alias("group_pos", "_g"))
+              .select("taxonomy_id", "level", "group_pos", F.col("_g")["name"].alias("name")))
+    maps = (taxonomies.where(F.col("form") == "map")
+            .select("taxonomy_id", "level",
+                    F.posexplode(F.map_keys(F.from_json("body", MAP_SCHEMA)))
+                    .alias("group_pos", "name")))
+    return groups.unionByName(maps).withColumn("group_pos", F.col("group_pos").cast("int"))
+
+
 def taxonomy_document(edges: DataFrame) -> DataFrame:
     """One groups-form JSON document per taxonomy, groups and members in position order."""
     groups = (edges.groupBy("taxonomy_id", "group_pos")

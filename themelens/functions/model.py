@@ -14,9 +14,16 @@ from __future__ import annotations
 import datetime as _dt
 import json
 import re
+import sys
 import time
 from collections.abc import Callable, Iterator
 
+from pyspark import cloudpickle
+
+# Ship this module's functions to Python workers by value, so the model
+# calls run on executors that do not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 REPLY_SCHEMA = ("batch_id string, attempt int, sent_at timestamp, model string, "
                 "line_ids array<string>, reply string, error string")
 

@@ -121,7 +121,8 @@ def _profile_summary(clean, rules, sets, members):
 
 
 def profile_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _profile_summary(*_profile_inputs(spark, tables_dir))
+    summary = _profile_summary(*_profile_inputs(spark, tables_dir))
+    return summary.orderBy(F.desc("job_count"), "rule_pos").drop("rule_pos")
 
 
 def profile_samples(spark: SparkSession, tables_dir: str) -> DataFrame:

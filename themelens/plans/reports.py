@@ -191,8 +191,8 @@ def _with_order_columns(trace: DataFrame) -> DataFrame:
     """
     out = trace
     if "line_no" not in out.columns:
-        out = out.withColumn("line_no", F.try_cast(
-            F.regexp_extract("line_id", "_([0-9]+)$", 1), "int"))
+        out = out.withColumn("line_no",
+                             F.regexp_extract("line_id", "_([0-9]+)$", 1).try_cast("int"))
     if "entry_id" not in out.columns:
         out = out.withColumn("entry_id", F.lit(None).cast("long"))
     if "code_pos" not in out.columns:

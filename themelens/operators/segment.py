@@ -42,13 +42,17 @@ def split_sentences(col: Column, max_chars: int = MAX_SENTENCE_CHARS) -> Column:
     return F.when(col.isNull(), F.array(F.lit(""))).otherwise(pieces)
 
 
-def segment_postings(current: DataFrame, max_chars: int = MAX_SENTENCE_CHARS) -> DataFrame:
-    """One row per sentence: job_id, line_id = ``{id}_{line_no}``, line_no, text, job_title."""
+def segment_postings(current: DataFrame, max_chars: int = MAX_SENTENCE_CHARS,
+                     keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per sentence: job_id, line_id = ``{id}_{line_no}``, line_no, text, job_title.
+
+    ``keep`` names further posting columns to carry onto every sentence.
+    """
     return (current
-            .select(F.col("id").alias("job_id"), "job_title",
+            .select(F.col("id").alias("job_id"), "job_title", *keep,
                     F.posexplode(split_sentences(F.col("description"), max_chars))
                     .alias("line_no", "text"))
             .select("job_id",
                     F.concat(F.col("job_id").cast("string"), F.lit("_"),
                              F.col("line_no").cast("string")).alias("line_id"),
-                    F.col("line_no").cast("int"), "text", "job_title"))
+                    F.col("line_no").cast("int"), "text", "job_title", *keep))

@@ -55,3 +55,13 @@ def stream_theme_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame
                        new_work_dir(spark, "stream-theme-cooccurrence"), with_pairs=True)
     job.run()
     return job.theme_cooccurrence()
+
+
+def stream_code_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Code the sentences of the postings feed with the deterministic stand-in model."""
+    from themelens.functions.model import stand_in_factory
+    from themelens.streaming.coding import stream_code_sentences_job
+    return stream_code_sentences_job(spark, table_path(tables_dir, "postings"),
+                                     I.records(spark, tables_dir),
+                                     new_work_dir(spark, "stream-code-sentences"),
+                                     stand_in_factory, model_name="stand-in")

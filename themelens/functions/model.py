@@ -106,3 +106,56 @@ def call_model_partitions(factory: Callable[[], Callable[[str], str]], attempts:
                                               "line_ids", "reply", "error"])
 
     return run
+
+
+def _section(request: str, heading: str) -> list[str]:
+    """The non-empty lines after ``heading`` up to the next blank line."""
+    mark = f"\n\n{heading}:\n"
+    if mark not in request:
+        return []
+    body = request.split(mark, 1)[1].split("\n\n", 1)[0]
+    return [line for line in body.split("\n") if line]
+
+
+class StandInGrouper:
+    """Deterministic stand-in for taxonomy induction.
+
+    A proposal groups the listed items by their first word (title-cased),
+    keeping the ``max_groups`` largest groups and putting the rest under
+    ``Other``. An assignment puts each item under the listed group named by
+    its first word, else ``Other`` when listed, else the first group.
+    """
+
+    name = "stand-in-grouper"
+
+    def __init__(self, max_groups: int = 30):
+        self.max_groups = max_groups
+
+    @staticmethod
+    def _key(line: str) -> tuple[str, str]:
+        item = line.split("\t", 1)[0]
+        words = item.split()
+        return item, (words[0].strip(".,;:()").title() if words else "Other") or "Other"
+
+    def __call__(self, request: str) -> str:
+        items = [self._key(line) for line in _section(request, "Input")]
+        groups = _section(request, "Groups")
+        if groups:
+            listed = set(groups)
+            fallback = "Other" if "Other" in listed else groups[0]
+            out = [{"item": item, "group": key if key in listed else fallback}
+                   for item, key in items]
+            return json.dumps({"assignments": out}, ensure_ascii=False)
+        sizes: dict[str, int] = {}
+        for _, key in items:
+            sizes[key] = sizes.get(key, 0) + 1
+        kept = sorted(sizes, key=lambda k: (-sizes[k], k))[: self.max_groups]
+        members: dict[str, list[str]] = {}
+        for item, key in items:
+            members.setdefault(key if key in kept else "Other", []).append(item)
+        return json.dumps({"groups": [{"name": k, "members": v} for k, v in members.items()]},
+                          ensure_ascii=False)
+
+
+def stand_in_grouper_factory() -> Callable[[str], str]:
+    return StandInGrouper()

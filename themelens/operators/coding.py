@@ -89,46 +89,55 @@ def distinct_pending_texts(pending: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("n")))
 
 
-def reply_items(reply: Column) -> Column:
-    """Parsed reply: null unless it is a JSON object; else its cleaned, de-duplicated items.
+def _clean_item(item: Column) -> Column:
+    sentence = F.variant_get(item, "$.sentence", "variant")
+    return F.struct(
+        strip(F.try_variant_get(item, "$.line_id", "string")).alias("line_id"),
+        F.when(F.schema_of_variant(sentence) == "STRING",
+               strip(F.variant_get(sentence, "$", "string"))).alias("sentence"),
+        variant_string_array(item, "$.codes").alias("codes"))
 
-    Items without a non-blank id are skipped; ``codes`` keeps string elements
-    (empty when not an array); ``sentence`` is stripped when a string, else
-    null. When an id repeats, the last item wins.
-    """
-    v = F.try_parse_json(reply)
-    is_obj = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-    raw = F.coalesce(F.try_variant_get(v, "$.items", "array<variant>"),
-                     F.array().cast("array<variant>"))
-
-    def clean(item):
-        sentence = F.variant_get(item, "$.sentence", "variant")
-        return F.struct(
-            strip(F.try_variant_get(item, "$.line_id", "string")).alias("line_id"),
-            F.when(F.schema_of_variant(sentence) == "STRING",
-                   strip(F.variant_get(sentence, "$", "string"))).alias("sentence"),
-            variant_string_array(item, "$.codes").alias("codes"))
-
-    cleaned = F.filter(F.transform(raw, clean),
-                       lambda x: x["line_id"].isNotNull() & (x["line_id"] != F.lit("")))
-    last_wins = F.filter(
-        cleaned,
-        lambda x, i: ~F.exists(F.slice(cleaned, i + 2, F.size(cleaned)),
-                               lambda y: y["line_id"] == x["line_id"]))
-    return F.when(is_obj, last_wins)
+
+def _last_per_id(items: Column) -> Column:
+    """Items whose ``line_id`` does not occur again later in the array."""
+    return F.filter(items, lambda x, i: ~F.exists(F.slice(items, i + 2, F.size(items)),
+                                                  lambda y: y["line_id"] == x["line_id"]))
 
 
 def parsed_attempts(replies: DataFrame) -> DataFrame:
-    """Replies with ``items`` (null for a failed attempt) and ``ok``."""
-    return (replies.withColumn("items", F.when(F.col("reply").isNotNull(),
-                                               reply_items(F.col("reply"))))
-            .withColumn("ok", F.col("items").isNotNull()))
+    """Replies with ``items`` (null unless the reply is a JSON object) and ``ok``.
+
+    Items without a non-blank id are skipped; ``codes`` keeps string elements
+    (empty when not an array); ``sentence`` is stripped when a string, else
+    null. When an id repeats, the last item wins. Each step is its own
+    projection, so the reply is parsed once and the cleaned items are
+    computed once per reply, not once per comparison.
+    """
+    parsed = replies.withColumn("_v", F.when(F.col("reply").isNotNull(),
+                                             F.try_parse_json("reply")))
+    cleaned = (parsed
+               .withColumn("_obj", F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"),
+                                              F.lit(False)))
+               .withColumn("_items", F.filter(
+                   F.transform(F.coalesce(F.try_variant_get("_v", "$.items", "array<variant>"),
+                                          F.array().cast("array<variant>")), _clean_item),
+                   lambda x: x["line_id"].isNotNull() & (x["line_id"] != F.lit(""))))
+               .drop("_v"))
+    return (cleaned.withColumn("items", F.when(F.col("_obj"), _last_per_id(F.col("_items"))))
+            .withColumn("ok", F.col("items").isNotNull())
+            .drop("_obj", "_items"))
 
 
 def parse_replies(replies: DataFrame) -> DataFrame:
-    """One cleaned item per successful attempt and sentence id (ids outside the request kept)."""
+    """One cleaned item per successful attempt and sentence id (ids outside the request kept).
+
+    ``explode_outer`` and a filter after it, rather than ``explode``: the
+    optimizer would otherwise infer a ``size(items) > 0`` filter and evaluate
+    the whole item cleaning a second time below the projection.
+    """
     return (parsed_attempts(replies).where(F.col("ok"))
-            .select("batch_id", "attempt", F.explode("items").alias("it"))
+            .select("batch_id", "attempt", F.explode_outer("items").alias("it"))
+            .where(F.col("it").isNotNull())
             .select("batch_id", F.col("attempt").cast("int"), "it.line_id", "it.sentence",
                     "it.codes"))
 

@@ -22,6 +22,11 @@ def n_postings(totals: DataFrame) -> Column:
     return totals.select("postings").scalar()
 
 
+def n_postings_of_sets(label_sets: DataFrame) -> Column:
+    """The corpus posting count from the label sets (one row per trace posting)."""
+    return label_sets.agg(F.count(F.lit(1)).alias("postings")).select("postings").scalar()
+
+
 def label_pairs(arr: Column) -> Column:
     """All pairs ``(a, b)`` of a sorted distinct array with ``a`` before ``b``."""
     return F.flatten(F.transform(

@@ -17,6 +17,7 @@ from themelens.sources.code_log import code_log_quarantine, load_code_log
 from themelens.sources.tables import (
     CATEGORY_RULES_REQUIRED, CODE_LOG_REQUIRED, POSTINGS_REQUIRED, PROFILE_RULES_REQUIRED,
     REPLIES_REQUIRED, REVIEW_REQUIRED, TAXONOMIES_REQUIRED, read_table)
+from themelens.session import new_work_dir
 from themelens.sources.taxonomy import taxonomy_edges
 
 RUN_SUBTHEMES = "run-subthemes"
@@ -26,7 +27,7 @@ REVIEW_THEMES = "review-themes"
 
 
 def postings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "postings", POSTINGS_REQUIRED)
+    return read_table(spark, tables_dir, "postings", POSTINGS_REQUIRED, spread_rows=True)
 
 
 def current(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,7 +39,7 @@ def sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def code_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "code_log", CODE_LOG_REQUIRED)
+    return read_table(spark, tables_dir, "code_log", CODE_LOG_REQUIRED, spread_rows=True)
 
 
 def records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,7 +59,7 @@ def edges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def replies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "coding_replies", REPLIES_REQUIRED)
+    return read_table(spark, tables_dir, "coding_replies", REPLIES_REQUIRED, spread_rows=True)
 
 
 def review_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,5 +87,17 @@ def clean(spark: SparkSession, tables_dir: str, strip: bool = True) -> DataFrame
     return clean_trace(trace(spark, tables_dir), strip)
 
 
+def clean_table(spark: SparkSession, tables_dir: str, strip: bool = True) -> DataFrame:
+    """The cleaned trace, written once under the work root and read back.
+
+    For jobs that read the trace several times (profiles, categories,
+    subtheme reports): later stages scan the written table instead of
+    re-deriving it from the raw tables, and lineage is cut there.
+    """
+    path = new_work_dir(spark, "clean-trace")
+    clean(spark, tables_dir, strip).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def non_null_codes(df: DataFrame) -> DataFrame:
     return df.where(F.col("codes").isNotNull())

@@ -24,19 +24,29 @@ from themelens.sources.tables import require_columns
 
 # ---------------------------------------------------------------- co-occurrence
 
-def _sets_and_totals(spark, tables_dir):
-    clean = I.clean(spark, tables_dir)
+def _sets_and_totals(spark, tables_dir, written: bool = False):
+    """Cleaned trace, label sets and totals; ``written`` stores the trace first.
+
+    Jobs that only need label sets read the trace once; jobs that also scan
+    the trace itself (dominant parents) use the written copy.
+    """
+    clean = I.clean_table(spark, tables_dir) if written else I.clean(spark, tables_dir)
     return clean, job_label_sets(clean), corpus_totals(clean)
 
 
+def _sets(spark, tables_dir):
+    sets = job_label_sets(I.clean(spark, tables_dir))
+    return sets, sets.agg(F.count(F.lit(1)).alias("postings"))
+
+
 def theme_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Postings per unordered theme pair with their share of all postings."""
-    _, sets, totals = _sets_and_totals(spark, tables_dir)
+    sets, totals = _sets(spark, tables_dir)
     return co.theme_cooccurrence(sets, totals)
 
 
 def theme_pair_share(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, sets, _ = _sets_and_totals(spark, tables_dir)
+    sets, _ = _sets(spark, tables_dir)
     return co.theme_pair_share(sets)
 
 
@@ -45,7 +55,7 @@ def dominant_parent(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def subtheme_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
-    clean, sets, totals = _sets_and_totals(spark, tables_dir)
+    clean, sets, totals = _sets_and_totals(spark, tables_dir, written=True)
     return co.subtheme_cooccurrence(sets, co.dominant_parent(clean), totals)
 
 
@@ -54,12 +64,12 @@ def cross_theme_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def theme_prevalence(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, sets, totals = _sets_and_totals(spark, tables_dir)
+    sets, totals = _sets(spark, tables_dir)
     return co.theme_prevalence(sets, totals)
 
 
 def subtheme_prevalence(spark: SparkSession, tables_dir: str) -> DataFrame:
-    clean, sets, totals = _sets_and_totals(spark, tables_dir)
+    clean, sets, totals = _sets_and_totals(spark, tables_dir, written=True)
     return co.subtheme_prevalence(sets, co.dominant_parent(clean), totals)
 
 
@@ -68,19 +78,19 @@ def theme_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def theme_share_by_title(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, sets, _ = _sets_and_totals(spark, tables_dir)
+    sets, _ = _sets(spark, tables_dir)
     return co.theme_share_by_title(sets, I.current(spark, tables_dir))
 
 
 def monthly_theme_prevalence(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, sets, _ = _sets_and_totals(spark, tables_dir)
+    sets, _ = _sets(spark, tables_dir)
     return co.monthly_theme_prevalence(sets, I.current(spark, tables_dir))
 
 
 # --------------------------------------------------------------------- profiles
 
 def _profile_inputs(spark, tables_dir, clean=None):
-    clean = clean if clean is not None else I.clean(spark, tables_dir)
+    clean = clean if clean is not None else I.clean_table(spark, tables_dir)
     rules = I.profile_rules(spark, tables_dir)
     sets = job_label_sets(clean)
     needs_text = rules.where(F.col("regex_any").isNotNull()).limit(1).count() > 0
@@ -214,14 +224,25 @@ def _matches(spark, tables_dir, clean_unstripped=None):
     return cat.category_matches(clean, I.category_rules(spark, tables_dir))
 
 
+def _written_trace(spark, tables_dir):
+    """The unstripped trace written once, and the corpus posting count over it.
+
+    Stripping does not change ``job_id``, so the count equals the one over
+    the stripped trace.
+    """
+    unstripped = I.clean_table(spark, tables_dir, strip=False)
+    return unstripped, co.n_postings(corpus_totals(unstripped))
+
+
 def category_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _matches(spark, tables_dir)
 
 
 def category_prevalence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    unstripped, n = _written_trace(spark, tables_dir)
     rules = I.category_rules(spark, tables_dir)
-    n = co.n_postings(corpus_totals(I.clean(spark, tables_dir)))
-    return cat.category_prevalence(_matches(spark, tables_dir), n, rules).drop("rule_pos")
+    return cat.category_prevalence(_matches(spark, tables_dir, unstripped), n,
+                                   rules).drop("rule_pos")
 
 
 def category_top_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -229,7 +250,8 @@ def category_top_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def category_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
-    m = _matches(spark, tables_dir)
+    unstripped, _ = _written_trace(spark, tables_dir)
+    m = _matches(spark, tables_dir, unstripped)
     return cat.category_evidence(m, cat.category_top_codes(m),
                                  I.category_rules(spark, tables_dir)).drop("rule_pos")
 
@@ -243,9 +265,8 @@ def _category_summary(clean_unstripped: DataFrame, rules: DataFrame, n) -> tuple
 
 
 def category_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    n = co.n_postings(corpus_totals(I.clean(spark, tables_dir)))
-    summary, _ = _category_summary(I.clean(spark, tables_dir, strip=False),
-                                   I.category_rules(spark, tables_dir), n)
+    unstripped, n = _written_trace(spark, tables_dir)
+    summary, _ = _category_summary(unstripped, I.category_rules(spark, tables_dir), n)
     return summary.drop("rule_pos")
 
 
@@ -254,7 +275,8 @@ def override_representatives(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def evidence_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
-    m = _matches(spark, tables_dir)
+    unstripped, _ = _written_trace(spark, tables_dir)
+    m = _matches(spark, tables_dir, unstripped)
     rules = I.category_rules(spark, tables_dir)
     return cat.evidence_trace(cat.category_evidence(m, cat.category_top_codes(m), rules))
 

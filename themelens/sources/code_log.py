@@ -39,18 +39,31 @@ def variant_string_array(v: Column, path: str) -> Column:
     return F.coalesce(strings, F.array().cast("array<string>"))
 
 
-def _classified(code_log: DataFrame) -> DataFrame:
-    return (code_log
-            .withColumn("_blank", F.coalesce(is_blank("line"), F.lit(True)))
-            .withColumn("_v", F.try_parse_json("line"))
-            .withColumn("_object", _is_object(F.col("_v"))))
+def _parsed(code_log: DataFrame) -> DataFrame:
+    """The log with ``_blank`` and the line parsed once into the Variant ``_v``."""
+    return code_log.select("*", F.coalesce(is_blank("line"), F.lit(True)).alias("_blank"),
+                           F.try_parse_json("line").alias("_v"))
+
+
+def _keep(parsed: DataFrame, cond: Column, row: Column, names: list[str]) -> DataFrame:
+    """Rows where ``cond`` holds, as the fields of ``row``.
+
+    The test runs inside a generator (``explode_outer`` of a one-element
+    array) and the filter is on the generated column, so the optimizer cannot
+    push the parsing below an earlier repartition of the raw lines: the JSON
+    is parsed once, in parallel.
+    """
+    picked = parsed.select(F.explode_outer(F.when(cond, F.array(row))).alias("_r"))
+    return picked.where(F.col("_r").isNotNull()).select(*[F.col(f"_r.{n}").alias(n)
+                                                          for n in names])
 
 
 def code_log_quarantine(code_log: DataFrame) -> DataFrame:
     """Log lines that are not blank and do not parse as a JSON object, as stored."""
-    c = _classified(code_log)
-    return (c.where(~F.col("_blank") & ~F.col("_object"))
-            .select("entry_id", "run_id", "written_at", "line"))
+    names = ["entry_id", "run_id", "written_at", "line"]
+    p = _parsed(code_log)
+    return _keep(p, ~F.col("_blank") & ~_is_object(F.col("_v")),
+                 F.struct(*[F.col(n) for n in names]), names)
 
 
 def load_code_log(code_log: DataFrame, strict: bool = False) -> DataFrame:
@@ -64,10 +77,10 @@ def load_code_log(code_log: DataFrame, strict: bool = False) -> DataFrame:
         bad = code_log_quarantine(code_log).select("entry_id").limit(1).collect()
         if bad:
             raise CorruptLogLineError(f"corrupt log line at entry_id {bad[0]['entry_id']}")
-    c = _classified(code_log)
     v = F.col("_v")
-    return (c.where(~F.col("_blank") & F.col("_object"))
-            .select("entry_id", "run_id",
-                    variant_string(v, "$.line_id").alias("line_id"),
-                    variant_string(v, "$.sentence").alias("sentence"),
-                    variant_string_array(v, "$.codes").alias("codes")))
+    row = F.struct(F.col("entry_id"), F.col("run_id"),
+                   variant_string(v, "$.line_id").alias("line_id"),
+                   variant_string(v, "$.sentence").alias("sentence"),
+                   variant_string_array(v, "$.codes").alias("codes"))
+    return _keep(_parsed(code_log), ~F.col("_blank") & _is_object(v), row,
+                 ["entry_id", "run_id", "line_id", "sentence", "codes"])

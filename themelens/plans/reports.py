@@ -224,14 +224,19 @@ def _matches(spark, tables_dir, clean_unstripped=None):
     return cat.category_matches(clean, I.category_rules(spark, tables_dir))
 
 
-def _written_trace(spark, tables_dir):
-    """The unstripped trace written once, and the corpus posting count over it.
+def _written_matches(spark, tables_dir):
+    """Category matches written once, and the corpus posting count.
 
-    Stripping does not change ``job_id``, so the count equals the one over
-    the stripped trace.
+    The regex tagging is the costly pass; prevalence, top codes and evidence
+    all read the written matches. Every sentence has at least one trace row,
+    so the trace's postings are the postings with a sentence, counted without
+    joining the log.
     """
-    unstripped = I.clean_table(spark, tables_dir, strip=False)
-    return unstripped, co.n_postings(corpus_totals(unstripped))
+    m = cat.category_matches(I.clean(spark, tables_dir, strip=False),
+                             I.category_rules(spark, tables_dir))
+    matches = materialize(m, new_work_dir(spark, "category-matches"))
+    n = I.sentences(spark, tables_dir).agg(F.count_distinct("job_id")).scalar()
+    return matches, n
 
 
 def category_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -239,10 +244,8 @@ def category_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def category_prevalence(spark: SparkSession, tables_dir: str) -> DataFrame:
-    unstripped, n = _written_trace(spark, tables_dir)
-    rules = I.category_rules(spark, tables_dir)
-    return cat.category_prevalence(_matches(spark, tables_dir, unstripped), n,
-                                   rules).drop("rule_pos")
+    m, n = _written_matches(spark, tables_dir)
+    return cat.category_prevalence(m, n, I.category_rules(spark, tables_dir)).drop("rule_pos")
 
 
 def category_top_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -250,23 +253,21 @@ def category_top_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def category_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
-    unstripped, _ = _written_trace(spark, tables_dir)
-    m = _matches(spark, tables_dir, unstripped)
+    m, _ = _written_matches(spark, tables_dir)
     return cat.category_evidence(m, cat.category_top_codes(m),
                                  I.category_rules(spark, tables_dir)).drop("rule_pos")
 
 
-def _category_summary(clean_unstripped: DataFrame, rules: DataFrame, n) -> tuple:
-    m = cat.category_matches(clean_unstripped, rules)
-    top = cat.category_top_codes(m)
-    ev = cat.category_evidence(m, top, rules)
-    summary = cat.category_summary(cat.category_prevalence(m, n, rules), top, ev)
+def _category_summary(matches: DataFrame, rules: DataFrame, n) -> tuple:
+    top = cat.category_top_codes(matches)
+    ev = cat.category_evidence(matches, top, rules)
+    summary = cat.category_summary(cat.category_prevalence(matches, n, rules), top, ev)
     return summary, ev
 
 
 def category_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    unstripped, n = _written_trace(spark, tables_dir)
-    summary, _ = _category_summary(unstripped, I.category_rules(spark, tables_dir), n)
+    m, n = _written_matches(spark, tables_dir)
+    summary, _ = _category_summary(m, I.category_rules(spark, tables_dir), n)
     return summary.drop("rule_pos")
 
 
@@ -275,8 +276,7 @@ def override_representatives(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def evidence_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
-    unstripped, _ = _written_trace(spark, tables_dir)
-    m = _matches(spark, tables_dir, unstripped)
+    m, _ = _written_matches(spark, tables_dir)
     rules = I.category_rules(spark, tables_dir)
     return cat.evidence_trace(cat.category_evidence(m, cat.category_top_codes(m), rules))
 
@@ -293,8 +293,9 @@ def category_report_job(trace: DataFrame, rules: DataFrame, out_dir: str) -> Dat
     require_columns(trace, REPORT_TRACE_COLUMNS, "trace")
     unstripped = materialize(clean_trace(_with_order_columns(trace), strip=False),
                              f"{out_dir}/_trace")
-    n = co.n_postings(corpus_totals(clean_trace(unstripped, strip=True)))
-    summary, ev = _category_summary(unstripped, rules, n)
+    n = co.n_postings(corpus_totals(unstripped))
+    matches = materialize(cat.category_matches(unstripped, rules), f"{out_dir}/_matches")
+    summary, ev = _category_summary(matches, rules, n)
     summary = materialize(summary, f"{out_dir}/_summary")
     for section in [r["section"] for r in rules.groupBy("section")
                     .agg(F.min("rule_pos").alias("p")).orderBy("p").collect()]:

@@ -83,27 +83,29 @@ def code_variant_groups(freq: DataFrame) -> DataFrame:
             .orderBy("key"))
 
 
-# HyperLogLog++ relative standard deviations: 0.5% for the corpus-wide distinct
-# count (2% tolerance is four deviations) and 1% per code for posting counts.
-DISTINCT_CODES_RSD = 0.005
-CODE_POSTINGS_RSD = 0.01
-
-
-def approx_distinct_codes(records: DataFrame, rsd: float = DISTINCT_CODES_RSD) -> DataFrame:
-    """HyperLogLog++ estimate of the number of distinct stripped codes.
-
-    Register sketches merge by maximum, so the estimate does not depend on
-    partitioning or row order.
-    """
+# Apache DataSketches HLL sketch sizes (log2 of the register count): about 0.4%
+# relative standard error for the corpus-wide distinct count and 0.8% per
+# code. Small cardinalities are held as exact coupon lists inside the sketch,
+# so a code used by a handful of postings is counted exactly; large ones stay
+# within a few errors of the target. Sketches are merged per partition
+# before any shuffle and do not depend on partitioning or row order.
+DISTINCT_CODES_LG_K = 16
+CODE_POSTINGS_LG_K = 14
+
+
+def approx_distinct_codes(records: DataFrame, lg_k: int = DISTINCT_CODES_LG_K) -> DataFrame:
+    """HLL sketch estimate of the number of distinct stripped codes."""
     return (stripped_codes(records)
-            .agg(F.approx_count_distinct("code", rsd).cast("double").alias("estimate")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("code", lg_k)).cast("double")
+                 .alias("estimate")))
 
 
 def approx_code_postings(clean: DataFrame, frequent: DataFrame,
-                         rsd: float = CODE_POSTINGS_RSD) -> DataFrame:
-    """Per frequent code present in the trace, an estimate of its distinct postings."""
+                         lg_k: int = CODE_POSTINGS_LG_K) -> DataFrame:
+    """Per frequent code present in the trace, an HLL sketch estimate of its distinct postings."""
     from themelens.functions.joins import bounded_broadcast
     codes = bounded_broadcast(frequent.select("code").distinct())
     return (clean.select("code", "job_id").join(codes, "code", "left_semi")
             .groupBy("code")
-            .agg(F.approx_count_distinct("job_id", rsd).cast("double").alias("estimate")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("job_id", lg_k)).cast("double")
+                 .alias("estimate")))

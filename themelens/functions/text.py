@@ -20,10 +20,20 @@ WHITESPACE_CLASS = (
 )
 
 
+# The same characters as a plain string, for character-set trimming.
+WHITESPACE_CHARS = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+                    + "".join(chr(c) for c in range(0x2000, 0x200B))
+                    + "\u2028\u2029\u202f\u205f\u3000")
+
+
 def strip(col: Column | str) -> Column:
-    """Remove leading and trailing whitespace (Python ``str.strip``)."""
+    """Remove leading and trailing whitespace (Python ``str.strip``).
+
+    ``btrim`` with a character set only looks at the two ends of the value,
+    where a regular expression would scan and copy the whole string.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
+    return F.btrim(c, F.lit(WHITESPACE_CHARS))
 
 
 def collapse_whitespace(col: Column | str) -> Column:

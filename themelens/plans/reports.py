@@ -95,7 +95,8 @@ def _profile_inputs(spark, tables_dir, clean=None):
     sets = job_label_sets(clean)
     needs_text = rules.where(F.col("regex_any").isNotNull()).limit(1).count() > 0
     text = pr.posting_text(clean) if needs_text else None
-    members = pr.profile_members(sets, rules, text)
+    members = materialize(pr.profile_members(sets, rules, text),
+                          new_work_dir(spark, "profile-members"))
     return clean, rules, sets, members
 
 
@@ -124,7 +125,8 @@ def profile_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _profile_summary(clean, rules, sets, members):
-    rows = pr.profile_rows(members, clean, rules)
+    rows = materialize(pr.profile_rows(members, clean, rules),
+                       new_work_dir(clean.sparkSession, "profile-rows"))
     top = pr.profile_top_labels(members, sets, rows)
     ev = pr.profile_evidence(rows, top, rules)
     return pr.profile_summary(members, top, ev, co.n_postings(corpus_totals(clean)), rules)

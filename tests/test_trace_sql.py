@@ -10,8 +10,8 @@ from themelens.plans import trace_sql as S
 
 CASES = {
     "current_postings": (trace_jobs.current_postings_table, S.CURRENT_POSTINGS_SQL),
-    "segment_postings": (trace_jobs.segment_postings, S.SEGMENT_POSTINGS_SQL),
-    "load_code_log": (trace_jobs.load_code_log, S.LOAD_CODE_LOG_SQL),
+    "segment_postings": (trace_jobs.segment_postings_table, S.SEGMENT_POSTINGS_SQL),
+    "load_code_log": (trace_jobs.load_code_log_table, S.LOAD_CODE_LOG_SQL),
     "code_log_quarantine": (trace_jobs.code_log_quarantine, S.CODE_LOG_QUARANTINE_SQL),
     "taxonomy_edges": (trace_jobs.taxonomy_edges, S.TAXONOMY_EDGES_SQL),
     "taxonomy_lookup": (trace_jobs.taxonomy_lookup, S.TAXONOMY_LOOKUP_SQL),

@@ -176,8 +176,9 @@ def cooccurrence_report_job(trace: DataFrame, rules: DataFrame, out_dir: str) ->
     clean = materialize(clean_trace(_with_order_columns(trace)), f"{out_dir}/_clean_trace")
     sets = materialize(job_label_sets(clean), f"{out_dir}/_label_sets")
     totals = corpus_totals(clean)
-    themes = co.theme_cooccurrence(sets, totals)
-    subs = co.subtheme_cooccurrence(sets, co.dominant_parent(clean), totals)
+    themes = materialize(co.theme_cooccurrence(sets, totals), f"{out_dir}/_theme_pairs")
+    subs = materialize(co.subtheme_cooccurrence(sets, co.dominant_parent(clean), totals),
+                       f"{out_dir}/_subtheme_pairs")
     files.write_csv(themes, f"{out_dir}/theme_level_cooccurrence", THEME_PAIR_HEADINGS,
                     order_by=[F.desc("postings"), "theme_pair"])
     files.write_csv(subs, f"{out_dir}/subtheme_level_cooccurrence", SUBTHEME_PAIR_HEADINGS,
@@ -185,14 +186,15 @@ def cooccurrence_report_job(trace: DataFrame, rules: DataFrame, out_dir: str) ->
     files.write_csv(co.cross_theme_pairs(subs), f"{out_dir}/cross_theme_subtheme_pairs",
                     SUBTHEME_PAIR_HEADINGS, order_by=[F.desc("postings"), "subtheme_pair"])
     needs_text = rules.where(F.col("regex_any").isNotNull()).limit(1).count() > 0
-    members = pr.profile_members(sets, rules, pr.posting_text(clean) if needs_text else None)
+    members = materialize(
+        pr.profile_members(sets, rules, pr.posting_text(clean) if needs_text else None),
+        f"{out_dir}/_profile_members")
     summary = _profile_summary(clean, rules, sets, members)
     files.write_csv(summary, f"{out_dir}/candidate_profile_table", PROFILE_HEADINGS,
                     order_by=[F.desc("job_count"), "rule_pos"])
     files.write_csv(pr.profile_samples(members, sets, clean), f"{out_dir}/profile_samples",
                     SAMPLE_HEADINGS, order_by=["profile", "job_id"])
-    return materialize(themes, f"{out_dir}/_theme_pairs").orderBy(F.desc("postings"),
-                                                                  "theme_pair")
+    return themes.orderBy(F.desc("postings"), "theme_pair")
 
 
 def _with_order_columns(trace: DataFrame) -> DataFrame:

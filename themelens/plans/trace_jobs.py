@@ -184,3 +184,14 @@ def build_trace_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def taxonomy_document_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return taxonomy_document_job(spark, tables_dir, new_work_dir(spark, "taxonomy-documents"))
+
+
+def segment_postings_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the sentences table into a fresh folder and return it."""
+    out = new_work_dir(spark, "sentences")
+    return materialize(I.sentences(spark, tables_dir), f"{out}/sentences")
+
+
+def load_code_log_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """:func:`code_log_job` into a fresh folder: parsed records plus the quarantine table."""
+    return code_log_job(spark, tables_dir, new_work_dir(spark, "code-log"))

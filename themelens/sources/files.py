@@ -59,13 +59,19 @@ def write_csv(df: DataFrame, path: str, headings: Sequence[tuple[str, str]] | No
     out.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV written by :func:`write_csv` as strings; a leading BOM is dropped."""
+def read_csv(spark: SparkSession, path: str, required: Sequence[str] = ()) -> DataFrame:
+    """Read a headered CSV (such as one written by :func:`write_csv`) as strings.
+
+    A leading BOM is dropped from the first heading, and the call fails when
+    a ``required`` column is missing. Columns are bound by heading, never by
+    position; cast them by name afterwards.
+    """
+    from themelens.sources.tables import require_columns
     df = spark.read.options(**CSV_READ_OPTIONS).csv(path)
     first = df.columns[0]
     if first.startswith(BOM):
         df = df.withColumnRenamed(first, first[len(BOM):])
-    return df
+    return require_columns(df, required, path)
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:

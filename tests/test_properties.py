@@ -173,3 +173,24 @@ def test_review_mapping_writes_json_lines(spark, small_dir, scratch):
              for line in open(p, encoding="utf-8") if line.strip()]
     assert len(lines) == out.count()
     assert os.path.isdir(f"{scratch}/mapping_coverage")
+
+
+def test_plain_files_read_like_the_tables(spark, small_dir, scratch):
+    from themelens.sources.code_log import load_code_log, read_code_log_lines
+    from themelens.sources.taxonomy import read_taxonomy_file
+    log = inputs.code_log(spark, small_dir).orderBy("entry_id")
+    lines = [r.line for r in log.collect()]
+    with open(f"{scratch}/log.jsonl", "w", encoding="utf-8") as fh:
+        fh.write("\n".join(line.replace("\n", " ") for line in lines) + "\n")
+    back = read_code_log_lines(spark, f"{scratch}/log.jsonl", "run-a").orderBy("entry_id")
+    assert [r.line for r in back.collect()] == [line.replace("\n", " ") for line in lines]
+    assert load_code_log(back).count() == load_code_log(log).count()
+    body = inputs.taxonomies(spark, small_dir).where("taxonomy_id = 'review-subthemes'") \
+        .first().body
+    with open(f"{scratch}/tax.json", "w", encoding="utf-8") as fh:
+        fh.write(body)
+    doc = read_taxonomy_file(spark, f"{scratch}/tax.json", "review-subthemes", "subtheme", "map")
+    cols = ["parent", "member", "group_pos", "member_pos"]
+    assert sorted(taxonomy_edges(doc).select(*cols).collect()) == sorted(
+        trace_jobs.taxonomy_edges(spark, small_dir)
+        .where("taxonomy_id = 'review-subthemes'").select(*cols).collect())

@@ -84,3 +84,18 @@ def load_code_log(code_log: DataFrame, strict: bool = False) -> DataFrame:
                    variant_string_array(v, "$.codes").alias("codes"))
     return _keep(_parsed(code_log), ~F.col("_blank") & _is_object(v), row,
                  ["entry_id", "run_id", "line_id", "sentence", "codes"])
+
+
+def read_code_log_lines(spark, path: str, run_id: str | None = None) -> DataFrame:
+    """A JSON-lines log file or folder as raw log rows: entry_id, run_id, written_at, line.
+
+    ``entry_id`` follows the order of lines within and across the files
+    (``monotonically_increasing_id`` grows with the split and the position in
+    it), so "later line wins" rules keep working. ``run_id`` defaults to the
+    file name; ``written_at`` is unknown for plain files and left null.
+    """
+    raw = spark.read.text(path).withColumnRenamed("value", "line")
+    run = F.lit(run_id) if run_id is not None else F.element_at(
+        F.split(F.input_file_name(), "/"), -1)
+    return raw.select(F.monotonically_increasing_id().alias("entry_id"), run.alias("run_id"),
+                      F.lit(None).cast("timestamp").alias("written_at"), "line")

@@ -74,3 +74,17 @@ def taxonomy_document(edges: DataFrame) -> DataFrame:
 
 def edges_of(edges: DataFrame, taxonomy_id: str) -> DataFrame:
     return edges.where(F.col("taxonomy_id") == taxonomy_id)
+
+
+def read_taxonomy_file(spark, path: str, taxonomy_id: str, level: str, form: str) -> DataFrame:
+    """One taxonomy JSON document from a file, as a row of the taxonomies table.
+
+    ``form`` is ``groups`` or ``map``; the document is read whole, so key
+    order is kept for :func:`taxonomy_edges`.
+    """
+    if form not in ("groups", "map"):
+        raise ValueError("form must be 'groups' or 'map'")
+    return (spark.read.text(path, wholetext=True)
+            .select(F.lit(taxonomy_id).alias("taxonomy_id"), F.lit(level).alias("level"),
+                    F.lit(form).alias("form"),
+                    F.current_timestamp().alias("created_at"), F.col("value").alias("body")))

@@ -86,3 +86,30 @@ def test_code_sentences_resume(spark, odd_dir, scratch, feeds):
     got = _rows(out)
     assert len({r[0] for r in got}) == len(got)
     assert {r[0] for r in got} == {r[0] for r in _rows(expected)}
+
+
+def test_trace_small_micro_batch_reads_only_its_buckets(spark, odd_dir, scratch, feeds):
+    import datetime as dt
+
+    import pyarrow as pa
+
+    postings, log = feeds([0, 1, 2])
+    taxonomies = inputs.taxonomies(spark, odd_dir)
+    streams.trace_stream(spark, postings, log, taxonomies, f"{scratch}/job", 1, True).run()
+    # A made-up later fetch of one posting with a new description.
+    table = pq.read_table(os.path.join(odd_dir, "postings.parquet"))
+    first = table.slice(0, 1).to_pylist()[0]
+    first["description"] = "Made-up text for a refetch. It has two sentences."
+    first["fetched_at"] = first["fetched_at"] + dt.timedelta(days=400)
+    refetch = pa.Table.from_pylist([first], schema=table.schema)
+    pq.write_table(refetch, os.path.join(postings, "part-3.parquet"))
+    job = streams.trace_stream(spark, postings, log, taxonomies, f"{scratch}/job", 1, True)
+    job.run()
+    tables = f"{scratch}/tables"
+    os.makedirs(tables)
+    pq.write_table(pa.concat_tables([table, refetch]), f"{tables}/postings.parquet")
+    for name in ("code_log", "taxonomies"):
+        pq.write_table(pq.read_table(os.path.join(odd_dir, f"{name}.parquet")),
+                       f"{tables}/{name}.parquet")
+    assert _rows(job.trace_view()) == _rows(trace_jobs.build_trace_table(spark, tables))
+    assert _rows(job.theme_cooccurrence()) == _rows(reports.theme_cooccurrence(spark, tables))

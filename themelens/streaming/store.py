@@ -16,6 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 BATCH = "batch"
+BUCKET = "bucket"
+# Posting-keyed tables are split into this many hash buckets per micro-batch,
+# so a micro-batch that touches few postings reads only their buckets.
+BUCKETS = 64
+
+
+def bucket_of(key: F.Column, buckets: int = BUCKETS) -> F.Column:
+    """The hash bucket of a posting id (-1 for a missing id)."""
+    return F.coalesce(F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"), F.lit(-1))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -39,14 +48,30 @@ def stream_path(spark: SparkSession, source: str) -> str:
     return source
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to ``root/batch=<id>``, replacing an earlier attempt."""
-    df.write.mode("overwrite").parquet(f"{root}/{BATCH}={batch_id}")
+def write_batch(df: DataFrame, root: str, batch_id: int,
+                key: str | F.Column | None = None) -> None:
+    """Write one micro-batch's rows to ``root/batch=<id>``, replacing an earlier attempt.
+
+    With ``key`` (a posting id column or expression) the rows are split into
+    ``bucket=<n>`` folders by the id's hash bucket.
+    """
+    path = f"{root}/{BATCH}={batch_id}"
+    if key is None:
+        df.write.mode("overwrite").parquet(path)
+    else:
+        key_col = F.col(key) if isinstance(key, str) else key
+        (df.withColumn(BUCKET, bucket_of(key_col)).repartition(BUCKET)
+         .write.mode("overwrite").partitionBy(BUCKET).parquet(path))
+
 
+def read_store(spark: SparkSession, root: str, schema: StructType,
+               bucketed: bool = False) -> DataFrame:
+    """All rows written so far, with their ``batch`` number; empty when nothing is written.
 
-def read_store(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """All rows written so far, with their ``batch`` number; empty when nothing is written."""
-    full = StructType(list(schema.fields) + [StructField(BATCH, IntegerType())])
+    A bucketed table also has its ``bucket`` column, so a filter on it prunes folders.
+    """
+    extra = [StructField(BUCKET, IntegerType())] if bucketed else []
+    full = StructType(list(schema.fields) + extra + [StructField(BATCH, IntegerType())])
     if not path_exists(spark, root):
         return spark.createDataFrame([], full)
     return spark.read.schema(full).parquet(root)

@@ -38,8 +38,9 @@ from themelens.operators.trace import (TRACE_COLUMNS, attach_codes, build_trace,
 from themelens.sources.code_log import load_code_log
 from themelens.streaming.code_log import log_stream
 from themelens.streaming.postings import fetch_stream
-from themelens.streaming.store import (BATCH, before, latest_version, path_exists, read_store,
-                                       run_available, write_batch)
+from themelens.streaming.store import (BATCH, BUCKET, BUCKETS, before, bucket_of,
+                                       latest_version, path_exists, read_store, run_available,
+                                       write_batch)
 
 MARKER = "is_marker"
 
@@ -73,30 +74,47 @@ class TraceStream:
 
     # ------------------------------------------------------------------ tables
 
-    def stored_fetches(self) -> DataFrame:
-        return read_store(self.spark, f"{self.out}/fetches", self.fetch_schema)
+    def stored_fetches(self, buckets: list[int] | None = None) -> DataFrame:
+        return self._pruned(read_store(self.spark, f"{self.out}/fetches", self.fetch_schema,
+                                       bucketed=True), buckets)
 
-    def stored_records(self) -> DataFrame:
-        return read_store(self.spark, f"{self.out}/records", self.record_schema)
+    def stored_records(self, buckets: list[int] | None = None) -> DataFrame:
+        return self._pruned(read_store(self.spark, f"{self.out}/records", self.record_schema,
+                                       bucketed=True), buckets)
 
-    def stored_trace(self) -> DataFrame:
-        return read_store(self.spark, f"{self.out}/trace", self.trace_schema)
+    def stored_trace(self, buckets: list[int] | None = None) -> DataFrame:
+        return self._pruned(read_store(self.spark, f"{self.out}/trace", self.trace_schema,
+                                       bucketed=True), buckets)
 
-    def trace_view(self, upto: int | None = None) -> DataFrame:
+    @staticmethod
+    def _pruned(df: DataFrame, buckets: list[int] | None) -> DataFrame:
+        """Only the given hash buckets (folder pruning); all of them when ``None``."""
+        out = df if buckets is None else df.where(F.col(BUCKET).isin(buckets))
+        return out.drop(BUCKET)
+
+    def trace_view(self, upto: int | None = None, buckets: list[int] | None = None
+                   ) -> DataFrame:
         """The current trace: each posting's latest version, markers removed."""
-        versions = self.stored_trace()
+        versions = self.stored_trace(buckets)
         if upto is not None:
             versions = before(versions, upto)
         return (latest_version(versions, "job_id")
                 .where(~F.col(MARKER)).select(*TRACE_COLUMNS))
 
+    @staticmethod
+    def _buckets(touched: DataFrame) -> list[int] | None:
+        """The buckets of the touched postings (at most ``BUCKETS`` small integers)."""
+        found = sorted(r[0] for r in touched.select(bucket_of(F.col("job_id")))
+                       .distinct().collect())
+        return None if len(found) >= BUCKETS else found
+
     # ------------------------------------------------------------ micro-batch
 
-    def _rebuild(self, touched: DataFrame) -> DataFrame:
+    def _rebuild(self, touched: DataFrame, buckets: list[int] | None) -> DataFrame:
         ids = bounded_broadcast(touched)
-        fetches = self.stored_fetches().drop(BATCH).join(
+        fetches = self.stored_fetches(buckets).drop(BATCH).join(
             ids.withColumnRenamed("job_id", "id"), "id", "left_semi")
-        records = (self.stored_records().drop(BATCH)
+        records = (self.stored_records(buckets).drop(BATCH)
                    .withColumn("job_id", _posting_id_of_line(F.col("line_id")))
                    .join(ids, "job_id", "left_semi").drop("job_id"))
         trace = build_trace(attach_codes(segment_postings(current_postings(fetches)), records),
@@ -113,17 +131,19 @@ class TraceStream:
         lines = batch.where(F.col("_feed") == "log").select("entry_id", "run_id",
                                                              "written_at", "line")
         new_records = load_code_log(lines)
-        write_batch(fetches, f"{self.out}/fetches", batch_id)
-        write_batch(new_records, f"{self.out}/records", batch_id)
+        write_batch(fetches, f"{self.out}/fetches", batch_id, key="id")
+        write_batch(new_records, f"{self.out}/records", batch_id,
+                    key=_posting_id_of_line(F.col("line_id")))
         touched_path = f"{self.out}/touched/{BATCH}={batch_id}"
         (fetches.select(F.col("id").alias("job_id"))
          .unionByName(new_records.select(_posting_id_of_line(F.col("line_id")).alias("job_id")))
          .where(F.col("job_id").isNotNull()).distinct()
          .write.mode("overwrite").parquet(touched_path))
         touched = self.spark.read.parquet(touched_path)
-        write_batch(self._rebuild(touched), f"{self.out}/trace", batch_id)
+        buckets = self._buckets(touched)
+        write_batch(self._rebuild(touched, buckets), f"{self.out}/trace", batch_id, key="job_id")
         if self.with_pairs:
-            self._update_pairs(touched, batch_id)
+            self._update_pairs(touched, batch_id, buckets)
         batch.unpersist()
 
     # ------------------------------------------------------------- pair counts
@@ -132,10 +152,12 @@ class TraceStream:
         sets = job_label_sets(clean_trace(trace))
         return co.pair_counts(sets, "themes"), sets.select("job_id")
 
-    def _update_pairs(self, touched: DataFrame, batch_id: int) -> None:
+    def _update_pairs(self, touched: DataFrame, batch_id: int,
+                      buckets: list[int] | None) -> None:
         ids = bounded_broadcast(touched)
-        old_trace = self.trace_view(upto=batch_id).join(ids, "job_id", "left_semi")
-        new_trace = (self.stored_trace().where(F.col(BATCH) == batch_id)
+        old_trace = self.trace_view(upto=batch_id, buckets=buckets).join(ids, "job_id",
+                                                                          "left_semi")
+        new_trace = (self.stored_trace(buckets).where(F.col(BATCH) == batch_id)
                      .where(~F.col(MARKER)).select(*TRACE_COLUMNS))
         old_pairs, old_jobs = self._pairs_of(old_trace)
         new_pairs, new_jobs = self._pairs_of(new_trace)

@@ -29,22 +29,27 @@ WAVE_BATCHES = 2_000
 
 
 def pending_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sentences of the current postings that no log record holds yet."""
     return cd.pending_sentences(I.sentences(spark, tables_dir), I.records(spark, tables_dir))
 
 
 def batch_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pending sentences grouped into requests of at most 50, with the rendered request text."""
     return cd.batch_requests(pending_sentences(spark, tables_dir))
 
 
 def distinct_pending_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pending sentences collapsed by text, so each text is sent to the model once."""
     return cd.distinct_pending_texts(pending_sentences(spark, tables_dir))
 
 
 def parse_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One cleaned item per successful reply attempt and sentence id."""
     return cd.parse_replies(I.replies(spark, tables_dir))
 
 
 def reconcile_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exactly one log record per requested sentence of each batch's first successful reply."""
     return cd.reconcile_replies(I.replies(spark, tables_dir), I.sentences(spark, tables_dir))
 
 
@@ -60,19 +65,23 @@ def merge_coding_replies_job(spark: SparkSession, tables_dir: str, out_dir: str)
 
 
 def merge_coding_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest codes per sentence id after appending reconciled replies to the log."""
     return merge_coding_replies_job(spark, tables_dir, new_work_dir(spark, "merge-replies"))
 
 
 def failed_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Request batches without a usable reply, which stay pending."""
     return cd.failed_batches(I.replies(spark, tables_dir))
 
 
 def coding_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row of coverage: sentences, logged, pending, unknown and re-logged ids, records, quarantined lines."""
     return cd.coding_progress(I.sentences(spark, tables_dir), I.records(spark, tables_dir),
                               I.quarantine(spark, tables_dir))
 
 
 def repeated_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sentence ids logged more than once, and whether their codes disagree."""
     return cd.repeated_log_lines(I.records(spark, tables_dir))
 
 

@@ -88,6 +88,7 @@ def as_edges(names: DataFrame, assigned: DataFrame, items: DataFrame) -> DataFra
 
 
 def frequent_code_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frequent codes as induction items, weighted by occurrences."""
     return (vo.frequent_codes(vo.code_frequencies(I.records(spark, tables_dir)))
             .select(F.col("code").alias("item"), "n"))
 
@@ -132,6 +133,7 @@ def subtheme_items(edges: DataFrame, code_counts: DataFrame, subthemes_id: str,
 def induce_themes_job(spark: SparkSession, items: DataFrame, out_dir: str,
                       model: Callable[[], Callable], taxonomy_id: str = "induced-themes",
                       **kw) -> DataFrame:
+    """The induced subtheme-to-theme taxonomy as one groups-form JSON document."""
     names, assigned = assign_in_rounds(spark, items, model, out_dir, **kw)
     edges = as_edges(names, assigned, items).withColumn("taxonomy_id", F.lit(taxonomy_id))
     return taxonomy_document(edges)
@@ -145,6 +147,7 @@ def induce_subthemes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def assign_codes_to_subthemes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every frequent code assigned to a proposed subtheme with the stand-in grouper."""
     return assign_codes_to_subthemes_job(spark, frequent_code_items(spark, tables_dir),
                                          new_work_dir(spark, "assign-codes"),
                                          stand_in_grouper_factory,

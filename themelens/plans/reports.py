@@ -46,43 +46,52 @@ def theme_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def theme_pair_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Theme pair counts as a share of the postings that carry a theme, to two decimals."""
     sets, _ = _sets(spark, tables_dir)
     return co.theme_pair_share(sets)
 
 
 def dominant_parent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each subtheme, the theme it appears under in the most postings."""
     return co.dominant_parent(I.clean(spark, tables_dir))
 
 
 def subtheme_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Postings per unordered subtheme pair, with each subtheme's dominant theme."""
     clean, sets, totals = _sets_and_totals(spark, tables_dir, written=True)
     return co.subtheme_cooccurrence(sets, co.dominant_parent(clean), totals)
 
 
 def cross_theme_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subtheme pairs whose dominant themes differ."""
     return co.cross_theme_pairs(subtheme_cooccurrence(spark, tables_dir))
 
 
 def theme_prevalence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Postings carrying each theme and their share of all postings."""
     sets, totals = _sets(spark, tables_dir)
     return co.theme_prevalence(sets, totals)
 
 
 def subtheme_prevalence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Postings carrying each subtheme, with its dominant theme and share."""
     clean, sets, totals = _sets_and_totals(spark, tables_dir, written=True)
     return co.subtheme_prevalence(sets, co.dominant_parent(clean), totals)
 
 
 def theme_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each theme's most widespread codes and its shortest sentence over 30 characters."""
     return co.theme_evidence(I.clean(spark, tables_dir))
 
 
 def theme_share_by_title(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per normalised job title, the share of its postings carrying each theme."""
     sets, _ = _sets(spark, tables_dir)
     return co.theme_share_by_title(sets, I.current(spark, tables_dir))
 
 
 def monthly_theme_prevalence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each theme's share of the postings published in each month."""
     sets, _ = _sets(spark, tables_dir)
     return co.monthly_theme_prevalence(sets, I.current(spark, tables_dir))
 
@@ -101,24 +110,29 @@ def _profile_inputs(spark, tables_dir, clean=None):
 
 
 def job_text_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Postings whose joined trace text matches a profile's regular expression."""
     return pr.job_text_matches(I.clean(spark, tables_dir), I.profile_rules(spark, tables_dir))
 
 
 def profile_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Postings meeting every condition of each profile rule."""
     return _profile_inputs(spark, tables_dir)[3]
 
 
 def profile_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each profile's evidence rows: members' rows inside the rule's subthemes, else all of them."""
     clean, rules, _, members = _profile_inputs(spark, tables_dir)
     return pr.profile_rows(members, clean, rules)
 
 
 def profile_top_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each profile's top themes, subthemes and codes by distinct postings."""
     clean, rules, sets, members = _profile_inputs(spark, tables_dir)
     return pr.profile_top_labels(members, sets, pr.profile_rows(members, clean, rules))
 
 
 def profile_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each profile's best-scoring example sentence."""
     clean, rules, sets, members = _profile_inputs(spark, tables_dir)
     rows = pr.profile_rows(members, clean, rules)
     return pr.profile_evidence(rows, pr.profile_top_labels(members, sets, rows), rules)
@@ -133,11 +147,13 @@ def _profile_summary(clean, rules, sets, members):
 
 
 def profile_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One report row per profile: size, share, top labels, evidence and definition."""
     summary = _profile_summary(*_profile_inputs(spark, tables_dir))
     return summary.orderBy(F.desc("job_count"), "rule_pos").drop("rule_pos")
 
 
 def profile_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to 25 member postings per profile with their labels and first sentence."""
     clean, _, sets, members = _profile_inputs(spark, tables_dir)
     return pr.profile_samples(members, sets, clean)
 
@@ -244,19 +260,23 @@ def _written_matches(spark, tables_dir):
 
 
 def category_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trace rows tagged with every category rule they match."""
     return _matches(spark, tables_dir)
 
 
 def category_prevalence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct postings per category rule and their share of all postings."""
     m, n = _written_matches(spark, tables_dir)
     return cat.category_prevalence(m, n, I.category_rules(spark, tables_dir)).drop("rule_pos")
 
 
 def category_top_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to five representative codes per category, direct matches preferred."""
     return cat.category_top_codes(_matches(spark, tables_dir))
 
 
 def category_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One example row per category, by tiered preference."""
     m, _ = _written_matches(spark, tables_dir)
     return cat.category_evidence(m, cat.category_top_codes(m),
                                  I.category_rules(spark, tables_dir)).drop("rule_pos")
@@ -270,16 +290,19 @@ def _category_summary(matches: DataFrame, rules: DataFrame, n) -> tuple:
 
 
 def category_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four section tables: postings, share, representative codes and quoted evidence."""
     m, n = _written_matches(spark, tables_dir)
     summary, _ = _category_summary(m, I.category_rules(spark, tables_dir), n)
     return summary.drop("rule_pos")
 
 
 def override_representatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tooling table with curated display lists where one is given."""
     return cat.override_representatives(category_summary(spark, tables_dir))
 
 
 def evidence_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every category's evidence row under its section, in rule order."""
     m, _ = _written_matches(spark, tables_dir)
     rules = I.category_rules(spark, tables_dir)
     return cat.evidence_trace(cat.category_evidence(m, cat.category_top_codes(m), rules))

@@ -6,7 +6,7 @@ trace fragments of :mod:`themelens.plans.trace_sql`; the tests compare the two.
 
 from __future__ import annotations
 
-from themelens.plans.trace_sql import LABEL_SETS_CTE, clean_cte, strip_sql
+from themelens.plans.trace_sql import LABEL_SETS_CTE, WS, clean_cte, strip_sql
 
 
 def pct_half_even(part: str, whole: str, decimals: int = 1) -> str:
@@ -112,7 +112,7 @@ TITLE_CTE = f""",
 titled AS (
   SELECT l.job_id, l.themes,
          regexp_replace(lower({strip_sql("coalesce(c.job_title, '')")}),
-                        '[\\t\\n\\x0b\\x0c\\r\\x1c-\\x1f \\x{{85}}\\x{{a0}}\\x{{1680}}\\x{{2000}}-\\x{{200a}}\\x{{2028}}\\x{{2029}}\\x{{202f}}\\x{{205f}}\\x{{3000}}]+',
+                        '{WS}+',
                         ' ', 'g') AS title,
          strftime(c.posted_at, '%Y-%m') AS month
   FROM label_sets l JOIN current_postings c ON c.id = l.job_id
@@ -210,7 +210,7 @@ keywords AS (
   SELECT profile,
          list_filter(string_split_regex(lower(replace(array_to_string(list_sort(list_distinct(subs)), ' '),
                                                       ',', ' ')),
-                                        '[\\t\\n\\x0b\\x0c\\r\\x1c-\\x1f \\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]+'),
+                                        '""" + WS + """+'),
                      lambda w: length(w) > 4) AS words
   FROM rule_subthemes
 ),

@@ -12,20 +12,24 @@ from themelens.sources import files
 
 
 def resolve_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each human review code mapped to a subtheme and theme, exact first, then normalised."""
     return rv.resolve_codes(I.review_records(spark, tables_dir), I.edges(spark, tables_dir))
 
 
 def annotate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Review records with the distinct subthemes and themes of their codes."""
     records = I.review_records(spark, tables_dir)
     return rv.annotate_records(records, rv.resolve_codes(records, I.edges(spark, tables_dir)))
 
 
 def mapping_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: records, codes, matched, unmatched and distinct unmatched codes."""
     records = I.review_records(spark, tables_dir)
     return rv.mapping_coverage(rv.resolve_codes(records, I.edges(spark, tables_dir)), records)
 
 
 def top_unmatched_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 most frequent review codes the taxonomy does not map."""
     records = I.review_records(spark, tables_dir)
     return rv.top_unmatched_codes(rv.resolve_codes(records, I.edges(spark, tables_dir)))
 
@@ -46,10 +50,12 @@ def map_review_records_job(spark: SparkSession, tables_dir: str, out_dir: str) -
 
 
 def map_review_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The review mapping job into a fresh folder; returns the annotated records."""
     return map_review_records_job(spark, tables_dir, new_work_dir(spark, "review-mapping"))
 
 
 def sample_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A reproducible sample of exactly 100 distinct postings for human review."""
     return rv.sample_jobs(I.sentences(spark, tables_dir))
 
 
@@ -63,5 +69,6 @@ def annotation_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def review_code_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Human review codes compared with the latest model codes of the same sentences."""
     return rv.review_code_agreement(I.review_records(spark, tables_dir),
                                     I.records(spark, tables_dir))

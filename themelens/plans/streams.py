@@ -20,11 +20,13 @@ from themelens.streaming.trace import TraceStream
 
 
 def stream_current_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current postings maintained from the postings table read as a stream."""
     return stream_current_postings_job(spark, table_path(tables_dir, "postings"),
                                        new_work_dir(spark, "stream-current-postings"))
 
 
 def stream_code_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed log records ingested from the log table read as a stream."""
     return stream_code_log_job(spark, table_path(tables_dir, "code_log"),
                                new_work_dir(spark, "stream-code-log"))
 
@@ -42,6 +44,7 @@ def trace_stream(spark: SparkSession, postings_source: str, log_source: str,
 
 
 def stream_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trace kept current while postings and log lines stream in."""
     job = trace_stream(spark, table_path(tables_dir, "postings"),
                        table_path(tables_dir, "code_log"), I.taxonomies(spark, tables_dir),
                        new_work_dir(spark, "stream-trace"))
@@ -50,6 +53,7 @@ def stream_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_theme_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Theme pair counts kept current while postings and log lines stream in."""
     job = trace_stream(spark, table_path(tables_dir, "postings"),
                        table_path(tables_dir, "code_log"), I.taxonomies(spark, tables_dir),
                        new_work_dir(spark, "stream-theme-cooccurrence"), with_pairs=True)

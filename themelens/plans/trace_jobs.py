@@ -55,6 +55,7 @@ def current_postings_job(spark: SparkSession, tables_dir: str, out_dir: str) ->
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on the session's file system."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
@@ -133,18 +134,22 @@ def taxonomy_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def taxonomy_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Member entries per taxonomy group, with a total row per taxonomy."""
     return tx.taxonomy_sizes(I.edges(spark, tables_dir))
 
 
 def duplicate_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members a taxonomy lists more than once, with their later parents."""
     return tx.duplicate_members(I.edges(spark, tables_dir))
 
 
 def attach_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every sentence with its logged codes, sentences without a record kept."""
     return tr.attach_codes(I.sentences(spark, tables_dir), I.records(spark, tables_dir))
 
 
 def build_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trace over the whole tables, without writing it."""
     return I.trace(spark, tables_dir)
 
 
@@ -161,14 +166,17 @@ def build_trace_job(spark: SparkSession, tables_dir: str, out_dir: str) -> DataF
 
 
 def clean_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trace with null text as empty strings, stripped."""
     return I.clean(spark, tables_dir, strip=True)
 
 
 def corpus_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Postings and coded rows of the trace, the report denominators."""
     return tr.corpus_totals(I.clean(spark, tables_dir))
 
 
 def job_label_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each posting's sorted themes and subthemes."""
     return tr.job_label_sets(I.clean(spark, tables_dir))
 
 
@@ -183,6 +191,7 @@ def build_trace_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def taxonomy_document_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every taxonomy written back as one groups-form JSON document."""
     return taxonomy_document_job(spark, tables_dir, new_work_dir(spark, "taxonomy-documents"))
 
 

@@ -1,0 +1,59 @@
+"""Segmentation and stripping agree with a plain-Python statement of the same rules
+on random text full of unusual whitespace, punctuation and long clauses."""
+
+from __future__ import annotations
+
+import random
+import re
+
+from pyspark.sql import functions as F
+
+from themelens.functions.text import strip
+from themelens.operators.segment import segment_postings
+
+WHITESPACE = [chr(c) for c in range(0x110000) if chr(c).isspace()]
+PIECES = (["word", "Wört", "数据", "🙂", "e.g.", "3,000", " and ", " or ", ";", ",", ".", "!",
+           "?", '"', "“", "”", "'", "x" * 40] + WHITESPACE + [" "] * 10)
+
+
+def python_sentences(description: str | None) -> list[str]:
+    if description is None:
+        return [""]
+    text = description.replace("\r", " ").replace("\n", " ")
+    for quote in ('"', "“", "”"):
+        text = text.replace(quote, "'")
+    parts = [p.strip() for p in re.split(r"(?<=[.!?])\s+", text.strip())]
+    out = []
+    for p in (p for p in parts if p):
+        if len(p) > 250:
+            out.extend(q.strip() for q in re.split(r"[;,]| and | or ", p) if q.strip())
+        else:
+            out.append(p)
+    return out
+
+
+def _texts(n: int, seed: int = 7) -> list[str | None]:
+    rng = random.Random(seed)
+    texts: list[str | None] = [None, "", " \t　 "]
+    for _ in range(n):
+        texts.append("".join(rng.choice(PIECES) for _ in range(rng.randint(1, 160))))
+    return texts
+
+
+def test_segmentation_matches_python(spark):
+    texts = _texts(600)
+    df = spark.createDataFrame([(i, "t", d) for i, d in enumerate(texts)],
+                               "id long, job_title string, description string")
+    got: dict[int, list[tuple[int, str]]] = {}
+    for r in segment_postings(df).collect():
+        got.setdefault(r.job_id, []).append((r.line_no, r.text))
+    for i, d in enumerate(texts):
+        expected = python_sentences(d)
+        assert [t for _, t in sorted(got.get(i, []))] == expected, repr(d)
+
+
+def test_strip_matches_python(spark):
+    texts = [t for t in _texts(400, seed=11) if t is not None]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    assert [r.x for r in df.select(strip(F.col("s")).alias("x")).collect()] == \
+        [t.strip() for t in texts]

@@ -131,3 +131,15 @@ SELECT (SELECT count(*) FROM postings) AS rows,
          AS blank_descriptions,
        count(*) FILTER (WHERE job_title IS NULL) AS null_titles
 FROM current_postings"""
+
+# The deterministic stand-in model echoes each request line's text and codes it by
+# the tokens between runs of space , . ; ! ? that are exactly six ASCII letters.
+STAND_IN_CODES = ("list_filter(regexp_split_to_array({text}, '[ ,.;!?]+'), "
+                  "lambda t: regexp_full_match(t, '[A-Za-z]{{6}}'))")
+
+CODE_SENTENCES_SQL = CODING_CTE + f""",
+requested_text AS (
+  SELECT line_id, {newlines_stripped('text')} AS sentence FROM pending
+)
+SELECT line_id, sentence, {STAND_IN_CODES.format(text='sentence')} AS codes
+FROM requested_text"""

@@ -29,18 +29,18 @@ current_postings AS (
 _SANITIZED = ("replace(replace(replace(replace(replace(description, chr(13), ' '), chr(10), ' '), "
               "'\"', ''''), chr(8220), ''''), chr(8221), '''')")
 _CUT = "chr(57344)"
-_FIRST_PIECES = (
+FIRST_PIECES = (
     f"list_filter(list_transform(string_split(regexp_replace({strip_sql(_SANITIZED)}, "
     f"'([.!?]){WS}+', '\\1' || {_CUT}, 'g'), {_CUT}), lambda p: {strip_sql('p')}), lambda p: p <> '')")
-_ALL_PIECES = (
-    f"flatten(list_transform({_FIRST_PIECES}, lambda p: CASE WHEN length(p) > 250 THEN "
+SENTENCE_PIECES = (
+    f"flatten(list_transform({FIRST_PIECES}, lambda p: CASE WHEN length(p) > 250 THEN "
     f"list_filter(list_transform(regexp_split_to_array(p, '[;,]| and | or '), "
     f"lambda q: {strip_sql('q')}), lambda q: q <> '') ELSE [p] END))")
 
 SENTENCES_CTE = CURRENT_POSTINGS_CTE + f""",
 sentence_lists AS (
   SELECT id AS job_id, job_title,
-         CASE WHEN description IS NULL THEN [''] ELSE {_ALL_PIECES} END AS pieces
+         CASE WHEN description IS NULL THEN [''] ELSE {SENTENCE_PIECES} END AS pieces
   FROM current_postings
 ),
 sentence_positions AS (

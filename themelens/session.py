@@ -54,6 +54,13 @@ def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
             root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
         except Exception:
             root = None
+    if not root:
+        # A folder set with SparkContext.setCheckpointDir (the context holds it).
+        try:
+            held = spark.sparkContext._jsc.sc().getCheckpointDir()
+            root = held.get() if held.isDefined() else None
+        except Exception:
+            root = None
     if not root and required:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs that persist intermediate "

@@ -17,15 +17,19 @@ POSTING_COLUMNS = ("id", "job_title", "description", "employer", "board",
                    "posted_at", "fetched_at")
 
 
-def current_postings(postings: DataFrame) -> DataFrame:
+def current_postings(postings: DataFrame,
+                     columns: tuple[str, ...] = POSTING_COLUMNS) -> DataFrame:
     """One row per distinct ``id``: the fetch with the greatest ``fetched_at``.
 
     A ``max_by`` aggregation with map-side partial aggregation: each task
     keeps only the latest fetch per id before the shuffle, so repeated fetches
-    never cross the network twice.
+    never cross the network twice. ``columns`` limits what is carried (and so
+    what the scan reads), since the optimizer cannot prune fields inside the
+    aggregated struct.
     """
     require_columns(postings, POSTINGS_REQUIRED, "postings")
-    cols = [c for c in POSTING_COLUMNS if c in postings.columns]
+    cols = [c for c in POSTING_COLUMNS if c in postings.columns
+            and (c in columns or c in ("id", "fetched_at"))]
     rest = [c for c in cols if c != "id"]
     latest = (postings.groupBy("id")
               .agg(F.max_by(F.struct(*rest), F.col("fetched_at")).alias("_row")))

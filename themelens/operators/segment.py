@@ -48,8 +48,10 @@ def segment_postings(current: DataFrame, max_chars: int = MAX_SENTENCE_CHARS,
 
     ``keep`` names further posting columns to carry onto every sentence.
     """
+    title = F.col("job_title") if "job_title" in current.columns \
+        else F.lit(None).cast("string").alias("job_title")
     return (current
-            .select(F.col("id").alias("job_id"), "job_title", *keep,
+            .select(F.col("id").alias("job_id"), title, *keep,
                     F.posexplode(split_sentences(F.col("description"), max_chars))
                     .alias("line_no", "text"))
             .select("job_id",

@@ -34,8 +34,10 @@ def current(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_postings(postings(spark, tables_dir))
 
 
-def sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return segment_postings(current(spark, tables_dir))
+def sentences(spark: SparkSession, tables_dir: str, with_title: bool = True) -> DataFrame:
+    """Sentences of the current postings; without title the scan skips ``job_title``."""
+    keep = ("job_title", "description") if with_title else ("description",)
+    return segment_postings(current_postings(postings(spark, tables_dir), keep))
 
 
 def code_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,7 +80,8 @@ def trace(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The trace over the whole tables, with the run taxonomies resolved last-listed-wins."""
     e = edges(spark, tables_dir)
     return build_trace(
-        attach_codes(sentences(spark, tables_dir), records(spark, tables_dir)),
+        attach_codes(sentences(spark, tables_dir, with_title=False),
+                     records(spark, tables_dir)),
         parent_map(e, RUN_SUBTHEMES, "code", "subtheme", "last"),
         parent_map(e, RUN_THEMES, "subtheme", "theme", "last"))
 

@@ -45,25 +45,29 @@ def _parsed(code_log: DataFrame) -> DataFrame:
                            F.try_parse_json("line").alias("_v"))
 
 
-def _keep(parsed: DataFrame, cond: Column, row: Column, names: list[str]) -> DataFrame:
-    """Rows where ``cond`` holds, as the fields of ``row``.
+def _keep(parsed: DataFrame, cond: Column, fields: dict[str, Column],
+          passthrough: list[str], order: list[str]) -> DataFrame:
+    """Rows where ``cond`` holds: the ``passthrough`` columns and the computed ``fields``.
 
     The test runs inside a generator (``explode_outer`` of a one-element
     array) and the filter is on the generated column, so the optimizer cannot
     push the parsing below an earlier repartition of the raw lines: the JSON
-    is parsed once, in parallel.
+    is parsed once, in parallel. Pass-through columns stay outside the
+    generator, so a column no later step reads is pruned from the scan.
     """
-    picked = parsed.select(F.explode_outer(F.when(cond, F.array(row))).alias("_r"))
-    return picked.where(F.col("_r").isNotNull()).select(*[F.col(f"_r.{n}").alias(n)
-                                                          for n in names])
+    row = F.struct(F.lit(True).alias("_ok"), *[c.alias(n) for n, c in fields.items()])
+    picked = parsed.select(*passthrough, F.explode_outer(F.when(cond, F.array(row))).alias("_r"))
+    out = picked.where(F.col("_r").isNotNull())
+    cols = {n: F.col(n) for n in passthrough}
+    cols.update({n: F.col(f"_r.{n}") for n in fields})
+    return out.select(*[cols[n].alias(n) for n in order])
 
 
 def code_log_quarantine(code_log: DataFrame) -> DataFrame:
     """Log lines that are not blank and do not parse as a JSON object, as stored."""
     names = ["entry_id", "run_id", "written_at", "line"]
-    p = _parsed(code_log)
-    return _keep(p, ~F.col("_blank") & ~_is_object(F.col("_v")),
-                 F.struct(*[F.col(n) for n in names]), names)
+    return _keep(_parsed(code_log), ~F.col("_blank") & ~_is_object(F.col("_v")), {}, names,
+                 names)
 
 
 def load_code_log(code_log: DataFrame, strict: bool = False) -> DataFrame:
@@ -78,12 +82,11 @@ def load_code_log(code_log: DataFrame, strict: bool = False) -> DataFrame:
         if bad:
             raise CorruptLogLineError(f"corrupt log line at entry_id {bad[0]['entry_id']}")
     v = F.col("_v")
-    row = F.struct(F.col("entry_id"), F.col("run_id"),
-                   variant_string(v, "$.line_id").alias("line_id"),
-                   variant_string(v, "$.sentence").alias("sentence"),
-                   variant_string_array(v, "$.codes").alias("codes"))
-    return _keep(_parsed(code_log), ~F.col("_blank") & _is_object(v), row,
-                 ["entry_id", "run_id", "line_id", "sentence", "codes"])
+    fields = {"line_id": variant_string(v, "$.line_id"),
+              "sentence": variant_string(v, "$.sentence"),
+              "codes": variant_string_array(v, "$.codes")}
+    return _keep(_parsed(code_log), ~F.col("_blank") & _is_object(v), fields,
+                 ["entry_id", "run_id"], ["entry_id", "run_id", "line_id", "sentence", "codes"])
 
 
 def read_code_log_lines(spark, path: str, run_id: str | None = None) -> DataFrame:

@@ -3,13 +3,13 @@
 Documents with equal shingle sets are one *node*. One-permutation hashing gives
 each node a signature, whose bands put similar nodes into common buckets.
 Within a bucket, nodes are compared with a centre instead of with each other;
-links count only once they hold on the full sets. While a bucket still has
-nodes of different components, and the last round joined any, its nodes meet
-further centres, four times as many each round.
+links count only once they hold on the full sets. As long as that joins any
+components, the nodes that remain outside a bucket's main component meet
+further centres.
 
-A link between two nodes is found when they share a bucket and one of them is a
-centre there, or when others connect them. Nodes of similarity 0.85 share a
-bucket with a probability of 0.9999.
+Nodes of similarity 0.85 share a bucket with a probability of 0.9999. A link is
+lost only if its nodes never meet as node and centre in any common bucket and
+no other links connect them.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY = 85
 BANDS = 20
 ROWS = 6
+# Nodes of a bucket's main component that the others are compared with on each later turn.
+DRAWN_CENTRES = 4
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -130,26 +132,32 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
             .join(wanted.select("node"), "node", "left_semi").dropDuplicates(["node"]))
 
 
-def _centres(members: DataFrame, turn: int) -> DataFrame:
-    """Centres of every bucket that holds nodes of several components.
+def _candidates(members: DataFrame, turn: int) -> DataFrame:
+    """Rows of nodes with a ``centre`` of their bucket to compare them with.
 
-    The first is the node that meets most others over all its buckets, as an
-    original does among its altered copies. Later turns draw 4, 16, ... nodes.
+    A bucket's main node is the one that meets most others over all its
+    buckets, as an original does among its altered copies. On the first turn
+    all nodes meet it. Later, nodes outside its component meet nodes drawn from
+    that component, and one drawn from the others.
     """
-    open_bucket = F.min("component") < F.max("component")
-    node = F.struct("node", "component")
+    main = F.max_by(F.struct("node", "component"), F.struct("meetings", "node"))
+    buckets = (members.groupBy("bucket")
+               .agg(main.alias("main"), (F.min("component") < F.max("component")).alias("open"))
+               .where("open").drop("open"))
+    placed = members.join(buckets, "bucket")
     if turn == 0:
-        picks = [F.max_by(node, F.struct("meetings", "node"))]
-    else:
-        picks = [F.min_by(node, F.xxhash64("node", F.lit(turn), F.lit(k))) for k in range(4 ** min(turn, 3))]
-    return (members.groupBy("bucket").agg(open_bucket.alias("open"), F.array_distinct(F.array(*picks)).alias("centres"))
-            .where("open").select("bucket", F.explode("centres").alias("centre")))
+        return placed.withColumnRenamed("main", "centre")
+    outside = F.col("component") != F.col("main.component")
+    node = F.struct("node", "component")
+    drawn = [F.min_by(node, F.when(outside if k == 0 else ~outside, F.xxhash64("node", F.lit(turn), F.lit(k))))
+             for k in range(1 + DRAWN_CENTRES)]
+    centres = placed.groupBy("bucket").agg(F.array_distinct(F.array(*drawn)).alias("centres"))
+    return placed.where(outside).join(centres, "bucket").withColumn("centre", F.explode("centres"))
 
 
 def _links(members: DataFrame, sets: DataFrame, turn: int, min_similarity: int) -> DataFrame:
-    """Confirmed links ``a, b`` between components, from nodes and their buckets' centres."""
-    pairs = saved(members.join(_centres(members, turn), "bucket")
-                  .where("component <> centre.component")
+    """Confirmed links ``a, b`` between nodes of different components."""
+    pairs = saved(_candidates(members, turn).where("component <> centre.component")
                   .select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b"))
                   .distinct(), "near-pairs")
     of = lambda side: sets.select(F.col("node").alias(side), F.col("shingles").alias(f"set_{side}"))

@@ -77,14 +77,17 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WO
     items = saved(benchmark.select(F.monotonically_increasing_id().alias("item"), "item_id",
                                    words_of(F.col("text")).alias("words")), "benchmark-items")
     anchors = saved(_anchors(items, _word_counts(docs, items), width), "benchmark-anchors")
+    # Each word carries only the words that one window around it can reach.
     tokens = (docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
                           words_of(F.col("text")).alias("words"))
-              .select("*", F.posexplode_outer("words").alias("pos", "word")))
-    starts = F.expr("""filter(sequence(0, size(context) - width), s ->
-        pos - place + s >= 0 AND pos - place + s + width <= size(words)
-        AND slice(words, greatest(pos - place + s, 0) + 1, width) = slice(context, s + 1, width))""")
+              .select("doc_id", "text_hash", "words", F.posexplode_outer("words").alias("pos", "word"))
+              .select("doc_id", "text_hash", "word", "pos", F.least("pos", F.lit(width - 1)).alias("at"),
+                      F.expr(f"slice(words, greatest(pos - {width - 1}, 0) + 1, {2 * width - 1})").alias("around")))
+    starts = F.expr("""filter(sequence(0, size(context) - width), s -> at - place + s >= 0
+        AND slice(around, greatest(at - place + s, 0) + 1, width) = slice(context, s + 1, width))""")
+    # As a generator, the comparison stays behind the join instead of becoming its condition.
     return (tokens.join(anchors, "word")
-            .withColumn("starts", starts)
+            .withColumn("starts", F.explode_outer(F.array(starts)))
             .where(F.size("starts") > 0)
             .select("doc_id", "text_hash", "item_id",
                     F.expr("pos - place + array_min(starts)").alias("start"),

@@ -1,30 +1,36 @@
 """Token counts of documents under a SentencePiece BPE model.
 
-Texts are cut into pre-tokens at places that no piece of the vocabulary spans,
-so a text has as many tokens as its pre-tokens together. Each distinct
-pre-token is tokenized once for the whole corpus; documents then add up the
-counts of their pre-tokens. No list of token ids is ever built.
+No piece of such a vocabulary has a space behind another character, so a text
+has as many tokens as its pre-tokens, the words with the spaces before them.
+Each distinct pre-token is tokenized once for the whole corpus. Documents add
+up the counts of frequent pre-tokens in place and are joined with those of the
+rarer ones. No list of token ids is ever built.
 """
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from themelens.llm.common import read, saved, tokenizer_file
+from themelens.llm.common import read, saved, schema_with, tokenizer_file
 
-# Between a character and a following space, and between a letter and a
-# character that is neither letter nor space. U+2581 stands for a space in pieces.
-CUTS = r"(?<=[^ ▁])(?=[ ▁])|(?<=\p{L})(?=[^\p{L} ▁])|(?<=[^\p{L} ▁])(?=\p{L})"
+# The space before each pre-token but the first; further spaces belong to the
+# pre-token. U+2581 stands for a space in pieces.
+CUT = "(?<=[^ \u2581]) "
+# Texts without these are simply split at every space.
+IRREGULAR = "^ |  |\u2581"
 
 # So many of the most frequent pre-tokens are sent to every task; their size is
-# bounded by this number. The counts of all others reach the documents by a shuffle.
+# bounded by this number and the length. The others reach the documents by a join.
 COMMON_PRETOKENS = 500_000
-# Longer pre-tokens are never broadcast.
 COMMON_LENGTH = 64
 
 
@@ -40,11 +46,8 @@ def _plain_model(model: bytes) -> bytes:
             or not proto.normalizer_spec.add_dummy_prefix):
         raise ValueError("the model must be BPE with an identity normalizer and a leading space")
     for piece in proto.pieces:
-        text = piece.piece
-        if piece.type == piece.USER_DEFINED or piece.type == piece.NORMAL and any(
-                b == "▁" != a or "▁" not in (a, b) and a.isalpha() != b.isalpha()
-                for a, b in zip(text, text[1:])):
-            raise ValueError(f"piece {text!r} spans a cut between pre-tokens")
+        if piece.type == piece.USER_DEFINED or re.search("[^\u2581]\u2581", piece.piece):
+            raise ValueError(f"piece {piece.piece!r} may span a cut between pre-tokens")
     proto.normalizer_spec.add_dummy_prefix = False
     return proto.SerializeToString()
 
@@ -58,52 +61,56 @@ def _piece_counter(model: bytes):
 
         processor = sentencepiece.SentencePieceProcessor(model_proto=plain)
         for words in batches:
-            yield pd.Series([len(x) for x in processor.encode(words.tolist(), num_threads=1)],
+            yield pd.Series([len(x) for x in processor.encode([" " + w for w in words], num_threads=1)],
                             dtype="int32")
 
     return pieces
 
 
+def _document_sums(docs: DataFrame, common: dict[str, int]) -> DataFrame:
+    """``doc_id, row, n_bytes, pieces`` and the pre-tokens not in ``common``, ``rare``, with their counts ``n``."""
+    schema = schema_with(docs.select("doc_id"), "row long, n_bytes long, pieces long, rare array<string>, n array<int>")
+    sent = docs.sparkSession.sparkContext.broadcast(common)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces_of, irregular, cut = sent.value.get, re.compile(IRREGULAR), re.compile(CUT)
+        row = TaskContext.get().partitionId() << 33
+        for whole in batches:
+            for k in range(0, whole.num_rows, 1000):
+                batch, rows = whole.slice(k, 1000), []
+                for text in batch.column("text").to_pylist():
+                    words = [] if not text else cut.split(text) if irregular.search(text) else text.split(" ")
+                    pieces = list(map(pieces_of, words))
+                    rare = Counter(w for w, n in zip(words, pieces) if n is None) if None in pieces else {}
+                    rows.append((row, len((text or "").encode()), sum(filter(None, pieces)), list(rare), list(rare.values())))
+                    row += 1
+                types = pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.string()), pa.list_(pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id"), *map(pa.array, zip(*rows), types)], names=schema.names)
+
+    return docs.select("doc_id", "text").mapInArrow(add_up, schema)
+
+
 def token_counts(docs: DataFrame, model: bytes, common: int = COMMON_PRETOKENS) -> DataFrame:
     """``doc_id, n_bytes, n_tokens`` for every row of ``doc_id, text``; other columns are ignored.
 
     Null and empty texts have no bytes and no tokens. Begin, end and added
     tokens are not counted. Rows that repeat an id or a whole row get a row each.
     """
-    text = F.coalesce("text", F.lit(""))
-    # The tokenizer puts a space before every text that is not empty.
-    pretokens = F.when(text != "", F.split(F.concat(F.lit(" "), text), CUTS))
-
+    text = F.col("text")
+    words = F.when(text != "", F.when(text.rlike(IRREGULAR), F.split(text, CUT)).otherwise(F.split(text, " ")))
     # explode_outer: explode would make Spark split every text twice, once to filter empty lists.
-    vocabulary = (docs.select(F.explode_outer(pretokens).alias("pretoken"))
-                  .where("pretoken IS NOT NULL").groupBy("pretoken").agg(F.count("*").alias("n")))
-    counted = saved(saved(vocabulary, "pretoken-frequencies")
-                    .withColumn("pieces", _piece_counter(model)("pretoken")), "pretoken-pieces")
-    frequent = (counted.where(F.length("pretoken") <= COMMON_LENGTH)
-                .orderBy(F.desc("n"), "pretoken").limit(common)
-                .select("pretoken", F.col("pieces").alias("common_pieces")))
-
-    # The null before the pre-tokens of each row counts the copies of that row. Frequent
-    # pre-tokens are summed under a null as well; rarer ones keep a row for each document.
-    marked = F.concat(F.array(F.lit(None).cast("string")), F.coalesce(pretokens, F.array()))
-    frequencies = (docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
-                               F.octet_length(text).cast("long").alias("n_bytes"),
-                               F.explode_outer(marked).alias("pretoken"))
-                   .join(F.broadcast(frequent), "pretoken", "left")
-                   .withColumn("rare", F.expr("if(common_pieces IS NULL, pretoken, NULL)"))
-                   .groupBy("doc_id", "text_hash", "n_bytes", "rare")
-                   .agg(F.count("*").alias("n"), F.count_if(F.col("pretoken").isNull()).alias("copies"),
-                        F.sum("common_pieces").alias("common_pieces")))
-    # Rows without a rare pre-token match nothing; their hash spreads them over the tasks.
-    key = F.coalesce("rare", F.col("text_hash").cast("string"))
-    pieces = F.when(F.col("rare").isNull(), F.col("common_pieces")).otherwise(F.col("n") * F.col("pieces"))
-    return (frequencies.withColumn("key", key)
-            .join(counted.select(F.col("pretoken").alias("key"), "pieces"), "key", "left")
-            .groupBy("doc_id", "text_hash", "n_bytes")
-            .agg(F.sum("copies").alias("copies"), F.coalesce(F.sum(pieces), F.lit(0)).alias("n_tokens"))
-            .select("doc_id", "n_bytes", F.expr("n_tokens div copies").alias("n_tokens"),
-                    F.explode(F.expr("sequence(1L, copies)")).alias("copy"))
-            .drop("copy"))
+    counted = saved(docs.select(F.explode_outer(words).alias("rare"))
+                    .where("rare IS NOT NULL").groupBy("rare").agg(F.count("*").alias("frequency"))
+                    .withColumn("rare_pieces", _piece_counter(model)("rare")), "pretoken-pieces")
+    frequent = (counted.where(F.length("rare") <= COMMON_LENGTH).orderBy(F.desc("frequency"), "rare")
+                .limit(common).select("rare", "rare_pieces").toPandas())
+    sums = saved(_document_sums(docs, dict(zip(frequent["rare"], frequent["rare_pieces"].tolist()))), "document-sums")
+    rest = (sums.select("row", F.explode(F.arrays_zip("rare", "n")).alias("x")).select("row", "x.rare", "x.n")
+            .join(counted.select("rare", "rare_pieces"), "rare")
+            .groupBy("row").agg(F.sum(F.col("n") * F.col("rare_pieces")).alias("rest")))
+    return (sums.select("row", "doc_id", "n_bytes", "pieces").join(rest, "row", "left")
+            .select("doc_id", "n_bytes", (F.col("pieces") + F.coalesce("rest", F.lit(0))).alias("n_tokens")))
 
 
 def document_token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None,

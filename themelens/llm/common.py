@@ -29,6 +29,15 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def broadcast_if_small(table: DataFrame, limit: int = 32 << 20) -> DataFrame:
+    """Mark a written table for broadcast if its rows take at most ``limit`` bytes as JSON.
+
+    A larger one is left to the planner, which then shuffles both sides.
+    """
+    taken = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(table) if taken <= limit else table
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z and leave every other character as it is."""
     return F.translate(text, ascii_uppercase, ascii_lowercase)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from themelens.llm.common import read, saved
+from themelens.llm.common import broadcast_if_small, read, saved
 
 WINDOW_WORDS = 10
 
@@ -37,7 +37,7 @@ def _word_counts(docs: DataFrame, items: DataFrame) -> DataFrame:
     wanted = saved(items.select(F.explode("words").alias("word")).distinct(), "benchmark-words")
     # explode_outer: explode would make Spark split every text twice, once to filter empty lists.
     found = docs.select(F.explode_outer(words_of(F.col("text"))).alias("word"))
-    return found.join(wanted, "word").groupBy("word").agg(F.count("*").alias("n"))
+    return found.join(broadcast_if_small(wanted), "word").groupBy("word").agg(F.count("*").alias("n"))
 
 
 def _anchors(items: DataFrame, counts: DataFrame, width: int) -> DataFrame:
@@ -86,7 +86,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WO
     starts = F.expr("""filter(sequence(0, size(context) - width), s -> at - place + s >= 0
         AND slice(around, greatest(at - place + s, 0) + 1, width) = slice(context, s + 1, width))""")
     # As a generator, the comparison stays behind the join instead of becoming its condition.
-    return (tokens.join(anchors, "word")
+    return (tokens.join(broadcast_if_small(anchors), "word")
             .withColumn("starts", F.explode_outer(F.array(starts)))
             .where(F.size("starts") > 0)
             .select("doc_id", "text_hash", "item_id",

@@ -104,8 +104,8 @@ def token_counts(docs: DataFrame, model: bytes, common: int = COMMON_PRETOKENS)
                     .where("rare IS NOT NULL").groupBy("rare").agg(F.count("*").alias("frequency"))
                     .withColumn("rare_pieces", _piece_counter(model)("rare")), "pretoken-pieces")
     frequent = (counted.where(F.length("rare") <= COMMON_LENGTH).orderBy(F.desc("frequency"), "rare")
-                .limit(common).select("rare", "rare_pieces").toPandas())
-    sums = saved(_document_sums(docs, dict(zip(frequent["rare"], frequent["rare_pieces"].tolist()))), "document-sums")
+                .limit(common).select("rare", "rare_pieces").toArrow())
+    sums = saved(_document_sums(docs, dict(zip(*(c.to_pylist() for c in frequent.columns)))), "document-sums")
     rest = (sums.select("row", F.explode(F.arrays_zip("rare", "n")).alias("x")).select("row", "x.rare", "x.n")
             .join(counted.select("rare", "rare_pieces"), "rare")
             .groupBy("row").agg(F.sum(F.col("n") * F.col("rare_pieces")).alias("rest")))

@@ -64,11 +64,15 @@ def stand_in_factory() -> Callable[[str], str]:
     return StandInModel()
 
 
+def _no_constant(name: str):
+    raise ValueError(f"{name} is not JSON")
+
+
 def _is_json_object(text: str | None) -> bool:
     if text is None:
         return False
     try:
-        return isinstance(json.loads(text), dict)
+        return isinstance(json.loads(text, parse_constant=_no_constant), dict)
     except (ValueError, TypeError):
         return False
 

@@ -16,6 +16,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from themelens.functions.json import allow_repeated_keys, json_object
 from themelens.functions.text import empty_strings, newlines_to_spaces, strip
 from themelens.sources.code_log import variant_string_array
 
@@ -113,11 +114,9 @@ def parsed_attempts(replies: DataFrame) -> DataFrame:
     projection, so the reply is parsed once and the cleaned items are
     computed once per reply, not once per comparison.
     """
-    parsed = replies.withColumn("_v", F.when(F.col("reply").isNotNull(),
-                                             F.try_parse_json("reply")))
+    parsed = allow_repeated_keys(replies).withColumn("_v", json_object("reply"))
     cleaned = (parsed
-               .withColumn("_obj", F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"),
-                                              F.lit(False)))
+               .withColumn("_obj", F.col("_v").isNotNull())
                .withColumn("_items", F.filter(
                    F.transform(F.coalesce(F.try_variant_get("_v", "$.items", "array<variant>"),
                                           F.array().cast("array<variant>")), _clean_item),

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from themelens.functions.joins import bounded_broadcast
 from themelens.functions.numbers import pct_half_even
 from themelens.functions.text import normalize_label
 
@@ -80,7 +79,7 @@ def subtheme_cooccurrence(label_sets: DataFrame, dominant: DataFrame,
                           totals: DataFrame) -> DataFrame:
     """Subtheme pairs with each subtheme's dominant theme, in report order."""
     n = n_postings(totals)
-    parents = bounded_broadcast(dominant.select("subtheme", "theme"))
+    parents = dominant.select("subtheme", "theme")
     pa = parents.select(F.col("subtheme").alias("a"), F.col("theme").alias("parent_a"))
     pb = parents.select(F.col("subtheme").alias("b"), F.col("theme").alias("parent_b"))
     return (pair_counts(label_sets, "subthemes")
@@ -112,7 +111,7 @@ def subtheme_prevalence(label_sets: DataFrame, dominant: DataFrame,
     n = n_postings(totals)
     counts = (label_sets.select(F.explode("subthemes").alias("subtheme"))
               .groupBy("subtheme").agg(F.count(F.lit(1)).alias("postings")))
-    parents = bounded_broadcast(dominant.select("subtheme", "theme"))
+    parents = dominant.select("subtheme", "theme")
     return (counts.join(parents, "subtheme", "left")
             .select("subtheme", "theme", "postings",
                     pct_half_even("postings", n).alias("pct"))

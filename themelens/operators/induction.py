@@ -26,7 +26,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from themelens.functions.joins import bounded_broadcast
 from themelens.functions.model import REPLY_SCHEMA, call_model_partitions
 from themelens.operators.coding import assign_batches
 
@@ -131,4 +130,4 @@ def assignments(replies: DataFrame, names: DataFrame) -> DataFrame:
                     "pos"))
     latest = (rows.groupBy("item").agg(F.max_by("name", F.struct("batch_id", "pos"))
                                        .alias("name")))
-    return latest.join(bounded_broadcast(names), "name", "inner").select("item", "name")
+    return latest.join(names, "name", "inner").select("item", "name")

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from themelens.functions.joins import bounded_broadcast, dimension_join
 from themelens.functions.text import normalize_label
 from themelens.operators.taxonomy import parent_map
 
@@ -40,10 +39,10 @@ def resolve_codes(records: DataFrame, edges: DataFrame,
     themes = parent_map(edges, themes_id, "subtheme", "theme", "last")
     rows = (records.select("record_id", F.posexplode("codes").alias("code_pos", "code"))
             .withColumn("_norm", normalize_label("code")))
-    rows = dimension_join(rows, exact, "code")
-    rows = dimension_join(rows, norm, "_norm")
+    rows = rows.join(exact, "code", "left")
+    rows = rows.join(norm, "_norm", "left")
     rows = rows.withColumn("subtheme", F.coalesce("_sub_exact", "_sub_norm"))
-    rows = dimension_join(rows, themes, "subtheme")
+    rows = rows.join(themes, "subtheme", "left")
     return rows.select("record_id", F.col("code_pos").cast("int"), "code", "subtheme", "theme",
                        (F.col("subtheme").isNotNull() & (F.col("subtheme") != ""))
                        .alias("matched"))
@@ -105,7 +104,7 @@ def sample_jobs(sentences: DataFrame, n: int = SAMPLE_SIZE, seed: int = SAMPLE_S
 def annotation_sheet(sentences: DataFrame, sample: DataFrame) -> DataFrame:
     """Every sentence of the sampled postings with blank columns for the coders."""
     blank = F.lit("")
-    return (sentences.join(bounded_broadcast(sample.select("job_id")), "job_id", "left_semi")
+    return (sentences.join(sample.select("job_id"), "job_id", "left_semi")
             .select("job_id", "line_id", "text",
                     blank.alias("code_human"), blank.alias("subtheme_human"),
                     blank.alias("theme_human"), blank.alias("notes"))
@@ -120,7 +119,7 @@ def _code_set(col: str):
 def review_code_agreement(review: DataFrame, log_records: DataFrame) -> DataFrame:
     """Per reviewed sentence with a log record: human and model code sets, overlap and Jaccard."""
     rev = review.where(F.col("codes").isNotNull()).select("record_id", "line_id", "codes")
-    wanted = bounded_broadcast(rev.select("line_id").distinct())
+    wanted = rev.select("line_id").distinct()
     latest = (log_records.where(F.col("line_id").isNotNull())
               .join(wanted, "line_id", "left_semi")
               .groupBy("line_id")

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from themelens.functions.joins import dimension_join
 from themelens.functions.text import blank_to_empty, empty_strings
 from themelens.sources.tables import require_columns
 
@@ -46,8 +45,8 @@ def build_trace(attached: DataFrame, code_to_subtheme: DataFrame,
     rows = attached.select("job_id", "line_id", "line_no", "entry_id",
                            F.col("text").alias("sentence"),
                            F.posexplode_outer("codes").alias("code_pos", "code"))
-    rows = dimension_join(rows, code_to_subtheme.select("code", "subtheme"), "code")
-    rows = dimension_join(rows, subtheme_to_theme.select("subtheme", "theme"), "subtheme")
+    rows = rows.join(code_to_subtheme.select("code", "subtheme"), "code", "left")
+    rows = rows.join(subtheme_to_theme.select("subtheme", "theme"), "subtheme", "left")
     return rows.select("job_id", "line_id", "line_no", "entry_id",
                        F.col("code_pos").cast("int"), "sentence", "code", "subtheme", "theme")
 

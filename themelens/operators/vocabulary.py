@@ -103,8 +103,7 @@ def approx_distinct_codes(records: DataFrame, lg_k: int = DISTINCT_CODES_LG_K) -
 def approx_code_postings(clean: DataFrame, frequent: DataFrame,
                          lg_k: int = CODE_POSTINGS_LG_K) -> DataFrame:
     """Per frequent code present in the trace, an HLL sketch estimate of its distinct postings."""
-    from themelens.functions.joins import bounded_broadcast
-    codes = bounded_broadcast(frequent.select("code").distinct())
+    codes = frequent.select("code").distinct()
     return (clean.select("code", "job_id").join(codes, "code", "left_semi")
             .groupBy("code")
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("job_id", lg_k)).cast("double")

@@ -335,7 +335,7 @@ def category_report_job(trace: DataFrame, rules: DataFrame, out_dir: str) -> Dat
                         order_by=[F.desc("jobs"), "rule_pos"])
     files.write_csv(cat.evidence_trace(ev), f"{out_dir}/example_evidence_trace",
                     EVIDENCE_TRACE_HEADINGS, order_by=["rule_pos"])
-    return summary.orderBy("rule_pos").drop("rule_pos")
+    return summary.orderBy(F.desc("jobs"), "rule_pos").drop("rule_pos")
 
 
 def category_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -69,8 +69,8 @@ def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder, or ``fallback`` when none is set."""
-    root = checkpoint_root(spark, required=False)
+    """Use the session's checkpoint folder, or in local mode ``fallback`` when none is set."""
+    root = checkpoint_root(spark, required=not spark.sparkContext.master.startswith("local["))
     if root:
         return root
     spark.sparkContext.setCheckpointDir(fallback)
@@ -79,15 +79,13 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 
 
 def work_root(spark: SparkSession) -> str:
-    """Where jobs keep written intermediate tables.
+    """Where jobs keep written intermediate tables: the session's checkpoint folder.
 
-    The checkpoint folder when the session names one; otherwise the
-    session's warehouse folder, which is shared storage on a cluster.
+    A local session without one uses its warehouse folder. On a cluster that
+    folder may lie on one machine, so there the setting is required.
     """
-    root = checkpoint_root(spark, required=False)
-    if root:
-        return root
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/themelens-work"
+    root = checkpoint_root(spark, required=not spark.sparkContext.master.startswith("local["))
+    return root or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/themelens-work"
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:

@@ -1,6 +1,6 @@
 """The append-only coding log: raw JSON lines to typed records.
 
-Each log line is parsed once into a Variant with ``try_parse_json``; field
+Each log line is parsed into a Variant with :func:`json_object`; field
 types are checked on the Variant so that a number in ``codes`` is dropped
 instead of being turned into the string ``"1"``. Lines that are neither blank
 nor a JSON object go to the quarantine side table. Everything is row-local:
@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from themelens.functions.json import allow_repeated_keys, json_object
 from themelens.functions.text import is_blank
 
 
@@ -19,10 +20,6 @@ class CorruptLogLineError(ValueError):
     """Raised in strict mode when the log holds a line that is not a JSON object."""
 
 
-def _is_object(v: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-
-
 def variant_string(v: Column, path: str) -> Column:
     """The string value at ``path``; null when missing or not a JSON string."""
     field = F.variant_get(v, path, "variant")
@@ -40,9 +37,9 @@ def variant_string_array(v: Column, path: str) -> Column:
 
 
 def _parsed(code_log: DataFrame) -> DataFrame:
-    """The log with ``_blank`` and the line parsed once into the Variant ``_v``."""
-    return code_log.select("*", F.coalesce(is_blank("line"), F.lit(True)).alias("_blank"),
-                           F.try_parse_json("line").alias("_v"))
+    """The log with ``_blank`` and the line as the Variant ``_v``, null unless it is a JSON object."""
+    return allow_repeated_keys(code_log).select("*", F.coalesce(is_blank("line"), F.lit(True)).alias("_blank"),
+                           json_object("line").alias("_v"))
 
 
 def _keep(parsed: DataFrame, cond: Column, fields: dict[str, Column],
@@ -66,7 +63,7 @@ def _keep(parsed: DataFrame, cond: Column, fields: dict[str, Column],
 def code_log_quarantine(code_log: DataFrame) -> DataFrame:
     """Log lines that are not blank and do not parse as a JSON object, as stored."""
     names = ["entry_id", "run_id", "written_at", "line"]
-    return _keep(_parsed(code_log), ~F.col("_blank") & ~_is_object(F.col("_v")), {}, names,
+    return _keep(_parsed(code_log), ~F.col("_blank") & F.col("_v").isNull(), {}, names,
                  names)
 
 
@@ -74,18 +71,18 @@ def load_code_log(code_log: DataFrame, strict: bool = False) -> DataFrame:
     """Parse log lines into ``entry_id, run_id, line_id, sentence, codes``.
 
     Blank lines are skipped; corrupt lines are left out (see
-    :func:`code_log_quarantine`). With ``strict`` the call fails if any
-    corrupt line exists. Repeated ``line_id`` values stay separate rows.
+    :func:`code_log_quarantine`). With ``strict`` the call fails on the first
+    corrupt line, if any exists. Repeated ``line_id`` values stay separate rows.
     """
     if strict:
-        bad = code_log_quarantine(code_log).select("entry_id").limit(1).collect()
-        if bad:
-            raise CorruptLogLineError(f"corrupt log line at entry_id {bad[0]['entry_id']}")
+        first = code_log_quarantine(code_log).agg(F.min("entry_id")).first()[0]
+        if first is not None:
+            raise CorruptLogLineError(f"corrupt log line at entry_id {first}")
     v = F.col("_v")
     fields = {"line_id": variant_string(v, "$.line_id"),
               "sentence": variant_string(v, "$.sentence"),
               "codes": variant_string_array(v, "$.codes")}
-    return _keep(_parsed(code_log), ~F.col("_blank") & _is_object(v), fields,
+    return _keep(_parsed(code_log), ~F.col("_blank") & v.isNotNull(), fields,
                  ["entry_id", "run_id"], ["entry_id", "run_id", "line_id", "sentence", "codes"])
 
 

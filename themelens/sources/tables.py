@@ -27,30 +27,10 @@ def require_columns(df: DataFrame, required: Iterable[str], what: str = "input")
     return df
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster when it yields fewer partitions than cores.
-
-    A table stored as one small file with a single row group is read as one
-    partition, which would run its row-local work (JSON parsing, sentence
-    splitting, regex tagging) on one core. Such a scan is repartitioned
-    round-robin; a large table already has a partition per file split and is
-    returned as it is, so this never adds a shuffle at scale.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
 def read_table(spark: SparkSession, tables_dir: str, name: str,
-               required: Iterable[str] = (), spread_rows: bool = False) -> DataFrame:
-    """Read ``<name>.parquet`` from a tables folder and check its required columns.
-
-    ``spread_rows`` applies :func:`spread`, for tables with costly per-row work.
-    """
-    df = spark.read.parquet(table_path(tables_dir, name))
-    require_columns(df, required, name)
-    return spread(df) if spread_rows else df
+               required: Iterable[str] = ()) -> DataFrame:
+    """Read ``<name>.parquet`` from a tables folder and check its required columns."""
+    return require_columns(spark.read.parquet(table_path(tables_dir, name)), required, name)
 
 
 POSTINGS_REQUIRED = ("id", "job_title", "description")

@@ -28,7 +28,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
-from themelens.functions.joins import bounded_broadcast
 from themelens.functions.numbers import pct_half_even
 from themelens.operators import cooccurrence as co
 from themelens.operators.postings import current_postings
@@ -111,7 +110,7 @@ class TraceStream:
     # ------------------------------------------------------------ micro-batch
 
     def _rebuild(self, touched: DataFrame, buckets: list[int] | None) -> DataFrame:
-        ids = bounded_broadcast(touched)
+        ids = touched
         fetches = self.stored_fetches(buckets).drop(BATCH).join(
             ids.withColumnRenamed("job_id", "id"), "id", "left_semi")
         records = (self.stored_records(buckets).drop(BATCH)
@@ -154,7 +153,7 @@ class TraceStream:
 
     def _update_pairs(self, touched: DataFrame, batch_id: int,
                       buckets: list[int] | None) -> None:
-        ids = bounded_broadcast(touched)
+        ids = touched
         old_trace = self.trace_view(upto=batch_id, buckets=buckets).join(ids, "job_id",
                                                                           "left_semi")
         new_trace = (self.stored_trace(buckets).where(F.col(BATCH) == batch_id)
@@ -179,7 +178,8 @@ class TraceStream:
         schema = StructType([StructField("a", StringType()), StructField("b", StringType()),
                              StructField("postings", LongType())])
         stored = before(read_store(self.spark, f"{self.out}/pair_counts", schema), batch_id)
-        last = stored.agg(F.max(BATCH)).scalar()
+        # The total has a row for every batch, also for one that leaves no pair.
+        last = self._latest_total(batch_id).agg(F.max(BATCH)).scalar()
         return stored.where(F.col(BATCH) == last)
 
     def _latest_total(self, batch_id: int) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import sys
 
+import pytest
 from pyspark import cloudpickle
 
 from themelens.functions.model import StandInGrouper, stand_in_grouper_factory
@@ -46,7 +47,7 @@ def test_document_places_every_item_once(spark, scratch):
 
 def test_rounds_place_items_a_reply_left_out(spark, scratch):
     out = induction.assign_codes_to_subthemes_job(spark, _items(spark), scratch,
-                                                  forgetful_factory, batch_size=3, rounds=4)
+                                                  forgetful_factory, batch_size=3)
     rows = out.collect()
     assert len(rows) == 7
     assert all(r["subtheme"] is not None for r in rows)
@@ -56,4 +57,27 @@ def test_rounds_place_items_a_reply_left_out(spark, scratch):
 def test_induced_themes_over_run_subthemes(spark, small_dir):
     doc = induction.induce_themes(spark, small_dir).collect()
     groups = json.loads(doc[0]["body"])["groups"]
-    assert 1 <= len(groups) <= 31
+    assert 3 <= len(groups) <= 8
+    assert all(len(g["members"]) >= 2 for g in groups)
+
+
+class StubbornGrouper(StandInGrouper):
+    """Never assigns anything."""
+
+    def __call__(self, request: str) -> str:
+        return super().__call__(request) if "\n\nGroups:\n" not in request else '{"assignments": []}'
+
+
+def stubborn_factory():
+    return StubbornGrouper()
+
+
+def test_items_that_are_never_placed_are_named(spark, scratch):
+    with pytest.raises(induction.UnplacedItemsError, match="cloud cost"):
+        induction.induce_subthemes_job(spark, _items(spark), scratch, stubborn_factory)
+
+
+def test_names_come_from_all_items_over_several_requests(spark, scratch):
+    out = induction.assign_codes_to_subthemes_job(spark, _items(spark), scratch,
+                                                  stand_in_grouper_factory, propose_batch=2)
+    assert {r["subtheme"] for r in out.collect()} == {"Python", "Cloud", "Équipe", "Team"}

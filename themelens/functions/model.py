@@ -161,5 +161,19 @@ class StandInGrouper:
                           ensure_ascii=False)
 
 
+class StandInThemes(StandInGrouper):
+    """Groups items by the range of the alphabet that their first letter lies in."""
+
+    @staticmethod
+    def _key(line: str) -> tuple[str, str]:
+        item = line.split("\t", 1)[0]
+        initial = item.strip()[:1].upper()
+        return item, next((f"Letters to {end}" for end in "DLR" if initial <= end), "Letters to Z")
+
+
 def stand_in_grouper_factory() -> Callable[[str], str]:
     return StandInGrouper()
+
+
+def stand_in_theme_factory() -> Callable[[str], str]:
+    return StandInThemes()

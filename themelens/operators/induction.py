@@ -3,17 +3,17 @@
 One prompt holding a whole vocabulary stops working once the vocabulary
 outgrows a model's context. Induction therefore runs in two kinds of calls:
 
-* one *proposal* call sees only the ``propose_top`` most frequent items (a
-  bounded ``orderBy().limit()``) and names the groups;
+* *proposal* calls name groups for the items, in batches; the proposed names
+  are then grouped in the same way until one call has seen all that are left;
 * *assignment* calls send every item, in hash-bucketed batches of
-  ``batch_size``, with the proposed names, from Python workers
+  ``batch_size``, with the final names, from Python workers
   (``mapInPandas``); items a reply leaves out or assigns to a name that was
-  not proposed are sent again in the next round, up to ``rounds`` rounds.
+  not proposed are sent again in the next round, until all are placed.
 
 Replies are written before they are parsed, so a lazy re-evaluation never
 calls the model again. Items are the rows of a DataFrame with columns
-``item`` (the text shown and returned) and ``n`` (its weight for the
-proposal); an optional ``context`` string column is shown next to the item.
+``item`` (the text shown and returned) and ``n`` (its weight, which orders
+members); an optional ``context`` string column is shown next to the item.
 
 Model replies are JSON objects: ``{"groups": [{"name", "members"}]}`` for a
 proposal and ``{"assignments": [{"item", "group"}]}`` for an assignment.
@@ -29,13 +29,13 @@ from pyspark.sql import functions as F
 from themelens.functions.model import REPLY_SCHEMA, call_model_partitions
 from themelens.operators.coding import assign_batches
 
-PROPOSE_TOP = 2_000
+PROPOSE_BATCH = 1_000
 ASSIGN_BATCH = 200
-ROUNDS = 3
 
 PROPOSAL_PROMPT = (
-    "Group the items below into named groups of related meaning. Use short, general names. "
-    "Reply with a JSON object {\"groups\": [{\"name\": ..., \"members\": [...]}]} listing "
+    "Group the items below into {least} to {most} named groups of related meaning, with at least "
+    "{members} items each. Use short, general names. "
+    "Reply with a JSON object {{\"groups\": [{{\"name\": ..., \"members\": [...]}}]}} listing "
     "every item exactly once, unchanged.")
 ASSIGNMENT_PROMPT = (
     "Assign each item below to exactly one of the listed groups. Reply with a JSON object "
@@ -55,31 +55,31 @@ def _shown(items: DataFrame) -> F.Column:
     return text
 
 
-def proposal_request(items: DataFrame, prompt: str = PROPOSAL_PROMPT,
-                     top: int = PROPOSE_TOP) -> DataFrame:
-    """One request showing the ``top`` heaviest items (ties by item), one per line."""
-    shown = (items.orderBy(F.desc("n"), "item").limit(top)
-             .select(F.struct(F.col("n"), F.col("item"), _shown(items).alias("l")).alias("s")))
-    return (shown.agg(F.sort_array(F.collect_list(
-                F.struct((-F.col("s.n")).alias("k"), F.col("s.item"), F.col("s.l")))).alias("a"))
-            .select(F.lit("proposal").alias("batch_id"),
-                    F.transform("a", lambda x: x["item"]).alias("line_ids"),
-                    F.concat(F.lit(prompt), F.lit("\n\nInput:\n"),
-                             F.array_join(F.transform("a", lambda x: x["l"]), "\n"))
-                    .alias("request")))
+def proposal_requests(items: DataFrame, prompt: str, batch_size: int = PROPOSE_BATCH,
+                      salt: str = "") -> DataFrame:
+    """Requests that together show every item once, up to ``batch_size`` in each."""
+    keyed = items.select(F.col("item").alias("line_id"), _shown(items).alias("text"))
+    grouped = (assign_batches(keyed, batch_size).groupBy("batch_id")
+               .agg(F.array_sort(F.collect_list(F.struct("batch_pos", "line_id", "text")))
+                    .alias("b")))
+    return grouped.select(
+        F.concat(F.lit(salt), F.col("batch_id")).alias("batch_id"),
+        F.transform("b", lambda x: x["line_id"]).alias("line_ids"),
+        F.concat(F.lit(prompt), F.lit("\n\nInput:\n"),
+                 F.array_join(F.transform("b", lambda x: x["text"]), "\n")).alias("request"))
 
 
 def proposed_names(replies: DataFrame) -> DataFrame:
-    """Distinct group names of the first usable proposal reply, in reply order: name, group_pos."""
+    """Distinct group names of each request's first usable reply: name, group_pos."""
     parsed = (replies.where(F.col("reply").isNotNull())
-              .select("attempt", F.from_json("reply", PROPOSAL_REPLY).alias("r"))
+              .select("batch_id", "attempt", F.from_json("reply", PROPOSAL_REPLY).alias("r"))
               .where(F.col("r.groups").isNotNull())
-              .orderBy("attempt").limit(1))
-    names = (parsed.select(F.posexplode("r.groups").alias("pos", "g"))
-             .select(F.col("g.name").alias("name"), "pos")
-             .where(F.col("name").isNotNull() & (F.trim("name") != "")))
-    return (names.groupBy("name").agg(F.min("pos").alias("pos"))
-            .select("name", F.col("pos").cast("int").alias("group_pos")))
+              .groupBy("batch_id").agg(F.min_by("r", "attempt").alias("r")))
+    names = (parsed.select("batch_id", F.posexplode("r.groups").alias("pos", "g"))
+             .select(F.trim("g.name").alias("name"), "batch_id", "pos")
+             .where(F.col("name").isNotNull() & (F.col("name") != "")))
+    return (names.groupBy("name").agg(F.min(F.struct("pos", "batch_id")).alias("first"))
+            .select("name", F.col("first.pos").cast("int").alias("group_pos")))
 
 
 def assignment_requests(items: DataFrame, names: DataFrame, prompt: str = ASSIGNMENT_PROMPT,

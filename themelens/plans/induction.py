@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from themelens.functions.model import stand_in_grouper_factory
+from themelens.functions.model import stand_in_grouper_factory, stand_in_theme_factory
 from themelens.functions.text import is_blank
 from themelens.operators import induction as ind
 from themelens.operators import taxonomy as tx
@@ -23,54 +23,71 @@ from themelens.plans.trace_jobs import materialize
 from themelens.session import new_work_dir
 from themelens.sources.taxonomy import taxonomy_document
 
-# Codes shown per subtheme when themes are induced.
-CODES_SHOWN = 12
+# What a level of the taxonomy may look like: fewest and most groups, fewest members of one.
+SUBTHEMES = {"least": 15, "most": 30, "members": 2}
+THEMES = {"least": 3, "most": 8, "members": 2}
+
+
+class UnplacedItemsError(RuntimeError):
+    """Raised when the model places none of the items that are left."""
+
+
+def propose_names(items: DataFrame, model: Callable[[], Callable], out_dir: str, limits: dict,
+                  batch_size: int = ind.PROPOSE_BATCH, model_name: str = "model") -> DataFrame:
+    """Group names that every item had a part in: ``name, group_pos``.
+
+    While the items fill several requests, the names that these propose are
+    grouped again, in larger requests if they did not become fewer.
+    """
+    count, level = items.count(), 0
+    while True:
+        requests = ind.proposal_requests(items, ind.PROPOSAL_PROMPT.format(**limits), batch_size,
+                                         salt=f"p{level}-")
+        replies = materialize(ind.call_model(requests, model, model_name=model_name),
+                              f"{out_dir}/proposals/level={level}")
+        names = materialize(ind.proposed_names(replies), f"{out_dir}/names/level={level}")
+        if replies.select("batch_id").distinct().count() <= 1:
+            return names
+        fewer = names.count()
+        if fewer >= count:
+            batch_size *= 2
+        items, count, level = names.select(F.col("name").alias("item")), fewer, level + 1
 
 
 def assign_in_rounds(spark: SparkSession, items: DataFrame, model: Callable[[], Callable],
-                     out_dir: str, propose_top: int = ind.PROPOSE_TOP,
-                     batch_size: int = ind.ASSIGN_BATCH, rounds: int = ind.ROUNDS,
+                     out_dir: str, limits: dict = SUBTHEMES, propose_batch: int = ind.PROPOSE_BATCH,
+                     batch_size: int = ind.ASSIGN_BATCH,
                      model_name: str = "model") -> tuple[DataFrame, DataFrame]:
-    """Propose names, then assign all items round by round.
+    """Propose names, then assign items round by round until each is placed.
 
     Returns ``(names, assigned)``: proposed names with ``group_pos``, and
-    ``item, name, round`` for every item placed. Items still unplaced after
-    the last round are absent (see :func:`audit_induced`). Blank items cannot
-    be shown to a model on a line of their own and are left out.
+    ``item, name, round``. Fails, naming some of the items, when a round places
+    none. Blank items cannot be shown to a model on a line of their own and are
+    left out.
     """
     items = materialize(items.select(*[c for c in ("item", "n", "context")
                                        if c in items.columns])
                         .where(~is_blank("item")), f"{out_dir}/items")
-    proposal = materialize(ind.call_model(ind.proposal_request(items, top=propose_top),
-                                          model, model_name=model_name, partitions=1),
-                           f"{out_dir}/proposal")
-    names = materialize(ind.proposed_names(proposal), f"{out_dir}/names")
-    assigned_dir = f"{out_dir}/assigned"
-    for r in range(rounds):
-        if r == 0:
-            todo = items
-        else:
-            done = spark.read.parquet(assigned_dir).select("item")
-            todo = items.join(done, "item", "left_anti")
-        if todo.limit(1).count() == 0:
-            break
+    names = propose_names(items, model, out_dir, limits, propose_batch, model_name)
+    assigned = spark.createDataFrame([], "item string, name string, round int")
+    left, todo, r = items.count(), items, 0
+    while left:
+        requests = ind.assignment_requests(todo, names, batch_size=batch_size, salt=f"r{r}-")
         replies = materialize(
-            ind.call_model(ind.assignment_requests(todo, names, batch_size=batch_size,
-                                                   salt=f"r{r}-"), model, model_name=model_name,
+            ind.call_model(requests, model, model_name=model_name,
                            partitions=spark.sparkContext.defaultParallelism),
             f"{out_dir}/replies/round={r}")
-        (ind.assignments(replies, names).withColumn("round", F.lit(r))
-         .write.mode("append").parquet(assigned_dir))
-    assigned = spark.read.parquet(assigned_dir) if _exists(spark, assigned_dir) else \
-        spark.createDataFrame([], "item string, name string, round int")
+        placed = materialize(ind.assignments(replies, names).withColumn("round", F.lit(r)),
+                             f"{out_dir}/assigned/round_{r}")
+        assigned = assigned.unionByName(placed)
+        todo = materialize(todo.join(placed, "item", "left_anti"), f"{out_dir}/left/round_{r}")
+        before, left, r = left, todo.count(), r + 1
+        if left == before:
+            some = ", ".join(x["item"] for x in todo.orderBy("item").limit(20).collect())
+            raise UnplacedItemsError(f"the model places none of {left} items: {some}")
     return names, assigned
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    from themelens.streaming.store import path_exists
-    return path_exists(spark, path)
-
-
 def as_edges(names: DataFrame, assigned: DataFrame, items: DataFrame) -> DataFrame:
     """Edges in the proposal's group order, members ordered by weight then text."""
     ranked = (assigned.join(items.select("item", "n"), "item")
@@ -95,10 +112,7 @@ def frequent_code_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def assign_codes_to_subthemes_job(spark: SparkSession, items: DataFrame, out_dir: str,
                                   model: Callable[[], Callable], **kw) -> DataFrame:
-    """Every frequent code with its subtheme and the round that placed it, plus audit rows.
-
-    Codes no round placed appear with a null subtheme; blank codes are left out.
-    """
+    """Every frequent code with its subtheme and the round that placed it; blank codes are left out."""
     names, assigned = assign_in_rounds(spark, items, model, out_dir, **kw)
     return (items.where(~is_blank("item")).select("item").join(assigned, "item", "left")
             .select(F.col("item").alias("code"), F.col("name").alias("subtheme"), "round"))
@@ -113,9 +127,8 @@ def induce_subthemes_job(spark: SparkSession, items: DataFrame, out_dir: str,
     return taxonomy_document(edges)
 
 
-def subtheme_items(edges: DataFrame, code_counts: DataFrame, subthemes_id: str,
-                   shown: int = CODES_SHOWN) -> DataFrame:
-    """Subthemes as items: weight = occurrences of their codes, shown with their top codes."""
+def subtheme_items(edges: DataFrame, code_counts: DataFrame, subthemes_id: str) -> DataFrame:
+    """Subthemes as items: weight = occurrences of their codes, shown with all their codes."""
     members = (edges.where(F.col("taxonomy_id") == subthemes_id)
                .select(F.col("parent").alias("item"), F.col("member").alias("code"))
                .distinct()
@@ -123,8 +136,8 @@ def subtheme_items(edges: DataFrame, code_counts: DataFrame, subthemes_id: str,
                .withColumn("n", F.coalesce("n", F.lit(0))))
     return (members.groupBy("item")
             .agg(F.sum("n").cast("long").alias("n"),
-                 F.slice(F.array_sort(F.collect_list(
-                     F.struct((-F.col("n")).alias("k"), F.col("code")))), 1, shown).alias("top"))
+                 F.array_sort(F.collect_list(
+                     F.struct((-F.col("n")).alias("k"), F.col("code")))).alias("top"))
             .select("item", "n",
                     F.array_join(F.transform("top", lambda x: x["code"]), ", ")
                     .alias("context")))
@@ -134,7 +147,7 @@ def induce_themes_job(spark: SparkSession, items: DataFrame, out_dir: str,
                       model: Callable[[], Callable], taxonomy_id: str = "induced-themes",
                       **kw) -> DataFrame:
     """The induced subtheme-to-theme taxonomy as one groups-form JSON document."""
-    names, assigned = assign_in_rounds(spark, items, model, out_dir, **kw)
+    names, assigned = assign_in_rounds(spark, items, model, out_dir, limits=THEMES, **kw)
     edges = as_edges(names, assigned, items).withColumn("taxonomy_id", F.lit(taxonomy_id))
     return taxonomy_document(edges)
 
@@ -155,11 +168,11 @@ def assign_codes_to_subthemes(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def induce_themes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Induce themes over the run subthemes, each shown with its most used codes."""
+    """Induce themes over the run subthemes, each shown with its codes."""
     counts = vo.code_frequencies(I.records(spark, tables_dir))
     items = subtheme_items(I.edges(spark, tables_dir), counts, I.RUN_SUBTHEMES)
     return induce_themes_job(spark, items, new_work_dir(spark, "induce-themes"),
-                             stand_in_grouper_factory, model_name="stand-in-grouper")
+                             stand_in_theme_factory, model_name="stand-in-grouper")
 
 
 def audit_induced(edges: DataFrame, items: DataFrame, taxonomy_id: str,

@@ -90,6 +90,17 @@ def distinct_pending_texts(pending: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("n")))
 
 
+def distinct_pending_text_ids(pending: DataFrame) -> DataFrame:
+    """``line_id, text_key``: every pending sentence with the smallest id of its text.
+
+    Texts are compared as in :func:`distinct_pending_texts`. There is a row for
+    each id, so a sentence that millions of postings share makes no long array.
+    """
+    texts = pending.select("line_id", strip(newlines_to_spaces("text")).alias("text"))
+    keys = texts.groupBy("text").agg(F.min("line_id").alias("text_key"))
+    return texts.join(keys, "text").select("line_id", "text_key")
+
+
 def _clean_item(item: Column) -> Column:
     sentence = F.variant_get(item, "$.sentence", "variant")
     return F.struct(

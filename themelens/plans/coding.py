@@ -43,6 +43,11 @@ def distinct_pending_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cd.distinct_pending_texts(pending_sentences(spark, tables_dir))
 
 
+def distinct_pending_text_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every pending sentence id with the key of its text, so that one reply serves all copies."""
+    return cd.distinct_pending_text_ids(pending_sentences(spark, tables_dir))
+
+
 def parse_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One cleaned item per successful reply attempt and sentence id."""
     return cd.parse_replies(I.replies(spark, tables_dir))

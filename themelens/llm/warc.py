@@ -33,6 +33,8 @@ DICTIONARY_BYTES = 64 << 10
 ARCHIVE_BYTES = 32 << 20
 # Of an archive's records, evenly spread ones of about this size train the dictionary.
 SAMPLE_BYTES = 4 << 20
+# Fixed lengths of a dictionary's segments and their matches; without them the training tries many.
+SEGMENTS = {"k": 1024, "d": 8}
 IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -66,7 +68,7 @@ def write_archive(file: BinaryIO, records: list[bytes]) -> None:
     step = max(1, sum(map(len, records)) // SAMPLE_BYTES)
     sample = [r[:DICTIONARY_BYTES] for r in records[::step]]
     try:
-        dictionary = zstandard.train_dictionary(DICTIONARY_BYTES, sample)
+        dictionary = zstandard.train_dictionary(DICTIONARY_BYTES, sample, **SEGMENTS)
     except zstandard.ZstdError:
         dictionary = zstandard.ZstdCompressionDict(b"".join(sample)[:DICTIONARY_BYTES])
     data = dictionary.as_bytes()

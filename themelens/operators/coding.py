@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from themelens.functions.json import allow_repeated_keys, json_object
-from themelens.functions.text import empty_strings, newlines_to_spaces, strip
+from themelens.functions.text import collapse_whitespace, empty_strings, newlines_to_spaces, strip
 from themelens.sources.code_log import variant_string_array
 
 BATCH_SIZE = 50
@@ -67,19 +67,23 @@ def assign_batches(pending: DataFrame, batch_size: int = BATCH_SIZE,
 
 
 def batch_requests(pending: DataFrame, prompt: str = DEFAULT_PROMPT,
-                   batch_size: int = BATCH_SIZE) -> DataFrame:
-    """One request per batch: ``batch_id, line_ids, request``."""
+                   batch_size: int = BATCH_SIZE, with_texts: bool = False) -> DataFrame:
+    """One request per batch: ``batch_id, line_ids, request``.
+
+    ``with_texts`` adds the sentences' ``texts`` in the order of ``line_ids``.
+    """
     batched = assign_batches(pending, batch_size)
     grouped = (batched.groupBy("batch_id")
                .agg(F.array_sort(F.collect_list(
-                   F.struct("batch_pos", "line_id",
+                   F.struct("batch_pos", "line_id", *["text"] * with_texts,
                             request_line(F.col("line_id"), F.col("text")).alias("l"))))
                     .alias("_b")))
     return grouped.select(
         "batch_id",
         F.transform("_b", lambda b: b["line_id"]).alias("line_ids"),
         F.concat(F.lit(prompt), F.lit("\n\nInput:\n"),
-                 F.array_join(F.transform("_b", lambda b: b["l"]), "\n")).alias("request"))
+                 F.array_join(F.transform("_b", lambda b: b["l"]), "\n")).alias("request"),
+        *[F.transform("_b", lambda b: b["text"]).alias("texts")] * with_texts)
 
 
 def distinct_pending_texts(pending: DataFrame) -> DataFrame:
@@ -244,3 +248,33 @@ def repeated_log_lines(records: DataFrame) -> DataFrame:
                  F.max("entry_id").alias("last_entry"),
                  (F.min("codes") != F.max("codes")).alias("codes_differ"))
             .where(F.col("records") >= 2))
+
+
+def _comparable(text: str) -> Column:
+    """A sentence's text without extra white space and closing punctuation."""
+    return F.regexp_replace(strip(collapse_whitespace(text)), r"[ .!?]+\z", "")
+
+
+def carry_over_codes(sentences: DataFrame, records: DataFrame) -> DataFrame:
+    """Codes for the current sentences of edited postings: ``job_id, line_id, entry_id, codes, status``.
+
+    An edit can renumber sentences, so a record counts for a sentence of its
+    posting with the same text. Status is ``kept`` if it was logged under the
+    sentence's own id, ``moved`` if under another, and ``new``, with no codes,
+    if the sentence must be coded. Own ids go first, then the latest record.
+    """
+    logged = (records.where("line_id IS NOT NULL AND sentence IS NOT NULL")
+              .select(F.regexp_extract("line_id", r"(?s)\A(.*)_[^_]*\z", 1).alias("posting"),
+                      _comparable("sentence").alias("same"), F.col("line_id").alias("logged_id"), "entry_id", "codes")
+              .groupBy("posting", "same", "logged_id")
+              .agg(F.max_by(F.struct("entry_id", "codes"), "entry_id").alias("record")))
+    own = F.coalesce(F.col("logged_id") == F.col("line_id"), F.lit(False))
+    best = (sentences.select("job_id", "line_id", F.col("job_id").cast("string").alias("posting"),
+                             _comparable("text").alias("same"))
+            .join(logged, ["posting", "same"], "left")
+            .groupBy("job_id", "line_id")
+            .agg(F.max_by(F.struct(own.alias("own"), "record"), F.struct(own, "record.entry_id")).alias("best")))
+    return best.select("job_id", "line_id", "best.record.entry_id",
+                       F.coalesce("best.record.codes", empty_strings()).alias("codes"),
+                       F.when(F.col("best.record").isNull(), "new").when(F.col("best.own"), "kept")
+                       .otherwise("moved").alias("status"))

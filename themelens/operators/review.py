@@ -116,19 +116,73 @@ def _code_set(col: str):
         F.transform(F.col(col), lambda c: normalize_label(c)), lambda c: c != F.lit(""))))
 
 
-def review_code_agreement(review: DataFrame, log_records: DataFrame) -> DataFrame:
-    """Per reviewed sentence with a log record: human and model code sets, overlap and Jaccard."""
+def compared_codes(review: DataFrame, log_records: DataFrame) -> DataFrame:
+    """``record_id, line_id, codes, model_codes`` of the reviewed sentences that the model coded too.
+
+    ``model_codes`` are those of the latest log record; both sides are as stored.
+    """
     rev = review.where(F.col("codes").isNotNull()).select("record_id", "line_id", "codes")
     wanted = rev.select("line_id").distinct()
     latest = (log_records.where(F.col("line_id").isNotNull())
               .join(wanted, "line_id", "left_semi")
               .groupBy("line_id")
               .agg(F.max_by("codes", "entry_id").alias("model_codes")))
-    j = rev.join(latest, "line_id")
-    j = (j.withColumn("human", _code_set("codes"))
+    return rev.join(latest, "line_id").select("record_id", "line_id", "codes", "model_codes")
+
+
+def review_code_agreement(review: DataFrame, log_records: DataFrame) -> DataFrame:
+    """Per reviewed sentence with a log record: human and model code sets, overlap and Jaccard."""
+    j = (compared_codes(review, log_records)
+         .withColumn("human", _code_set("codes"))
          .withColumn("model", _code_set("model_codes")))
     both = F.size(F.array_intersect("human", "model")).cast("long")
     union = F.size(F.array_union("human", "model"))
     return j.select("record_id", "line_id", "human", "model", both.alias("both"),
                     F.when(union == 0, F.lit(1.0)).otherwise(both / union).alias("jaccard"),
                     (F.col("human") == F.col("model")).alias("exact"))
+
+
+def review_agreement_summary(review: DataFrame, agreement: DataFrame) -> DataFrame:
+    """One row over all of :func:`review_code_agreement`: means, and counts for each coder.
+
+    The means are null when nothing could be compared. A coder appears also
+    without a compared record; records without a coder count in the totals only.
+    """
+    per_coder = (review.select("record_id", "coder")
+                 .join(agreement.select("record_id", "jaccard", "exact"), "record_id", "left")
+                 .groupBy("coder")
+                 .agg(F.count("*").alias("reviewed"), F.count("jaccard").alias("compared"),
+                      F.count_if("exact").alias("exact"), F.sum("jaccard").alias("jaccard")))
+    compared = F.sum("compared")
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("long")
+    return per_coder.agg(
+        total("reviewed").alias("reviewed"), total("compared").alias("compared"),
+        F.when(compared > 0, F.sum("jaccard") / compared).alias("mean_jaccard"),
+        F.when(compared > 0, F.sum("exact") / compared).alias("exact_share"),
+        F.array_sort(F.collect_list(F.when(F.col("coder").isNotNull(), F.struct("coder", "compared", "exact"))))
+        .alias("coders"))
+
+
+def theme_agreement(compared: DataFrame, edges: DataFrame, themes_id: str = "review-themes") -> DataFrame:
+    """How often human and model codes of :func:`compared_codes` carry each theme, and Cohen's kappa.
+
+    Every theme of the taxonomy has a row. Kappa is null where chance alone
+    gives full agreement: both sides carry the theme nowhere or everywhere.
+    """
+    def carried(codes: str, human: bool) -> DataFrame:
+        found = resolve_codes(compared.select("record_id", F.col(codes).alias("codes")), edges)
+        return found.where("theme IS NOT NULL").select(
+            "record_id", "theme", F.lit(human).alias("human"), F.lit(not human).alias("model"))
+
+    counts = (carried("codes", True).unionByName(carried("model_codes", False))
+              .groupBy("record_id", "theme").agg(F.max("human").alias("human"), F.max("model").alias("model"))
+              .groupBy("theme").agg(F.count_if("human").alias("human"), F.count_if("model").alias("model"),
+                                    F.count_if(F.expr("human AND model")).alias("both")))
+    themes = edges.where(F.col("taxonomy_id") == themes_id).select(F.col("parent").alias("theme")).distinct()
+    n, h, m = F.col("sentences").cast("double"), F.col("human"), F.col("model")
+    chance = h * m + (n - h) * (n - m)
+    agreed = n - h - m + 2 * F.col("both")
+    return (themes.join(counts, "theme", "left").fillna(0, ["human", "model", "both"])
+            .withColumn("sentences", compared.agg(F.count("*")).scalar())
+            .select("theme", "sentences", "human", "model", "both",
+                    F.when(n * n != chance, (n * agreed - chance) / (n * n - chance)).alias("kappa")))

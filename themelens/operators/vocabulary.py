@@ -9,7 +9,7 @@ occurrences is pre-counted in every task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from themelens.functions.text import normalize_label, strip
@@ -108,3 +108,24 @@ def approx_code_postings(clean: DataFrame, frequent: DataFrame,
             .groupBy("code")
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("job_id", lg_k)).cast("double")
                  .alias("estimate")))
+
+
+def code_saturation(records: DataFrame) -> DataFrame:
+    """Per month of coding: records, distinct codes, codes never used before, and all codes so far.
+
+    Takes ``codes, written_at``. Codes are compared without case and extra
+    white space. Few new codes in recent months mean a saturated vocabulary.
+    """
+    month = F.date_format(F.to_utc_timestamp("written_at", F.current_timezone()), "yyyy-MM")
+    # A record counts with its first code, or with the row that an empty list leaves.
+    used = (records.select(month.alias("month"), F.posexplode_outer("codes").alias("pos", "code"))
+            .groupBy("month", normalize_label("code").alias("code"))
+            .agg(F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("records")))
+    is_code = F.coalesce(F.col("code") != "", F.lit(False))
+    first = F.min("month").over(Window.partitionBy("code"))
+    months = (used.withColumn("is_new", is_code & (F.col("month") == first))
+              .groupBy("month").agg(F.sum("records").alias("records"), F.count_if(is_code).alias("codes"),
+                                    F.count_if("is_new").alias("new_codes")))
+    # One row a month reaches this window.
+    so_far = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    return months.withColumn("total_codes", F.sum("new_codes").over(so_far))

@@ -4,8 +4,8 @@
 caller's model from Python workers (``mapInPandas``) and appends the
 reconciled records to a log table. Work runs in waves of batches; each wave
 first writes its raw replies durably and only then appends to the log, so a
-lazy re-evaluation never calls the model again for a written wave, and a
-stopped run resumes from the last finished wave. Model calls are
+lazy re-evaluation never calls the model again for a written wave, and the
+next run after a stopped one starts from the replies that it left. Model calls are
 at-least-once under task retry; run with speculation off.
 """
 
@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 from themelens.functions.model import REPLY_SCHEMA, call_model_partitions, stand_in_factory
 from themelens.operators import coding as cd
 from themelens.plans import inputs as I
-from themelens.plans.trace_jobs import path_exists
+from themelens.plans.trace_jobs import finished_waves, materialize, path_exists
 from themelens.session import new_work_dir
 
 LOG_SCHEMA = "line_id string, sentence string, codes array<string>, run_id string, batch_id string"
-WAVE_BATCHES = 2_000
+REQUEST_SCHEMA = "batch_id string, line_ids array<string>, request string, texts array<string>"
 
 
 def pending_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,45 +93,65 @@ def repeated_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def appended_log(spark: SparkSession, log_dir: str) -> DataFrame:
     """Records appended to the job's log table so far (empty when none)."""
     if path_exists(spark, log_dir):
-        return spark.read.schema(LOG_SCHEMA).parquet(log_dir)
+        return spark.read.schema(LOG_SCHEMA).option("recursiveFileLookup", True).parquet(log_dir)
     return spark.createDataFrame([], LOG_SCHEMA)
 
 
+def _log_wave(spark: SparkSession, out_dir: str, wave: str, run_id: str) -> None:
+    """Append the records of a wave's stored replies to the log.
+
+    The requests hold the sentences' texts, so nothing is read but the wave's
+    own requests and replies. Records that a stopped run appended already are
+    left out.
+    """
+    requests = spark.read.schema(REQUEST_SCHEMA).parquet(f"{out_dir}/requests/{wave}")
+    texts = (requests.select(F.explode(F.arrays_zip("line_ids", "texts")).alias("s"))
+             .select(F.col("s.line_ids").alias("line_id"), F.col("s.texts").alias("text")))
+    replies = spark.read.schema(REPLY_SCHEMA).parquet(f"{out_dir}/replies/{wave}")
+    records = (cd.reconcile_replies(replies, texts)
+               .select("line_id", "sentence", "codes", F.lit(run_id).alias("run_id"), "batch_id"))
+    log = f"{out_dir}/log/{wave}"
+    if path_exists(spark, log):
+        records = records.join(appended_log(spark, log).select("line_id"), "line_id", "left_anti")
+    records.write.mode("append").parquet(log)
+
+
 def code_sentences_job(spark: SparkSession, sentences: DataFrame, log_records: DataFrame,
                        out_dir: str, model_factory: Callable[[], Callable[[str], str]],
                        prompt: str = cd.DEFAULT_PROMPT, batch_size: int = cd.BATCH_SIZE,
-                       attempts: int = 2, wave_batches: int = WAVE_BATCHES,
-                       model_name: str = "model") -> DataFrame:
+                       attempts: int = 2, wave_batches: int | None = None,
+                       wait_seconds: float = 0.0, model_name: str = "model") -> DataFrame:
     """Code every pending sentence and append its record to ``out_dir/log``.
 
     ``log_records`` is the existing log (``line_id`` column). Returns the
     records appended by this run. A batch whose attempts all fail appends
     nothing and stays pending for the next run.
+
+    Requests are sent in waves of about ``wave_batches``, by default 20 for
+    each task that the cluster runs at once; a stopped run repeats at most the
+    requests of the wave it was in. Replies that it stored but did not log are
+    logged first, without calling the model. ``wait_seconds`` is the pause
+    after a failed attempt.
     """
-    run_id = uuid.uuid4().hex[:12]
-    log_dir = f"{out_dir}/log"
+    run_id, log_dir = uuid.uuid4().hex[:12], f"{out_dir}/log"
+    for wave in sorted(finished_waves(spark, f"{out_dir}/replies") - finished_waves(spark, log_dir)):
+        _log_wave(spark, out_dir, wave, run_id)
     done = (log_records.select("line_id")
             .unionByName(appended_log(spark, log_dir).select("line_id")))
-    pending = cd.pending_sentences(sentences, done)
-    requests_dir = f"{out_dir}/requests/run={run_id}"
-    cd.batch_requests(pending, prompt, batch_size).write.parquet(requests_dir)
-    requests = spark.read.parquet(requests_dir)
-    n_batches = requests.count()
-    waves = max(1, math.ceil(n_batches / wave_batches))
-    call = call_model_partitions(model_factory, attempts, model_name=model_name)
-    for wave in range(waves):
-        part = requests.where(F.pmod(F.xxhash64("batch_id"), F.lit(waves)) == wave)
-        replies_dir = f"{out_dir}/replies/run={run_id}/wave={wave}"
-        (part.repartition(max(1, spark.sparkContext.defaultParallelism))
-         .mapInPandas(call, REPLY_SCHEMA)
-         .write.parquet(replies_dir))
-        replies = spark.read.parquet(replies_dir)
-        records = (cd.reconcile_replies(replies, sentences)
-                   .select("line_id", "sentence", "codes",
-                           F.lit(run_id).alias("run_id"), "batch_id"))
-        records.write.mode("append").parquet(log_dir)
-    return (spark.read.schema(LOG_SCHEMA).parquet(log_dir)
-            .where(F.col("run_id") == run_id)
+    pending = materialize(cd.pending_sentences(sentences, done), f"{out_dir}/pending/{run_id}")
+    slots = spark.sparkContext.defaultParallelism
+    waves = max(1, math.ceil(pending.count() / (batch_size * (wave_batches or 20 * slots))))
+    requests = materialize(cd.batch_requests(pending, prompt, batch_size, with_texts=True),
+                           f"{out_dir}/batches/{run_id}")
+    call = call_model_partitions(model_factory, attempts, wait_seconds, model_name)
+    for k in range(waves):
+        wave = f"{run_id}/{k}"
+        part = materialize(requests.where(F.pmod(F.xxhash64("batch_id"), F.lit(waves)) == k),
+                           f"{out_dir}/requests/{wave}")
+        (part.drop("texts").repartition(slots).mapInPandas(call, REPLY_SCHEMA)
+         .write.parquet(f"{out_dir}/replies/{wave}"))
+        _log_wave(spark, out_dir, wave, run_id)
+    return (appended_log(spark, log_dir).where(F.col("run_id") == run_id)
             .select("line_id", "sentence", "codes"))
 
 
@@ -141,3 +161,7 @@ def code_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
                               new_work_dir(spark, "code-sentences"), stand_in_factory,
                               model_name="stand-in")
 
+
+def carry_over_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logged codes of every current sentence, found by text where an edit renumbered it."""
+    return cd.carry_over_codes(I.sentences(spark, tables_dir), I.records(spark, tables_dir))

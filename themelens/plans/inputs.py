@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from themelens.operators.postings import current_postings
+from themelens.operators.postings import POSTING_COLUMNS, current_postings
 from themelens.operators.segment import segment_postings
 from themelens.operators.taxonomy import parent_map
 from themelens.operators.trace import attach_codes, build_trace, clean_trace
@@ -18,7 +18,7 @@ from themelens.sources.tables import (
     CATEGORY_RULES_REQUIRED, CODE_LOG_REQUIRED, POSTINGS_REQUIRED, PROFILE_RULES_REQUIRED,
     REPLIES_REQUIRED, REVIEW_REQUIRED, TAXONOMIES_REQUIRED, read_table)
 from themelens.session import new_work_dir
-from themelens.sources.taxonomy import taxonomy_edges
+from themelens.sources.taxonomy import require_valid, taxonomy_edges
 
 RUN_SUBTHEMES = "run-subthemes"
 RUN_THEMES = "run-themes"
@@ -30,8 +30,9 @@ def postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "postings", POSTINGS_REQUIRED)
 
 
-def current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return current_postings(postings(spark, tables_dir))
+def current(spark: SparkSession, tables_dir: str,
+            columns: tuple[str, ...] = POSTING_COLUMNS) -> DataFrame:
+    return current_postings(postings(spark, tables_dir), columns)
 
 
 def sentences(spark: SparkSession, tables_dir: str, with_title: bool = True) -> DataFrame:
@@ -86,6 +87,12 @@ def trace(spark: SparkSession, tables_dir: str) -> DataFrame:
         parent_map(e, RUN_THEMES, "subtheme", "theme", "last"))
 
 
+def checked_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As :func:`trace`, but fails if a run taxonomy cannot be read, as its labels would be missing."""
+    require_valid(taxonomies(spark, tables_dir), RUN_SUBTHEMES, RUN_THEMES)
+    return trace(spark, tables_dir)
+
+
 def clean(spark: SparkSession, tables_dir: str, strip: bool = True) -> DataFrame:
     return clean_trace(trace(spark, tables_dir), strip)
 

@@ -35,7 +35,8 @@ def _sets_and_totals(spark, tables_dir, written: bool = False):
 
 
 def _sets(spark, tables_dir):
-    sets = job_label_sets(I.clean(spark, tables_dir))
+    """Label sets and their number, written once as both are read."""
+    sets = materialize(job_label_sets(I.clean(spark, tables_dir)), new_work_dir(spark, "label-sets"))
     return sets, sets.agg(F.count(F.lit(1)).alias("postings"))
 
 
@@ -87,13 +88,13 @@ def theme_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
 def theme_share_by_title(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per normalised job title, the share of its postings carrying each theme."""
     sets, _ = _sets(spark, tables_dir)
-    return co.theme_share_by_title(sets, I.current(spark, tables_dir))
+    return co.theme_share_by_title(sets, I.current(spark, tables_dir, ("job_title",)))
 
 
 def monthly_theme_prevalence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each theme's share of the postings published in each month."""
     sets, _ = _sets(spark, tables_dir)
-    return co.monthly_theme_prevalence(sets, I.current(spark, tables_dir))
+    return co.monthly_theme_prevalence(sets, I.current(spark, tables_dir, ("posted_at",)))
 
 
 # --------------------------------------------------------------------- profiles
@@ -147,15 +148,20 @@ def _profile_summary(clean, rules, sets, members):
 
 
 def profile_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One report row per profile: size, share, top labels, evidence and definition."""
-    summary = _profile_summary(*_profile_inputs(spark, tables_dir))
+    """One report row per profile: size, share, top labels, evidence and definition; also as CSV."""
+    out = new_work_dir(spark, "profile-summary")
+    summary = materialize(_profile_summary(*_profile_inputs(spark, tables_dir)), f"{out}/_summary")
+    _write_profile_table(summary, out)
     return summary.orderBy(F.desc("job_count"), "rule_pos").drop("rule_pos")
 
 
 def profile_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Up to 25 member postings per profile with their labels and first sentence."""
+    """Up to 25 member postings per profile with their labels and first sentence; also as CSV."""
     clean, _, sets, members = _profile_inputs(spark, tables_dir)
-    return pr.profile_samples(members, sets, clean)
+    out = new_work_dir(spark, "profile-samples")
+    samples = materialize(pr.profile_samples(members, sets, clean), f"{out}/_samples")
+    _write_profile_samples(samples, out)
+    return samples
 
 
 # ----------------------------------------------------------- report headings
@@ -186,6 +192,15 @@ EVIDENCE_TRACE_HEADINGS = [("category", "category"), ("job_id", "job_id"),
 REPORT_TRACE_COLUMNS = ("job_id", "line_id", "sentence", "code", "subtheme", "theme")
 
 
+def _write_profile_table(summary: DataFrame, out_dir: str) -> None:
+    files.write_csv(summary, f"{out_dir}/candidate_profile_table", PROFILE_HEADINGS,
+                    order_by=[F.desc("job_count"), "rule_pos"])
+
+
+def _write_profile_samples(samples: DataFrame, out_dir: str) -> None:
+    files.write_csv(samples, f"{out_dir}/profile_samples", SAMPLE_HEADINGS, order_by=["profile", "job_id"])
+
+
 def cooccurrence_report_job(trace: DataFrame, rules: DataFrame, out_dir: str) -> DataFrame:
     """Write the five co-occurrence and profile CSVs from a trace; return the theme pairs."""
     require_columns(trace, REPORT_TRACE_COLUMNS, "trace")
@@ -205,11 +220,8 @@ def cooccurrence_report_job(trace: DataFrame, rules: DataFrame, out_dir: str) ->
     members = materialize(
         pr.profile_members(sets, rules, pr.posting_text(clean) if needs_text else None),
         f"{out_dir}/_profile_members")
-    summary = _profile_summary(clean, rules, sets, members)
-    files.write_csv(summary, f"{out_dir}/candidate_profile_table", PROFILE_HEADINGS,
-                    order_by=[F.desc("job_count"), "rule_pos"])
-    files.write_csv(pr.profile_samples(members, sets, clean), f"{out_dir}/profile_samples",
-                    SAMPLE_HEADINGS, order_by=["profile", "job_id"])
+    _write_profile_table(_profile_summary(clean, rules, sets, members), out_dir)
+    _write_profile_samples(pr.profile_samples(members, sets, clean), out_dir)
     return themes.orderBy(F.desc("postings"), "theme_pair")
 
 
@@ -232,7 +244,7 @@ def _with_order_columns(trace: DataFrame) -> DataFrame:
 
 def cooccurrence_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the trace and run the co-occurrence report into a fresh folder."""
-    return cooccurrence_report_job(I.trace(spark, tables_dir), I.profile_rules(spark, tables_dir),
+    return cooccurrence_report_job(I.checked_trace(spark, tables_dir), I.profile_rules(spark, tables_dir),
                                    new_work_dir(spark, "cooccurrence-report"))
 
 
@@ -290,9 +302,11 @@ def _category_summary(matches: DataFrame, rules: DataFrame, n) -> tuple:
 
 
 def category_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The four section tables: postings, share, representative codes and quoted evidence."""
+    """The four section tables: postings, share, representative codes and quoted evidence; also as CSV."""
     m, n = _written_matches(spark, tables_dir)
-    summary, _ = _category_summary(m, I.category_rules(spark, tables_dir), n)
+    rules, out = I.category_rules(spark, tables_dir), new_work_dir(spark, "category-summary")
+    summary = materialize(_category_summary(m, rules, n)[0], f"{out}/_summary")
+    _write_sections(summary, rules, out)
     return summary.drop("rule_pos")
 
 
@@ -302,10 +316,13 @@ def override_representatives(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def evidence_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every category's evidence row under its section, in rule order."""
+    """Every category's evidence row under its section, in rule order; also as CSV."""
     m, _ = _written_matches(spark, tables_dir)
-    rules = I.category_rules(spark, tables_dir)
-    return cat.evidence_trace(cat.category_evidence(m, cat.category_top_codes(m), rules))
+    evidence = cat.category_evidence(m, cat.category_top_codes(m), I.category_rules(spark, tables_dir))
+    out = new_work_dir(spark, "evidence-trace")
+    trace = materialize(cat.evidence_trace(evidence), f"{out}/_trace")
+    _write_evidence_trace(trace, out)
+    return trace.orderBy("rule_pos")
 
 
 def _section_headings(section: str) -> list[tuple[str, str]]:
@@ -315,15 +332,8 @@ def _section_headings(section: str) -> list[tuple[str, str]]:
             ("example_evidence", "Example Evidence")]
 
 
-def category_report_job(trace: DataFrame, rules: DataFrame, out_dir: str) -> DataFrame:
-    """Write one CSV per section and the evidence trace CSV; return all sections' rows."""
-    require_columns(trace, REPORT_TRACE_COLUMNS, "trace")
-    unstripped = materialize(clean_trace(_with_order_columns(trace), strip=False),
-                             f"{out_dir}/_trace")
-    n = co.n_postings(corpus_totals(unstripped))
-    matches = materialize(cat.category_matches(unstripped, rules), f"{out_dir}/_matches")
-    summary, ev = _category_summary(matches, rules, n)
-    summary = materialize(summary, f"{out_dir}/_summary")
+def _write_sections(summary: DataFrame, rules: DataFrame, out_dir: str) -> None:
+    """One CSV for each section, in the order of the rules."""
     for section in [r["section"] for r in rules.groupBy("section")
                     .agg(F.min("rule_pos").alias("p")).orderBy("p").collect()]:
         rows = summary.where(F.col("section") == section)
@@ -333,12 +343,28 @@ def category_report_job(trace: DataFrame, rules: DataFrame, out_dir: str) -> Dat
             headings = headings + [("representative_tools", "Representative Tools")]
         files.write_csv(rows, f"{out_dir}/{section}_expectations", headings,
                         order_by=[F.desc("jobs"), "rule_pos"])
-    files.write_csv(cat.evidence_trace(ev), f"{out_dir}/example_evidence_trace",
-                    EVIDENCE_TRACE_HEADINGS, order_by=["rule_pos"])
+
+
+def _write_evidence_trace(trace: DataFrame, out_dir: str) -> None:
+    files.write_csv(trace, f"{out_dir}/example_evidence_trace", EVIDENCE_TRACE_HEADINGS,
+                    order_by=["rule_pos"])
+
+
+def category_report_job(trace: DataFrame, rules: DataFrame, out_dir: str) -> DataFrame:
+    """Write one CSV per section and the evidence trace CSV; return all sections' rows."""
+    require_columns(trace, REPORT_TRACE_COLUMNS, "trace")
+    unstripped = materialize(clean_trace(_with_order_columns(trace), strip=False),
+                             f"{out_dir}/_trace")
+    n = co.n_postings(corpus_totals(unstripped))
+    matches = materialize(cat.category_matches(unstripped, rules), f"{out_dir}/_matches")
+    summary, ev = _category_summary(matches, rules, n)
+    summary = materialize(summary, f"{out_dir}/_summary")
+    _write_sections(summary, rules, out_dir)
+    _write_evidence_trace(cat.evidence_trace(ev), out_dir)
     return summary.orderBy(F.desc("jobs"), "rule_pos").drop("rule_pos")
 
 
 def category_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the trace and run the category report into a fresh folder."""
-    return category_report_job(I.trace(spark, tables_dir), I.category_rules(spark, tables_dir),
+    return category_report_job(I.checked_trace(spark, tables_dir), I.category_rules(spark, tables_dir),
                                new_work_dir(spark, "category-report"))

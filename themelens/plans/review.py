@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from themelens.operators import review as rv
 from themelens.operators import taxonomy as tx
+from themelens.operators.postings import current_postings
+from themelens.operators.segment import segment_postings
 from themelens.plans import inputs as I
+from themelens.plans.trace_jobs import materialize
 from themelens.session import new_work_dir
 from themelens.sources import files
 
@@ -61,9 +64,12 @@ def sample_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def annotation_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The coding sheet for the sampled postings, also written as a CSV with a byte-order mark."""
-    sentences = I.sentences(spark, tables_dir)
-    sheet = rv.annotation_sheet(sentences, rv.sample_jobs(sentences))
-    files.write_csv(sheet, f"{new_work_dir(spark, 'annotation-sheet')}/sheet",
+    out = new_work_dir(spark, "annotation-sheet")
+    sample = materialize(sample_jobs(spark, tables_dir), f"{out}/sample")
+    fetches = I.postings(spark, tables_dir).join(sample.withColumnRenamed("job_id", "id"), "id", "left_semi")
+    sentences = segment_postings(current_postings(fetches, ("description",)))
+    sheet = materialize(rv.annotation_sheet(sentences, sample), f"{out}/rows").orderBy("job_id", "line_id")
+    files.write_csv(sheet, f"{out}/sheet",
                     order_by=["job_id", "line_id"], bom=True)
     return sheet
 
@@ -72,3 +78,17 @@ def review_code_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Human review codes compared with the latest model codes of the same sentences."""
     return rv.review_code_agreement(I.review_records(spark, tables_dir),
                                     I.records(spark, tables_dir))
+
+
+def review_agreement_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: how well human and model codes agree over all reviewed sentences, with each coder's counts."""
+    return rv.review_agreement_summary(I.review_records(spark, tables_dir),
+                                       review_code_agreement(spark, tables_dir))
+
+
+def theme_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each theme, how well the model's coding agrees with the reviewers'."""
+    compared = materialize(
+        rv.compared_codes(I.review_records(spark, tables_dir), I.records(spark, tables_dir)),
+        new_work_dir(spark, "compared-codes"))
+    return rv.theme_agreement(compared, I.edges(spark, tables_dir))

@@ -7,6 +7,7 @@ the whole tables; the ``*_job`` functions also write their outputs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from themelens.operators import postings as po
 from themelens.operators import taxonomy as tx
@@ -61,6 +62,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def finished_waves(spark: SparkSession, base: str) -> set[str]:
+    """The ``run/wave`` folders under ``base`` whose tables were written to the end."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{base}/*/*/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return {"/".join(f.getPath().toString().split("/")[-3:-1]) for f in found or []}
+
+
 def latest_version(spark: SparkSession, base: str) -> int | None:
     """Highest ``v=<n>`` folder under ``base`` that holds a committed table."""
     jvm = spark.sparkContext._jvm
@@ -159,7 +167,7 @@ TRACE_EXPORT = [("job_id", "job_id"), ("line_id", "line_id"), ("sentence", "sent
 
 def build_trace_job(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Write the trace table (Parquet) and its CSV export; return the written trace."""
-    trace = materialize(I.trace(spark, tables_dir), f"{out_dir}/trace")
+    trace = materialize(I.checked_trace(spark, tables_dir), f"{out_dir}/trace")
     require_columns(trace, tr.TRACE_COLUMNS, "trace")
     files.write_csv(trace, f"{out_dir}/trace_csv", TRACE_EXPORT, single_file=False)
     return trace
@@ -201,6 +209,36 @@ def segment_postings_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return materialize(I.sentences(spark, tables_dir), f"{out}/sentences")
 
 
+def code_log_quarantine_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the corrupt log lines as a table into a fresh folder and return it."""
+    return materialize(code_log_quarantine(spark, tables_dir),
+                       f"{new_work_dir(spark, 'quarantine')}/code_log_quarantine")
+
+
 def load_code_log_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """:func:`code_log_job` into a fresh folder: parsed records plus the quarantine table."""
     return code_log_job(spark, tables_dir, new_work_dir(spark, "code-log"))
+
+
+def read_trace(spark: SparkSession, path: str) -> DataFrame:
+    """The trace in a CSV file or folder with the headings of :data:`TRACE_EXPORT`, in any order.
+
+    Ids of postings become numbers; missing text is ''. The reports take this
+    trace as it is.
+    """
+    rows = files.read_csv(spark, path, [name for _, name in TRACE_EXPORT])
+    text = [F.coalesce(c, F.lit("")).alias(c) for c in ("sentence", "code", "subtheme", "theme")]
+    return rows.select(F.col("job_id").cast("long"), "line_id",
+                       F.regexp_extract("line_id", "_([0-9]+)$", 1).try_cast("int").alias("line_no"), *text)
+
+
+def import_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the trace as CSV and read it back."""
+    out = new_work_dir(spark, "trace")
+    build_trace_job(spark, tables_dir, out)
+    return read_trace(spark, f"{out}/trace_csv")
+
+
+def taxonomy_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each taxonomy document can be read, with its groups."""
+    return tsrc.taxonomy_checks(I.taxonomies(spark, tables_dir))

@@ -67,8 +67,8 @@ def code_log_quarantine(code_log: DataFrame) -> DataFrame:
                  names)
 
 
-def load_code_log(code_log: DataFrame, strict: bool = False) -> DataFrame:
-    """Parse log lines into ``entry_id, run_id, line_id, sentence, codes``.
+def load_code_log(code_log: DataFrame, strict: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Parse log lines into ``entry_id, run_id, line_id, sentence, codes`` and the columns in ``keep``.
 
     Blank lines are skipped; corrupt lines are left out (see
     :func:`code_log_quarantine`). With ``strict`` the call fails on the first
@@ -83,7 +83,8 @@ def load_code_log(code_log: DataFrame, strict: bool = False) -> DataFrame:
               "sentence": variant_string(v, "$.sentence"),
               "codes": variant_string_array(v, "$.codes")}
     return _keep(_parsed(code_log), ~F.col("_blank") & v.isNotNull(), fields,
-                 ["entry_id", "run_id"], ["entry_id", "run_id", "line_id", "sentence", "codes"])
+                 ["entry_id", "run_id", *keep],
+                 ["entry_id", "run_id", "line_id", "sentence", "codes", *keep])
 
 
 def read_code_log_lines(spark, path: str, run_id: str | None = None) -> DataFrame:

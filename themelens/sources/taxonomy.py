@@ -10,9 +10,11 @@ document's key order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from themelens.functions.json import allow_repeated_keys, json_object
+
 GROUPS_SCHEMA = "groups array<struct<name: string, members: array<string>>>"
 MAP_SCHEMA = "map<string, array<string>>"
 
@@ -88,3 +90,45 @@ def read_taxonomy_file(spark, path: str, taxonomy_id: str, level: str, form: str
             .select(F.lit(taxonomy_id).alias("taxonomy_id"), F.lit(level).alias("level"),
                     F.lit(form).alias("form"),
                     F.current_timestamp().alias("created_at"), F.col("value").alias("body")))
+
+
+class BrokenTaxonomyError(ValueError):
+    """Raised when a job needs a taxonomy whose document cannot be read."""
+
+
+def taxonomy_checks(taxonomies: DataFrame) -> DataFrame:
+    """``taxonomy_id, valid, groups, empty_groups``: whether each document can be read.
+
+    A valid one is a whole JSON object with at least one group in its form;
+    names and members are text, and a group in groups form may lack members.
+    The counts are null for others.
+    """
+    def members(value: Column) -> Column:
+        """The members if ``value`` is a list of texts, else null."""
+        listed = F.try_variant_get(value, "$", "array<variant>")
+        texts = F.forall(listed, lambda m: F.coalesce(F.schema_of_variant(m) == "STRING", F.lit(False)))
+        return F.when(F.schema_of_variant(value).startswith("ARRAY") & texts, F.size(listed))
+
+    def of_group(group: Column) -> Column:
+        held = F.variant_get(group, "$.members", "variant")
+        named = F.schema_of_variant(F.try_variant_get(group, "$.name", "variant")) == "STRING"
+        return F.when(named, F.when(held.isNull(), 0).otherwise(members(held)))
+
+    body, form = F.col("_body"), F.col("form")
+    sizes = (F.when(form == "groups", F.transform(F.try_variant_get(body, "$.groups", "array<variant>"), of_group))
+             .when(form == "map", F.transform(F.map_values(F.try_variant_get(body, "$", "map<string,variant>")),
+                                              members)))
+    valid = F.coalesce((F.size("_sizes") > 0) & F.forall("_sizes", lambda n: n.isNotNull()), F.lit(False))
+    return (allow_repeated_keys(taxonomies).withColumn("_body", json_object("body")).withColumn("_sizes", sizes)
+            .select("taxonomy_id", valid.alias("valid"),
+                    F.when(valid, F.size("_sizes")).cast("long").alias("groups"),
+                    F.when(valid, F.size(F.filter("_sizes", lambda n: n == 0))).cast("long").alias("empty_groups")))
+
+
+def require_valid(taxonomies: DataFrame, *taxonomy_ids: str) -> None:
+    """Fail, naming them, if documents of ``taxonomy_ids`` are missing or cannot be read."""
+    valid = (taxonomy_checks(taxonomies.where(F.col("taxonomy_id").isin(*taxonomy_ids)))
+             .where("valid").select("taxonomy_id").distinct().collect())
+    broken = sorted(set(taxonomy_ids) - {r.taxonomy_id for r in valid})
+    if broken:
+        raise BrokenTaxonomyError(f"missing or unreadable taxonomies: {', '.join(broken)}")

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 # A worker forgets its words beyond this number; they are then tokenized again.
-REMEMBERED_WORDS = 700_000
+REMEMBERED_WORDS = 1_000_000
 END_ID = 2
 
 
@@ -36,7 +36,7 @@ class ByteLevelEncoder:
     A byte-level tokenizer never joins a space to what stands before it, so in
     a text with single spaces every word can be encoded with its leading space
     alone. Words of letters with punctuation behind them go straight to the
-    BPE model. Texts with runs of white space, or with white space at the end,
+    BPE model, also where a single line end joins them. Texts with runs of white space, or with white space at the end,
     are encoded whole. Ids are little-endian unsigned 32-bit integers.
     """
 
@@ -57,31 +57,45 @@ class ByteLevelEncoder:
         self.irregular = re.compile(r"\s\s|\s\Z")
         self.alphabet, self.space = byte_alphabet(), chr(byte_alphabet()[ord(" ")])
         self.raw = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
+        self.line_end = self._whole(["\n"])[0]
         self.words: dict[str, bytes] = {}
+        self.endings = {"": b""}
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype="<u4").tobytes() for e in encoded]
 
+    def _plain(self, word: str, space: str) -> bytes | None:
+        """Ids of letters with punctuation behind them, after ``space``; None for other words."""
+        letters = word.rstrip(punctuation)
+        if not letters.isalpha():
+            return None
+        tokenize, raw, ending = self.tokenizer.model.tokenize, self.raw, word[len(letters):]
+        if ending not in self.endings:
+            self.endings[ending] = b"".join([raw[t.id] for t in tokenize(ending)])
+        if not letters.isascii():
+            letters = letters.encode().decode("latin-1").translate(self.alphabet)
+        return b"".join([raw[t.id] for t in tokenize(space + letters)]) + self.endings[ending]
+
     def _learn(self, words: set[str]) -> None:
-        tokenize, raw, endings, others = self.tokenizer.model.tokenize, self.raw, {"": []}, []
+        plain, known, space, others = self._plain, self.words, self.space, []
         for word in words:
-            letters = word.rstrip(punctuation)
-            if not letters.isalpha():
+            if "\n" in word:
+                first, *lines = word.split("\n")
+                parts = [plain(first, space), *[plain(line, "") for line in lines]]
+                ids = None if None in parts else self.line_end.join(parts)
+            else:
+                ids = plain(word, space)
+            if ids is None:
                 others.append(word)
-                continue
-            ending = word[len(letters):]
-            if ending not in endings:
-                endings[ending] = [raw[t.id] for t in tokenize(ending)]
-            if not letters.isascii():
-                letters = letters.encode().decode("latin-1").translate(self.alphabet)
-            self.words[word] = b"".join([raw[t.id] for t in tokenize(self.space + letters)] + endings[ending])
-        self.words.update(zip(others, self._whole([" " + word for word in others])))
+            else:
+                known[word] = ids
+        known.update(zip(others, self._whole([" " + word for word in others])))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [None if not self.by_word or self.irregular.search(t) else t.split(" ") for t in texts]
         if len(self.words) > REMEMBERED_WORDS:
-            self.words = {}
+            self.words, self.endings = {}, {"": b""}
         self._learn(set().union(*(words[1:] for words in split if words)).difference(self.words))
         # What stands before the first space, or the whole text.
         heads = self._whole([t if words is None else words[0] for t, words in zip(texts, split)])

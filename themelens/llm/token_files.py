@@ -67,10 +67,10 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """
     files = spark.read.parquet(path)
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per file, not per document, passes through this window.
+    # One row per file, not per document, passes through this window and the broadcast.
     parts = (files.groupBy("part").agg(F.sum("n_tokens").alias("n"))
              .select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("part_start")))
-    return (files.join(parts, "part")
+    return (files.join(F.broadcast(parts), "part")
             .select("doc_id", (F.col("part_start") + F.col("start_in_part")).alias("start"),
                     "n_tokens", "ids"))
 

@@ -7,7 +7,7 @@ import json
 import os
 import re
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from string import punctuation
 from types import ModuleType
 
@@ -30,6 +30,18 @@ def byte_alphabet() -> dict[int, int]:
     return {b: 0x100 + k for k, b in enumerate(hidden)}
 
 
+class LearnedWords(dict):
+    """Ids by word; ``learn`` gives those of a word that is asked for the first time."""
+
+    def __init__(self, learn: Callable[[str], bytes]):
+        super().__init__()
+        self.learn = learn
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self[word] = self.learn(word)
+        return ids
+
+
 class ByteLevelEncoder:
     """Encode texts with the tokenizers library, each distinct word once.
 
@@ -57,8 +69,9 @@ class ByteLevelEncoder:
         self.irregular = re.compile(r"\s\s|\s\Z")
         self.alphabet, self.space = byte_alphabet(), chr(byte_alphabet()[ord(" ")])
         self.raw = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
+        self.tokenize = self.tokenizer.model.tokenize
         self.line_end = self._whole(["\n"])[0]
-        self.words: dict[str, bytes] = {}
+        self.words = LearnedWords(self._learn)
         self.endings = {"": b""}
 
     def _whole(self, texts: list[str]) -> list[bytes]:
@@ -70,33 +83,27 @@ class ByteLevelEncoder:
         letters = word.rstrip(punctuation)
         if not letters.isalpha():
             return None
-        tokenize, raw, ending = self.tokenizer.model.tokenize, self.raw, word[len(letters):]
+        tokenize, raw, ending = self.tokenize, self.raw, word[len(letters):]
         if ending not in self.endings:
             self.endings[ending] = b"".join([raw[t.id] for t in tokenize(ending)])
         if not letters.isascii():
             letters = letters.encode().decode("latin-1").translate(self.alphabet)
         return b"".join([raw[t.id] for t in tokenize(space + letters)]) + self.endings[ending]
 
-    def _learn(self, words: set[str]) -> None:
-        plain, known, space, others = self._plain, self.words, self.space, []
-        for word in words:
-            if "\n" in word:
-                first, *lines = word.split("\n")
-                parts = [plain(first, space), *[plain(line, "") for line in lines]]
-                ids = None if None in parts else self.line_end.join(parts)
-            else:
-                ids = plain(word, space)
-            if ids is None:
-                others.append(word)
-            else:
-                known[word] = ids
-        known.update(zip(others, self._whole([" " + word for word in others])))
+    def _learn(self, word: str) -> bytes:
+        if "\n" in word:
+            first, *lines = word.split("\n")
+            parts = [self._plain(first, self.space), *[self._plain(line, "") for line in lines]]
+            ids = None if None in parts else self.line_end.join(parts)
+        else:
+            ids = self._plain(word, self.space)
+        return self._whole([" " + word])[0] if ids is None else ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [None if not self.by_word or self.irregular.search(t) else t.split(" ") for t in texts]
         if len(self.words) > REMEMBERED_WORDS:
-            self.words, self.endings = {}, {"": b""}
-        self._learn(set().union(*(words[1:] for words in split if words)).difference(self.words))
+            self.words.clear()
+            self.endings = {"": b""}
         # What stands before the first space, or the whole text.
         heads = self._whole([t if words is None else words[0] for t, words in zip(texts, split)])
         return [head if words is None else head + b"".join(map(self.words.__getitem__, words[1:]))

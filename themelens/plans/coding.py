@@ -59,12 +59,18 @@ def reconcile_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_coding_replies_job(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    """Append reconciled reply records to a log table and write the latest codes per id."""
-    reconciled = cd.reconcile_with_order(I.replies(spark, tables_dir),
-                                         I.sentences(spark, tables_dir))
-    reconciled.write.mode("append").parquet(f"{out_dir}/reply_records")
-    appended = spark.read.parquet(f"{out_dir}/reply_records")
-    latest = cd.merge_coding_replies(I.records(spark, tables_dir), appended)
+    """Append reconciled reply records to a log table and write the latest codes per id.
+
+    Records that an earlier run appended are not appended again.
+    """
+    path = f"{out_dir}/reply_records"
+    records = cd.reconcile_with_order(I.replies(spark, tables_dir), I.sentences(spark, tables_dir))
+    if path_exists(spark, path):
+        logged = spark.read.schema(records.schema).parquet(path).select("batch_id", "batch_pos").alias("l")
+        same = F.expr("r.batch_id <=> l.batch_id AND r.batch_pos = l.batch_pos")
+        records = records.alias("r").join(logged, same, "left_anti")
+    records.write.mode("append").parquet(path)
+    latest = cd.merge_coding_replies(I.records(spark, tables_dir), spark.read.parquet(path))
     latest.write.mode("overwrite").parquet(f"{out_dir}/latest_codes")
     return spark.read.parquet(f"{out_dir}/latest_codes")
 

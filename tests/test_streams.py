@@ -113,3 +113,29 @@ def test_trace_small_micro_batch_reads_only_its_buckets(spark, odd_dir, scratch,
                        f"{tables}/{name}.parquet")
     assert _rows(job.trace_view()) == _rows(trace_jobs.build_trace_table(spark, tables))
     assert _rows(job.theme_cooccurrence()) == _rows(reports.theme_cooccurrence(spark, tables))
+
+
+def test_last_theme_pair_disappears(spark, odd_dir, scratch, feeds):
+    import datetime as dt
+
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    _, log = feeds([0, 1, 2])
+    job_id = trace_jobs.job_label_sets(spark, odd_dir).where("size(themes) > 1").agg({"job_id": "min"}).first()[0]
+    table = pq.read_table(os.path.join(odd_dir, "postings.parquet"))
+    only = table.filter(pc.equal(table["id"], job_id))
+    postings = f"{scratch}/one-posting"
+    os.makedirs(postings)
+    pq.write_table(only, f"{postings}/part-0.parquet")
+    taxonomies = inputs.taxonomies(spark, odd_dir)
+    job = streams.trace_stream(spark, postings, log, taxonomies, f"{scratch}/job", with_pairs=True)
+    job.run()
+    assert job.theme_cooccurrence().count() > 0
+    # A made-up later fetch without text leaves the posting without labels.
+    newest = max(t for t in only["fetched_at"].to_pylist() if t)
+    emptied = only.slice(0, 1).to_pylist()[0] | {"description": "", "fetched_at": newest + dt.timedelta(days=1)}
+    pq.write_table(pa.Table.from_pylist([emptied], schema=table.schema), f"{postings}/part-1.parquet")
+    job = streams.trace_stream(spark, postings, log, taxonomies, f"{scratch}/job", with_pairs=True)
+    job.run()
+    assert job.theme_cooccurrence().collect() == []

@@ -171,6 +171,19 @@ def test_near_duplicates(docs, rows, empty):
     assert near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_among_pages_of_one_template(spark):
+    # Pages made up for the test: two share 200 of 244 shingles (0.82), those of a pair 206 of 238 (0.87).
+    template = " ".join(f"t{i}" for i in range(204))
+    own = {i: [f"p{i}w{k}" for k in range(22)] for i in range(600)}
+    for i in range(0, 60, 2):
+        own[i + 1][:6] = own[i][:6]
+    pages = spark.createDataFrame([(i, " ".join([template, *own[i]])) for i in own], "doc_id long, text string")
+    linked = {r.doc_id: r.component_id for r in near_duplicates(pages).collect() if not r.kept}
+    assert linked == {i + 1: i for i in range(0, 60, 2)}
+    linked = near_duplicates(pages.where("doc_id < 100"), min_similarity=80)
+    assert {r.component_id for r in linked.collect()} == {0}
+
+
 def test_components_of_a_long_path(spark):
     path = list(range(40))
     random.Random(3).shuffle(path)

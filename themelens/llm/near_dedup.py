@@ -5,21 +5,23 @@ each node a signature, whose bands put similar nodes into common buckets.
 Within a bucket, nodes are compared with a centre instead of with each other;
 links count only once they hold on the full sets. As long as that joins any
 components, the nodes that remain outside a bucket's main component meet
-further centres.
+further centres. The nodes of buckets that hold several components even then are
+joined exactly, on the rarest shingles of their sets, so pages of one template
+are linked only where more than the template agrees, and no link is missed.
 
-Nodes of similarity 0.85 share a bucket with a probability of 0.9999. A link is
-lost only if its nodes never meet as node and centre in any common bucket and
-no other links connect them.
+The number of bands follows the wanted similarity: nodes that just reach it share
+a bucket with a probability of 0.9999. Only the others can lose their link.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from themelens.llm.common import read, saved, schema_with
@@ -27,8 +29,9 @@ from themelens.llm.components import connected_components
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 85
-BANDS = 20
 ROWS = 6
+# Share of the pairs of just the wanted similarity that may have no bucket in common.
+MISSED = 1e-4
 # Nodes of a bucket's main component that the others are compared with on each later turn.
 DRAWN_CENTRES = 4
 
@@ -60,6 +63,11 @@ def shingles(text: str | None, width: int = SHINGLE_WORDS) -> np.ndarray:
     return np.unique(out)
 
 
+def bands_for(min_similarity: int, rows: int = ROWS) -> int:
+    """Bands that leave at most ``MISSED`` of the pairs with this similarity, in percent, without a common bucket."""
+    return math.ceil(math.log(MISSED) / math.log(1 - (min(min_similarity, 99) / 100) ** rows))
+
+
 def _donors(bins: int, tries: int = 64) -> np.ndarray:
     """For each bin the order in which it asks others for a value when it is empty."""
     return np.random.default_rng(bins).integers(0, bins, size=(tries, bins))
@@ -88,7 +96,8 @@ def band_hashes(shingle_hashes: np.ndarray, donors: np.ndarray, rows: int = ROWS
     return out
 
 
-def sketches(docs: DataFrame, width: int = SHINGLE_WORDS, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
+def sketches(docs: DataFrame, width: int = SHINGLE_WORDS, bands: int = bands_for(MIN_SIMILARITY),
+             rows: int = ROWS) -> DataFrame:
     """``doc_id, n_shingles, node, bands`` for every row of ``doc_id, text``.
 
     ``node`` is a digest of the shingle set; it is null, like ``bands``, for a
@@ -155,15 +164,60 @@ def _candidates(members: DataFrame, turn: int) -> DataFrame:
     return placed.where(outside).join(centres, "bucket").withColumn("centre", F.explode("centres"))
 
 
-def _links(members: DataFrame, sets: DataFrame, turn: int, min_similarity: int) -> DataFrame:
-    """Confirmed links ``a, b`` between nodes of different components."""
-    pairs = saved(_candidates(members, turn).where("component <> centre.component")
-                  .select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b"))
-                  .distinct(), "near-pairs")
+def _size_class(n: Column) -> Column:
+    """Ascending classes of sizes: single sizes below 128, then ranges of at most a 64th."""
+    shift = F.greatest(F.lit(0), F.length(F.bin(n)) - 7)
+    return (64 * shift + F.floor(n / F.pow(F.lit(2.0), shift))).cast("int")
+
+
+def _rare_shingle_pairs(nodes: DataFrame, sets: DataFrame, min_similarity: int) -> DataFrame:
+    """All pairs ``a, b`` of different components in ``nodes`` that can be similar enough.
+
+    With the shingles of all sets in one order, rarest first, the first that two
+    sets have in common bounds how many they can share: no more than follow in
+    either set. A shingle therefore stands for its node only towards sets of up to
+    a certain size, its ``reach``. Shingles that most pages of a template have come
+    late and reach no set that is not similar by the template alone.
+    """
+    t = F.lit(min_similarity)
+    words = saved(sets.join(nodes, "node").select("node", "component", F.size("shingles").alias("n"),
+                                                  F.explode("shingles").alias("shingle")), "open-shingles")
+    # Shingles of a single set come first in it, and only their number matters.
+    shared = words.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    ordered = (words.join(shared, "shingle").groupBy("node", "component", "n")
+               .agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("shared")))
+    left = F.col("n_shared") - F.col("place")
+    rows = saved(ordered.withColumn("n_shared", F.size("shared"))
+                 .select("node", "component", "n", "n_shared", F.posexplode("shared").alias("place", "at"))
+                 .select("node", "component", "n", F.col("at.shingle").alias("shingle"),
+                         F.floor((left * (100 + t) - t * F.col("n")) / t).cast("int").alias("reach"))
+                 .where(100 * F.col("reach") >= t * F.col("n")), "rare-shingles")
+    shorter = rows.where("reach >= n").withColumn(
+        "class", F.explode(F.sequence(_size_class(F.col("n")), _size_class(F.col("reach")))))
+    longer = rows.withColumn("class", _size_class(F.col("n")))
+    return (shorter.alias("x").join(longer.alias("y"), ["shingle", "class"])
+            .where("x.component <> y.component AND y.n <= x.reach AND x.n <= y.reach"
+                   " AND (x.n < y.n OR x.n = y.n AND x.node < y.node)")
+            .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
+
+
+def _links(pairs: DataFrame, sets: DataFrame, min_similarity: int) -> DataFrame:
+    """Those of the pairs ``a, b`` whose full sets are similar enough."""
     of = lambda side: sets.select(F.col("node").alias(side), F.col("shingles").alias(f"set_{side}"))
     common = F.size(F.array_intersect("set_a", "set_b"))
     union = F.size("set_a") + F.size("set_b") - common
-    return pairs.join(of("a"), "a").join(of("b"), "b").where(100 * common >= min_similarity * union).select("a", "b")
+    return (saved(pairs, "near-pairs").join(of("a"), "a").join(of("b"), "b")
+            .where(100 * common >= min_similarity * union).select("a", "b"))
+
+
+def _merged(components: DataFrame, links: DataFrame) -> DataFrame | None:
+    """``components`` (``node, component``) joined along the links, or None if there are none."""
+    ends = (links.join(components.toDF("a", "u"), "a").join(components.toDF("b", "v"), "b").select("u", "v"))
+    roots = saved(connected_components(saved(ends.distinct(), "component-links")), "merged-components")
+    if roots.isEmpty():
+        return None
+    return saved(components.join(roots.toDF("component", "root"), "component", "left")
+                 .select("node", F.coalesce("root", "component").alias("component")), "components")
 
 
 def near_duplicates(docs: DataFrame, min_similarity: int = MIN_SIMILARITY, width: int = SHINGLE_WORDS) -> DataFrame:
@@ -175,7 +229,7 @@ def near_duplicates(docs: DataFrame, min_similarity: int = MIN_SIMILARITY, width
     Null, empty and wordless texts are linked with nothing, nor are rows without
     an id; all of them are kept. Rows that repeat an id and text are equal.
     """
-    sketched = saved(sketches(docs, width), "sketches")
+    sketched = saved(sketches(docs, width, bands_for(min_similarity)), "sketches")
     nodes = sketched.where("node IS NOT NULL").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
     placed = saved(nodes.select("node", "doc_id", F.explode("bands").alias("bucket")), "bucket-members")
@@ -187,18 +241,20 @@ def near_duplicates(docs: DataFrame, min_similarity: int = MIN_SIMILARITY, width
     sets = saved(_full_sets(docs, meetings, width), "candidate-sets")
 
     components = meetings.select("node", F.col("node").alias("component"))
-    turn, joined = 0, True
-    while joined:
+    turn, joined = 0, components
+    while joined is not None or turn == 1:
+        components = components if joined is None else joined
         placed = saved(members.join(components, "node"), "placed-members")
-        links = _links(placed, sets, turn, min_similarity)
-        ends = (links.join(components.toDF("a", "u"), "a").join(components.toDF("b", "v"), "b").select("u", "v"))
-        merged = saved(connected_components(saved(ends.distinct(), "component-links")), "merged-components")
-        joined = not merged.isEmpty()
-        if joined:
-            components = saved(components.join(merged.toDF("component", "root"), "component", "left")
-                               .select("node", F.coalesce("root", "component").alias("component")), "components")
+        pairs = (_candidates(placed, turn).where("component <> centre.component")
+                 .select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b"))
+                 .distinct())
+        joined = _merged(components, _links(pairs, sets, min_similarity))
         turn += 1
-        joined = joined or turn == 1
+    several = (placed.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("open"))
+               .where("open").select("bucket"))
+    unsettled = saved(placed.join(several, "bucket").select("node", "component").distinct(), "unsettled-nodes")
+    joined = _merged(components, _links(_rare_shingle_pairs(unsettled, sets, min_similarity), sets, min_similarity))
+    components = components if joined is None else joined
 
     of_node = saved(nodes.select("node", "doc_id").join(components, "node", "left")
                     .select("node", "doc_id", F.coalesce("component", "node").alias("component")), "nodes")

@@ -17,6 +17,9 @@ from themelens.llm.near_dedup import near_duplicates
 from themelens.llm.packing import pack, token_pieces
 from themelens.llm.quality import train_quality_model, with_quality
 
+# Percent of common shingles from which a document counts as a copy of another.
+NEAR_DUPLICATE = 80
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that are more likely bad than good, by a classifier trained on ``labels``."""
@@ -32,7 +35,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    return docs.join(near_duplicates(docs).where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    copies = near_duplicates(docs, min_similarity=NEAR_DUPLICATE).where("NOT kept").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_near_duplicates
 from themelens.llm.common import saved, tokenizer_file
 from themelens.llm.components import connected_components
 from themelens.llm.cuckoo import CuckooFilter
@@ -184,6 +185,14 @@ def test_near_duplicates_among_pages_of_one_template(spark):
     assert {r.component_id for r in linked.collect()} == {0}
 
 
+def test_corpus_keeps_one_of_documents_with_four_fifths_in_common(spark):
+    # 100 of 120 shingles are common to the first two (0.83), 100 of 130 to the first and the third (0.77).
+    common = [f"c{i}" for i in range(104)]
+    texts = [" ".join([*common, *(f"d{i}w{k}" for k in range(n))]) for i, n in enumerate((10, 10, 20))]
+    docs = saved(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "docs")
+    assert sorted(r.doc_id for r in drop_near_duplicates(spark, docs, "").collect()) == [0, 2]
+
+
 def test_components_of_a_long_path(spark):
     path = list(range(40))
     random.Random(3).shuffle(path)

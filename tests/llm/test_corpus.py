@@ -153,6 +153,58 @@ def test_licenses(spark, empty):
     assert license_blocks(empty).count() == 0
 
 
+BSD = """Copyright (c) 2020, Some Body. All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+ENDORSEMENT = """
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+DISCLAIMER = """
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
+AND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED."""
+GNU = """ * This {} is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU {}General Public License
+ * as published by the Free Software Foundation; either version {}
+ * of the License, or (at your option) any later version."""
+
+
+def test_licenses_in_their_usual_surroundings(spark):
+    # Documents made up for the test around the licences' own wordings.
+    expected = [
+        ("This project is licensed under the MIT License.", ["MIT"]),
+        ("The parser by J. Doe is distributed under the terms of the\nMIT license, see LICENSE.", ["MIT"]),
+        ("Licensed under the Apache License, Version 2.0 or the MIT license, at your option.", ["Apache-2.0", "MIT"]),
+        ("It is not licensed under the MIT License.", []),
+        ("Licensed under the GNU Lesser General Public License v3.", ["LGPL-3.0"]),
+        (BSD + DISCLAIMER, ["BSD-2-Clause"]), (BSD + ENDORSEMENT + DISCLAIMER, ["BSD-3-Clause"]),
+        ((BSD + ENDORSEMENT) * 30 + BSD, ["BSD-3-Clause"] * 30 + ["BSD-2-Clause"]),
+        ("GNU GENERAL PUBLIC LICENSE\n  Version 2, June 1991\n\n Copyright (C) 1989, 1991 Free Software Foundation, Inc.,\n"
+         " 51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA", ["GPL-2.0"]),
+        (GNU.format("program", "", "2"), ["GPL-2.0"]), (GNU.format("library", "Lesser ", "2.1"), ["LGPL-2.1"]),
+        (GNU.format("program", "Affero ", "3"), ["AGPL-3.0"]), (GNU.format("program", "", "7"), []),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+         ["CC-BY-SA-4.0"]),
+        ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was "
+         "not distributed with this\nfile, You can obtain one at http://mozilla.org/MPL/2.0/.", ["MPL-2.0"]),
+        ("Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby "
+         "granted, provided that the above\ncopyright notice and this permission notice appear in all copies.", ["ISC"]),
+    ]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(expected)], "doc_id long, text string")
+    found = Counter((r.doc_id, r.license) for r in license_blocks(docs).collect())
+    assert found == Counter((i, name) for i, (_, names) in enumerate(expected) for name in names)
+
+
 def test_near_duplicates(docs, rows, empty):
     def shingles(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", lower(text))

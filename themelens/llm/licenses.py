@@ -1,9 +1,11 @@
-"""Find licence texts and notices in documents by conditional compression.
-
-A block of text that repeats a licence compresses to almost nothing when the
-licence serves as the compressor's dictionary. Blocks are ranked over all
-templates by that saving; the leading templates are then compared with the
-block word by word, and the closest counts if hardly a word differs.
+"""Find licence texts and notices in documents.
+
+Whole licences and longer notices are found by conditional compression: a text
+that repeats a licence compresses to almost nothing when the licence serves as
+the compressor's dictionary. The templates that save most are then aligned with
+the text word by word, and the closest counts if hardly a word differs where
+they meet; what stands before and after is no difference. Short notices are
+found by the name of a licence after words such as "licensed under".
 """
 
 from __future__ import annotations
@@ -17,32 +19,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from themelens.llm.common import read, schema_with
-from themelens.llm.license_texts import TEMPLATES
+from themelens.llm.license_texts import NAMES, TEMPLATES
 
-# Every template has one of these; documents without any are not looked at further.
-KEYWORDS = r"(?i)licen[sc]|copyright|permission|redistribut"
+# Every wording has one of these; documents without any are not looked at further.
+KEYWORDS = (r"(?i)licen[sc]|copyright|permission|redistribut"
+            r"|(released|distributed|available|published|provided)\b[^.;]{1,200}\bunder\b")
 MIN_SAVING = 0.4
 # Words that may be missing or added, as a share of the template's.
 MAX_DIFFERENCE = 0.15
-COMPARED = 4
+COMPARED = 8
+# Fewer words than this are no whole licence or longer notice.
+MIN_WORDS = 15
+# Like another number, these make another licence of the same wording.
+TELLING = {"lesser", "library", "affero"}
+
+WORD = re.compile(r"\w+(?:[.-]\w+)*")
+LIST_NUMBER = re.compile(r"(?:^[^\w\n]*|(?<=[.:;])\s+)\(?(?:\d{1,2}|[a-z])[.)](?=\s)", re.M)
+GRANT = re.compile(r"(?<!\bnot\s)(?<!\bnever\s)(?<!\blonger\s)\b(?:licen[sc]ed|released|distributed|available|published|"
+                   r"provided|redistribute|modify)\b(?:[^\w.;]+\w+){0,4}?[^\w.;]+under\b", re.I)
+# The names of a notice stand within so many characters after "under".
+NAMED_WITHIN = 200
 
 
 def license_words(text: str) -> list[str]:
-    return re.findall(r"\w+(?:[.-]\w+)*", text.lower())
+    return [w.lower() for w in WORD.findall(text)]
 
 
-def candidate_blocks(text: str, vocabulary: frozenset[str]) -> list[str]:
-    """Runs of sentences or lines in which four of five words occur in licences."""
-    blocks, run = [], []
-    for sentence in [*re.split(r"(?<=[.:;])\s+|\n", text), ""]:
-        words = license_words(sentence)
+def license_like_runs(text: str, vocabulary: frozenset[str]) -> list[tuple[int, int]]:
+    """Start and end of runs of sentences or lines in which four of five words occur in licences."""
+    runs, start, end, at = [], None, 0, 0
+    for gap in [*re.finditer(r"(?<=[.:;])\s+|\n", text), None]:
+        stop = gap.start() if gap else len(text)
+        words = license_words(text[at:stop])
         if words and sum(w in vocabulary for w in words) >= 0.8 * len(words):
-            run.append(sentence)
-        elif run and words or not sentence and run:
-            blocks.append(run)
-            run = []
-    # A run may hold one notice after another, so its sentences are tried alone as well.
-    return [b for run in blocks for b in dict.fromkeys([" ".join(run), *run])]
+            start, end = at if start is None else start, stop
+        elif words and start is not None:
+            runs.append((start, end))
+            start = None
+        at = gap.end() if gap else stop
+    return runs if start is None else [*runs, (start, end)]
 
 
 class LicenseScanner:
@@ -53,33 +68,101 @@ class LicenseScanner:
         self.plain = zstandard.ZstdCompressor(**level)
         self.given = [zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(
             text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT), **level) for _, text in templates]
-        self.names, self.words = [n for n, _ in templates], [license_words(t) for _, t in templates]
+        self.names = [n for n, _ in templates]
+        self.words = [license_words(LIST_NUMBER.sub(" ", t)) for _, t in templates]
+        # Words of the longest wording that still counts.
+        self.longest = int((1 + MAX_DIFFERENCE) * max(map(len, self.words))) + 1
         self.vocabulary = frozenset(w for words in self.words for w in words)
+        self.called = [(n, re.compile(r"\b" + p.replace(" ", r"[\W_]+") + r"(?!\w|[.-]\d)", re.I)) for n, p in NAMES]
 
-    def identify(self, block: str) -> dict | None:
-        """The licence that ``block`` words, with the saving and the differing words; or None."""
-        raw, words = block.encode(), license_words(block)
+    def saved_bytes(self, text: str, k: int) -> tuple[int, float]:
+        """Bytes that template ``k`` saves in compressing ``text``, and their share."""
+        raw = text.encode()
         alone = len(self.plain.compress(raw))
-        savings = [1 - len(c.compress(raw)) / alone for c in self.given]
-        best = None
+        less = alone - len(self.given[k].compress(raw))
+        return less, less / alone
+
+    def identify(self, text: str, start: int, end: int) -> Iterator[tuple[int, int, dict]]:
+        """The licences worded within a part of ``text``: start, end, and how they differ from the template.
+
+        The part is looked at in windows of twice the longest wording, so each wording is whole in one of them.
+        """
+        places, at = [m.span() for m in WORD.finditer(text, start, end)], 0
+        while len(places) - at >= MIN_WORDS:
+            window = places[at:at + 2 * self.longest]
+            closest = self.closest(text, window)
+            if closest is None:
+                at += self.longest
+                continue
+            first, last, found = closest
+            if first:
+                yield from self.identify(text, window[0][0], window[first - 1][1])
+            if first < self.longest or at + len(window) == len(places):
+                yield window[first][0], window[last - 1][1], found
+                at += last
+            else:  # The window may have cut it off.
+                at += first
+
+    def closest(self, text: str, places: list[tuple[int, int]]) -> tuple[int, int, dict] | None:
+        """The closest licence among the words at ``places``: its first word, the one after it, the differences."""
+        start, end = places[0][0], places[-1][1]
+        words, best = [text[a:b].lower() for a, b in places], None
+        savings = [self.saved_bytes(text[start:end], k)[0] for k in range(len(self.given))]
         for k in sorted(range(len(savings)), key=lambda k: -savings[k])[:COMPARED]:
-            steps = SequenceMatcher(None, self.words[k], words, autojunk=False).get_opcodes()
-            missing = [w for op, a, b, _, _ in steps if op != "equal" for w in self.words[k][a:b]]
-            added = [w for op, _, _, a, b in steps if op != "equal" for w in words[a:b]]
+            own = self.words[k]
+            same = [m for m in SequenceMatcher(None, own, words, autojunk=False).get_matching_blocks() if m.size]
+            # Single words that happen to agree far from the rest do not belong to the wording.
+            while len(same) > 1 and same[1].b - same[0].b - same[0].size > same[0].size:
+                same.pop(0)
+            while len(same) > 1 and same[-1].b - same[-2].b - same[-2].size > same[-1].size:
+                same.pop()
+            if not same:
+                continue
+            first, last = same[0].b, same[-1].b + same[-1].size
+            met = {i for m in same for i in range(m.a, m.a + m.size)}
+            met_here = {i for m in same for i in range(m.b, m.b + m.size)}
+            missing = [w for i, w in enumerate(own) if i not in met]
+            added = [words[i] for i in range(first, last) if i not in met_here]
+            a, b = places[first][0], places[last - 1][1]
             differing = len(missing) + len(added)
-            # Another number is another version of a licence.
-            if (savings[k] >= MIN_SAVING and differing <= MAX_DIFFERENCE * len(self.words[k])
-                    and not any(c.isdigit() for w in missing + added for c in w)
-                    and (best is None or differing < best[0])):
-                best = differing, {"license": self.names[k], "saving": savings[k], "missing": missing, "added": added}
-        return best and best[1]
+            closeness = len(met) - differing
+            if (differing <= MAX_DIFFERENCE * len(own) and (best is None or closeness > best[0])
+                    and not any(w in TELLING or any(c.isdigit() for c in w) for w in missing + added)
+                    and (saving := self.saved_bytes(text[a:b], k)[1]) >= MIN_SAVING):
+                best = closeness, first, last, {"license": self.names[k], "saving": saving, "missing": missing, "added": added}
+        return best and best[1:]
+
+    def notices(self, text: str) -> Iterator[tuple[int, int, dict]]:
+        """The licences that sentences name as those they grant."""
+        for grant in GRANT.finditer(text):
+            rest = re.split(r"[.;!?]\s|\n\s*\n", text[grant.end():grant.end() + NAMED_WITHIN], maxsplit=1)[0]
+            stop, taken = grant.end() + len(rest), []
+            for name, pattern in self.called:
+                for m in pattern.finditer(text, grant.end(), stop):
+                    if not any(a < m.end() and m.start() < b for a, b in taken):
+                        taken.append(m.span())
+                        between = license_words(text[grant.end():m.start()])
+                        saving = max(self.saved_bytes(text[grant.start():m.end()], k)[1]
+                                     for k in range(len(self.names)))
+                        yield grant.start(), m.end(), {"license": name, "saving": saving, "missing": [],
+                                                       "added": [w for w in between if w not in ("the", "a")]}
+
+    def scan(self, text: str) -> list[dict]:
+        """Every licence wording of a text, in order; one inside a longer wording of the same licence is left out."""
+        plain = LIST_NUMBER.sub(lambda m: re.sub(r"\S", " ", m[0]), text)
+        found = [x for a, b in license_like_runs(plain, self.vocabulary) for x in self.identify(plain, a, b)]
+        for a, b, notice in list(self.notices(text)):
+            if not any(a < d and c < b and notice["license"] == x["license"] for c, d, x in found):
+                found.append((a, b, notice))
+        return [{"block": text[a:b], **x} for a, b, x in sorted(found, key=lambda x: x[:2])]
 
 
 def license_blocks(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES) -> DataFrame:
     """``doc_id, block, license, saving, missing, added`` for each licence wording in ``doc_id, text``.
 
     ``block`` is the text found; ``missing`` and ``added`` are the words in which
-    it differs from the template. A document may have several rows or none;
+    it differs from the template or, in a short notice, from the grant and the
+    licence's name. A document may have several rows or none;
     null and empty texts have none. Rows that repeat an id are scanned each.
     """
     schema = schema_with(docs.select("doc_id"), "block string, license string, saving double, "
@@ -92,16 +175,9 @@ def license_blocks(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES
         for batch in batches:
             rows, found = [], []
             for row, text in enumerate(batch.column("text").to_pylist()):
-                known = [{"block": b, **license} for b in candidate_blocks(text, scanner.vocabulary)
-                         if (license := scanner.identify(b))]
-                known.sort(key=lambda x: (len(x["missing"]) + len(x["added"]), -len(x["block"])))
-                taken: list[str] = []
-                for license in known:
-                    # A block that overlaps one with a closer wording is not reported again.
-                    if not any(license["block"] in t or t in license["block"] for t in taken):
-                        taken.append(license["block"])
-                        rows.append(row)
-                        found.append(license)
+                known = scanner.scan(text)
+                rows += [row] * len(known)
+                found += known
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(rows, pa.int64())),
                  *pa.RecordBatch.from_pylist(found, schema=arrow).columns], names=schema.names)

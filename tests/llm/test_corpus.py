@@ -23,7 +23,7 @@ from themelens.llm.licenses import license_blocks
 from themelens.llm.line_dedup import LineIndex, without_repeated_lines
 from themelens.llm.near_dedup import near_duplicates
 from themelens.llm.packing import pack, plan_sequences, token_pieces
-from themelens.llm.quality import train_quality_model, with_quality
+from themelens.llm.quality import DIMENSIONS, train_quality_model, with_quality, word_buckets
 from themelens.llm.token_counts import token_counts
 from themelens.llm.token_files import read_token_files, with_checksums, write_token_files
 from themelens.llm.warc import read_warc, write_warc
@@ -316,6 +316,14 @@ def test_quality_scores(spark, small_dir, empty):
     assert ((scored.score >= 0.5) == scored.quality).mean() > 0.9
 
 
+def test_words_of_unlabelled_documents_have_contexts(spark):
+    docs = spark.createDataFrame([*((i, f"good plain words {i % 3}") for i in range(20)), (20, "seen nowhere else")],
+                                 "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(20)], "doc_id long, quality int")
+    vectors = train_quality_model(docs, labels).vectors
+    assert (np.abs(vectors[word_buckets("seen nowhere else")[0], DIMENSIONS:]).sum(axis=1) > 0).all()
+
+
 def test_archives(spark, scratch):
     # Pages made up for the test.
     pages = [(3, "http://a/ b", "<p>é</p>"), (1, None, "<p>é</p>"), (2, "u", None), (4, "u\r\nX: y", ""), (5, "u", "z" * 200_000),

@@ -1,7 +1,8 @@
 """Quality scores for documents, learned from labelled ones.
 
 Words get vectors by random indexing: every word has a fixed sparse random
-vector, and a word's context vector sums those of its neighbours. A document is
+vector, and a word's context vector sums those of its neighbours over all
+documents, labelled or not. A document is
 the mean of its words' vectors. A network of two layers turns that into a
 probability, which a temperature calibrates on rows kept out of the training.
 """
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from themelens.llm.common import read, saved, schema_with
 
-# The classifier is fitted on at most so many labelled documents.
+# The network is fitted on at most so many labelled documents.
 TRAINING_ROWS = 12_000
 BUCKETS = 1 << 15
 DIMENSIONS = 64
@@ -27,6 +28,8 @@ NONZERO = 4
 NEIGHBOURS = 2
 HIDDEN = 48
 WORDS_AT_ONCE = 100_000
+# Tables of sums that one task adds up.
+MERGED_AT_ONCE = 8
 
 # Letters by case, digits, and every other ASCII character as itself.
 SHAPE = bytes(ord("A") if 65 <= b <= 90 else ord("a") if 97 <= b <= 122 or b > 127
@@ -61,6 +64,31 @@ def context_sums(texts: list[str | None]) -> np.ndarray:
     return sums.reshape(BUCKETS, DIMENSIONS)
 
 
+def corpus_context_sums(docs: DataFrame) -> np.ndarray:
+    """``context_sums`` over the ``text`` of all rows, added up in a tree of tasks.
+
+    The sums are whole numbers, so their order makes no difference.
+    """
+    def add(batches: Iterator[pa.RecordBatch], of) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((BUCKETS, DIMENSIONS))
+        for batch in batches:
+            for part in of(batch.column(0)):
+                sums += part
+        yield pa.RecordBatch.from_pydict({"sums": [sums.tobytes()]})
+
+    def tables(column: pa.Array) -> Iterator[np.ndarray]:
+        return (np.frombuffer(v.as_buffer()).reshape(BUCKETS, DIMENSIONS) for v in column)
+
+    # The number of tables follows the cluster's size, not that of the corpus.
+    n = 2 * docs.sparkSession.sparkContext.defaultParallelism
+    parts = docs.select("text").coalesce(n).mapInArrow(
+        lambda batches: add(batches, lambda texts: [context_sums(texts.to_pylist())]), "sums binary")
+    while n > 1:
+        n = -(-n // MERGED_AT_ONCE)
+        parts = parts.repartition(n).mapInArrow(lambda batches: add(batches, tables), "sums binary")
+    return np.frombuffer(parts.first().sums).reshape(BUCKETS, DIMENSIONS)
+
+
 def word_vectors(sums: np.ndarray) -> np.ndarray:
     """Each bucket's own random vector next to its direction in the summed contexts."""
     places, signs = index_vectors()
@@ -143,6 +171,7 @@ def is_held_out(doc_id: Column) -> Column:
 def train_quality_model(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> QualityModel:
     """Fit on up to ``rows`` labelled documents that are not held out, drawn by a hash of their id.
 
+    The word vectors come from all documents.
     Takes ``doc_id, text`` and ``doc_id, quality`` (0 or 1); rows with nulls in
     these are not learned from. Fails if there is no labelled document.
     """
@@ -153,14 +182,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, rows: int = TRAINING
     sample = saved(docs.where("text IS NOT NULL").select("doc_id", "text")
                    .join(F.broadcast(chosen), "doc_id").repartition(8, "doc_id"), "labelled-sample")
 
-    def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((BUCKETS, DIMENSIONS))
-        for batch in batches:
-            sums += context_sums(batch.column("text").to_pylist())
-        yield pa.RecordBatch.from_pydict({"sums": [sums.astype("float32").tobytes()]})
-
-    parts = sample.select("text").coalesce(8).mapInArrow(contexts, "sums binary").toLocalIterator()
-    vectors = word_vectors(sum(np.frombuffer(p.sums, dtype="float32") for p in parts).reshape(BUCKETS, DIMENSIONS))
+    vectors = word_vectors(corpus_context_sums(docs))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -337,3 +337,9 @@ def test_archives(spark, scratch):
                for r in [got[None if i is None else str(i)]])
     assert bytes(got["6"].payload) == b"\r\n\r\n"
     assert read_warc(write_warc(table.limit(0), scratch + "/none")).count() == 0
+
+
+def test_exact_duplicates_over_many_parts_and_senders(spark, monkeypatch, docs, rows, empty):
+    monkeypatch.setattr("themelens.llm.exact_dedup.PART_BITS", 2)
+    monkeypatch.setattr("themelens.llm.exact_dedup.FINGERPRINTS_AT_ONCE", 5)
+    test_exact_duplicates(docs, rows, empty)

@@ -21,9 +21,9 @@ from themelens.llm.decontaminate import contamination
 from themelens.llm.exact_dedup import exact_duplicates, golomb_decode, golomb_encode
 from themelens.llm.licenses import license_blocks
 from themelens.llm.line_dedup import LineIndex, without_repeated_lines
-from themelens.llm.near_dedup import near_duplicates
+from themelens.llm.near_dedup import Densifier, band_hashes, bands_for, near_duplicates
 from themelens.llm.packing import pack, plan_sequences, token_pieces
-from themelens.llm.quality import DIMENSIONS, train_quality_model, with_quality, word_buckets
+from themelens.llm.quality import DIMENSIONS, train_quality_model, with_quality, word_buckets, word_vectors
 from themelens.llm.token_counts import token_counts
 from themelens.llm.token_files import read_token_files, with_checksums, write_token_files
 from themelens.llm.warc import read_warc, write_warc
@@ -112,8 +112,8 @@ def test_exact_duplicates(docs, rows, empty):
 
 def test_cuckoo_filter_keeps_all_and_forgets_deleted():
     hashes = np.random.default_rng(2).integers(-2**63, 2**63, 3000)
-    cuckoo = CuckooFilter(100)  # too small, so it has to grow
-    cuckoo.insert(hashes)
+    assert not CuckooFilter(64).insert(hashes)  # too small, and says so
+    cuckoo = CuckooFilter.holding(hashes)
     assert CuckooFilter.from_bytes(cuckoo.to_bytes()).contains(hashes).all()
     cuckoo.delete(hashes[:1500])
     assert cuckoo.contains(hashes[1500:]).all()
@@ -131,8 +131,10 @@ def surplus_free(rows: list[tuple]) -> dict:
             for i, t in rows if i is not None}
 
 
+clean = lambda index, d: {r.doc_id: r.text for r in index.clean(d).collect() if r.doc_id is not None}
+
+
 def test_line_index_inserts_and_deletes(spark, docs, rows, empty, scratch):
-    clean = lambda index, d: {r.doc_id: r.text for r in index.clean(d).collect() if r.doc_id is not None}
     index = LineIndex(spark, scratch + "/index")
     index.insert(docs)
     assert clean(index, docs) == surplus_free(rows)
@@ -145,6 +147,24 @@ def test_line_index_inserts_and_deletes(spark, docs, rows, empty, scratch):
     assert without_repeated_lines(empty).count() == 0
 
 
+def test_line_index_outgrows_its_filters(spark, scratch, monkeypatch):
+    monkeypatch.setattr("themelens.llm.line_dedup.KEYS_PER_SHARD", 40)
+    monkeypatch.setattr("themelens.llm.line_dedup.REFERENCES_PER_LOOKUP", 50)
+    index, every = LineIndex(spark, scratch + "/index"), []
+    for version, n in enumerate((10, 75, 5, 400)):  # full filters are built anew, then there are more of them
+        batch = [(1000 * version + i, f"line number {version} {i // 2}\na line that all documents share") for i in range(2 * n)]
+        index.insert(spark.createDataFrame(batch, "doc_id long, text string"))
+        every += batch
+    assert clean(index, spark.createDataFrame(every, "doc_id long, text string")) == surplus_free(every)
+
+
+def test_cleaned_documents_keep_columns_of_any_name(spark):
+    made_up = [(1, "one shared line", 5, "a", "b", 7), (2, "one shared line", 6, "c", "d", 8)]
+    docs = spark.createDataFrame(made_up, "doc_id long, text string, drops int, lines string, doc string, n_lines int")
+    assert sorted(map(tuple, without_repeated_lines(docs).collect())) == [
+        (1, "one shared line", 5, "a", "b", 1, 0), (2, "", 6, "c", "d", 1, 1)]
+
+
 def test_licenses(spark, empty):
     texts = ["Some prose. Released under the MIT License.", "This work is licensed under the GNU General Public License, "
              "version 2.", "Licensed under the Apache License, Version 9.0.", "A driving license is needed here.", None]
@@ -245,6 +265,32 @@ def test_corpus_keeps_one_of_documents_with_four_fifths_in_common(spark):
     assert sorted(r.doc_id for r in drop_near_duplicates(spark, docs, "").collect()) == [0, 2]
 
 
+@pytest.mark.parametrize("similarity", [80, 85])
+def test_similar_sets_share_a_bucket_at_every_size(similarity):
+    random = np.random.default_rng(similarity)
+    densifier, missed, pairs = Densifier(6 * bands_for(similarity)), 0, 0
+    for union in (5, 10, 20, 40, 200):
+        common = -(-similarity * union // 100)
+        for _ in range(1500):
+            hashes = random.integers(0, 2**64, union, dtype="uint64")
+            one, other = hashes[:common + (union - common) // 2], np.append(hashes[:common], hashes[common + (union - common) // 2:])
+            missed += not (band_hashes(one, densifier) == band_hashes(other, densifier)).any()
+            pairs += 1
+    assert missed <= pairs / 1000
+
+
+def test_cuckoo_filter_keeps_every_key_that_stays():
+    random = np.random.default_rng(8)
+    keys = np.unique(random.integers(-2**63, 2**63, 60_000))
+    kept = CuckooFilter.holding(keys)
+    while len(keys) > 100:
+        gone = random.random(len(keys)) < 0.5
+        kept.delete(keys[gone])
+        keys = keys[~gone]
+        assert kept.contains(keys).all()
+    assert kept.contains(random.integers(-2**63, 2**63, 10_000)).mean() < 0.01
+
+
 def test_components_of_a_long_path(spark):
     path = list(range(40))
     random.Random(3).shuffle(path)
@@ -316,11 +362,18 @@ def test_quality_scores(spark, small_dir, empty):
     assert ((scored.score >= 0.5) == scored.quality).mean() > 0.9
 
 
+def test_quality_without_labels_or_documents(spark, docs, empty):
+    labels = spark.createDataFrame([(1, 1), (2, None), (None, 0)], "doc_id long, quality int")
+    for known, labelled in ((docs, labels.limit(0)), (empty, labels), (docs, labels.where("doc_id IS NULL"))):
+        scored = with_quality(docs, train_quality_model(known, labelled), "start_")
+        assert {r.start_ for r in scored.collect()} == {0.5} and scored.columns == [*docs.columns, "start_"]
+
+
 def test_words_of_unlabelled_documents_have_contexts(spark):
     docs = spark.createDataFrame([*((i, f"good plain words {i % 3}") for i in range(20)), (20, "seen nowhere else")],
                                  "doc_id long, text string")
     labels = spark.createDataFrame([(i, i % 2) for i in range(20)], "doc_id long, quality int")
-    vectors = train_quality_model(docs, labels).vectors
+    vectors = word_vectors(train_quality_model(docs, labels).contexts.value)
     assert (np.abs(vectors[word_buckets("seen nowhere else")[0], DIMENSIONS:]).sum(axis=1) > 0).all()
 
 

@@ -12,13 +12,22 @@ class CuckooFilter:
     """16-bit fingerprints of 64-bit hashes in buckets of four.
 
     ``contains`` has no false negatives and about one false positive in 8,000.
-    Only hashes that were inserted may be deleted. When an insertion finds no
-    place the filter gets a further table.
+    Only hashes that were inserted may be deleted, each as often as it was.
     """
 
-    def __init__(self, expected: int = 0):
-        buckets = 1 << max(4, int(expected / SLOTS / 0.85)).bit_length()
-        self.tables = [np.zeros((buckets, SLOTS), dtype="uint16")]
+    def __init__(self, buckets: int):
+        """``buckets`` is a power of two."""
+        self.table = np.zeros((buckets, SLOTS), dtype="uint16")
+
+    @classmethod
+    def holding(cls, hashes: np.ndarray) -> CuckooFilter:
+        """A filter with these hashes, and room for some more."""
+        buckets = 1 << max(4, int(len(hashes) / SLOTS / 0.85)).bit_length()
+        while True:
+            made = cls(buckets)
+            if made.insert(hashes):
+                return made
+            buckets *= 2
 
     @staticmethod
     def _split(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -26,56 +35,49 @@ class CuckooFilter:
         # Zero marks an empty slot, so fingerprints start at 1.
         return (hashes % np.uint64(0xFFFF) + np.uint64(1)).astype("int64"), (hashes >> np.uint64(24)).astype("int64")
 
-    @staticmethod
-    def _other(bucket, mark, size: int):
-        return (bucket ^ (mark * 0x5BD1E995)) & (size - 1)
+    def _buckets(self, mark, place):
+        """The two buckets in which a fingerprint may lie; each leads to the other."""
+        first = place & (len(self.table) - 1)
+        return first, self._other(first, mark)
+
+    def _other(self, bucket, mark):
+        return (bucket ^ (mark * 0x5BD1E995)) & (len(self.table) - 1)
 
     def contains(self, hashes: np.ndarray) -> np.ndarray:
         marks, places = self._split(hashes)
-        found = np.zeros(len(marks), dtype=bool)
-        for table in self.tables:
-            first = places & (len(table) - 1)
-            for bucket in (first, self._other(first, marks, len(table))):
-                found |= (table[bucket] == marks[:, None]).any(axis=1)
-        return found
-
-    def insert(self, hashes: np.ndarray) -> None:
-        for mark, place in zip(*(x.tolist() for x in self._split(hashes))):
-            self._insert(mark, place)
+        first, second = self._buckets(marks, places)
+        return (self.table[first] == marks[:, None]).any(axis=1) | (self.table[second] == marks[:, None]).any(axis=1)
+
+    def insert(self, hashes: np.ndarray) -> bool:
+        """Add hashes. False means that the filter is full and has to be built anew from its keys."""
+        return all(self._insert(mark, place) for mark, place in zip(*(x.tolist() for x in self._split(hashes))))
 
-    def _insert(self, mark: int, place: int) -> None:
-        table = self.tables[-1]
-        bucket, moved = place & (len(table) - 1), []
+    def _insert(self, mark: int, place: int) -> bool:
+        bucket = place & (len(self.table) - 1)
         for kick in range(MAX_KICKS):
-            for b in (bucket, self._other(bucket, mark, len(table))):
-                empty = np.flatnonzero(table[b] == 0)
+            for b in (bucket, self._other(bucket, mark)):
+                empty = np.flatnonzero(self.table[b] == 0)
                 if len(empty):
-                    table[b, empty[0]] = mark
-                    return
+                    self.table[b, empty[0]] = mark
+                    return True
             slot = kick % SLOTS
-            moved.append((b, slot, mark))
-            mark, table[b, slot] = int(table[b, slot]), mark
+            mark, self.table[b, slot] = int(self.table[b, slot]), mark
             bucket = b
-        for b, slot, was in reversed(moved):  # undo, so that nothing is lost
-            mark, table[b, slot] = was, mark
-        self.tables.append(np.zeros((2 * len(table), SLOTS), dtype="uint16"))
-        self._insert(mark, place)
+        return False
 
     def delete(self, hashes: np.ndarray) -> None:
         for mark, place in zip(*(x.tolist() for x in self._split(hashes))):
-            for table in self.tables:
-                first = place & (len(table) - 1)
-                at = [(b, s) for b in (first, self._other(first, mark, len(table)))
-                      for s in np.flatnonzero(table[b] == mark)]
-                if at:
-                    table[at[0]] = 0
+            for b in self._buckets(mark, place):
+                held = np.flatnonzero(self.table[b] == mark)
+                if len(held):
+                    self.table[b, held[0]] = 0
                     break
 
-    def to_bytes(self) -> list[bytes]:
-        return [t.tobytes() for t in self.tables]
+    def to_bytes(self) -> bytes:
+        return self.table.tobytes()
 
     @classmethod
-    def from_bytes(cls, tables: list[bytes]) -> CuckooFilter:
-        out = cls()
-        out.tables = [np.frombuffer(t, dtype="uint16").reshape(-1, SLOTS).copy() for t in tables]
+    def from_bytes(cls, table: bytes) -> CuckooFilter:
+        out = cls(1)
+        out.table = np.frombuffer(table, dtype="uint16").reshape(-1, SLOTS).copy()
         return out

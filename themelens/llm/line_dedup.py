@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from themelens.llm.common import ascii_lower, read
+from themelens.llm.common import ascii_lower, read, saved
 from themelens.llm.cuckoo import CuckooFilter
 from themelens.session import new_work_dir
 
@@ -26,6 +26,7 @@ SPACE = " \t\n\x0b\x0c\r"
 # Sizes that one task handles at once: keys of a filter, references looked up in it.
 KEYS_PER_SHARD = 500_000
 REFERENCES_PER_LOOKUP = 1_000_000
+FILTERS = "shard long, shards long, filter binary"
 
 
 def _lines(text: Column) -> Column:
@@ -98,44 +99,56 @@ class LineIndex:
         self.version = new
 
     def _write_filters(self, changed: DataFrame, old: int, new: int) -> None:
-        filters = self._read("filters", range(old, new)) if old else None
-        # The number of filters is set by the first version; later ones grow by further tables.
-        shards = filters.first().shards if old else changed.count() // KEYS_PER_SHARD + 1
+        """Filters over the shared keys: the last ones with the changes, or new ones where these don't fit."""
+        shared = self._read("shared", range(new, new + 1)).select(F.xxhash64("key").alias("hash"))
+        held = self._read("filters", range(old, new)) if old else None
+        shards, wanted = held.select("shards").first().shards if old else 0, shared.count() // KEYS_PER_SHARD + 1
+        if wanted > 2 * shards:  # the first version, or one that has outgrown its filters
+            self._build_filters(shared, self.spark.range(wanted).select(F.col("id").alias("shard")), wanted, new)
+            return
 
         def update(changes: pa.Table, held: pa.Table) -> pa.Table:
-            hashes = changes.column("hash").to_numpy()
+            hashes, cuckoo = changes.column("hash").to_numpy(), CuckooFilter.from_bytes(held.column("filter")[0].as_py())
             added = changes.column("is_shared").to_numpy(zero_copy_only=False).astype(bool)
-            tables = held.column("tables")[0].as_py()
-            cuckoo = CuckooFilter.from_bytes(tables) if tables else CuckooFilter(len(hashes))
             cuckoo.delete(hashes[~added])
-            cuckoo.insert(hashes[added])
-            return held.set_column(2, "tables", pa.array([cuckoo.to_bytes()], pa.list_(pa.binary())))
+            fits = cuckoo.insert(hashes[added])
+            return held.set_column(2, "filter", pa.array([cuckoo.to_bytes() if fits else None], pa.binary()))
 
-        schema = "shard long, shards long, tables array<binary>"
         changes = changed.select(F.xxhash64("key").alias("hash"), F.coalesce("is_shared", F.lit(False)).alias("is_shared"))
-        # A row for every shard, so that each has a filter even if no key is shared.
-        held = filters if old else self.spark.range(shards).selectExpr(
-            "id AS shard", f"{shards}L AS shards", "CAST(array() AS array<binary>) AS tables")
-        (changes.withColumn("shard", F.pmod("hash", F.lit(shards))).groupBy("shard")
-         .cogroup(held.groupBy("shard")).applyInArrow(update, schema)
-         .write.parquet(f"{self.folder}/{new}/filters"))
+        updated = saved((changes.withColumn("shard", F.pmod("hash", F.lit(shards))).groupBy("shard")
+                         .cogroup(held.groupBy("shard")).applyInArrow(update, FILTERS)), "line-filters")
+        updated.where("filter IS NOT NULL").write.parquet(f"{self.folder}/{new}/filters")
+        self._build_filters(shared, updated.where("filter IS NULL").select("shard"), shards, new)
+
+    def _build_filters(self, shared: DataFrame, wanted: DataFrame, shards: int, new: int) -> None:
+        """Write new filters for the ``wanted`` shards, also for those without a shared key."""
+        def build(keys: pa.Table, wanted: pa.Table) -> pa.Table:
+            cuckoo = CuckooFilter.holding(keys.column("hash").to_numpy())
+            return pa.table({"shard": wanted.column("shard"), "shards": [shards], "filter": [cuckoo.to_bytes()]})
+
+        keys = shared.withColumn("shard", F.pmod("hash", F.lit(shards))).join(wanted, "shard", "left_semi")
+        (keys.groupBy("shard").cogroup(wanted.groupBy("shard")).applyInArrow(build, FILTERS)
+         .write.mode("append").parquet(f"{self.folder}/{new}/filters"))
 
     def surplus(self) -> DataFrame:
         """``doc_id, key`` of the shared lines that a document does not keep: all but the smallest id's."""
         every = self._references(self.version).where(f"removed IS NULL OR removed > {self.version}")
         filters = self._read("filters", range(self.version, self.version + 1))
-        shards, turns = filters.first().shards, every.count() // REFERENCES_PER_LOOKUP + 1
+        shards = filters.select("shards").first().shards
+        rows = (every.select("doc_id", "key", F.xxhash64("key").alias("hash"))
+                .withColumn("shard", F.pmod("hash", F.lit(shards))))
+        # A shard with many references, as that of a very common line has, looks them up in several turns.
+        turns = saved(rows.groupBy("shard").agg(F.floor(F.count("*") / REFERENCES_PER_LOOKUP + 1).alias("turns")),
+                      "lookup-turns")
 
         def look_up(references: pa.Table, held: pa.Table) -> pa.Table:
-            cuckoo = CuckooFilter.from_bytes(held.column("tables")[0].as_py())
+            cuckoo = CuckooFilter.from_bytes(held.column("filter")[0].as_py())
             found = cuckoo.contains(references.column("hash").to_numpy())
             return references.select(["doc_id", "key"]).filter(pa.array(found))
 
-        # Copies of a very common line are dealt over several turns, each with the filter.
-        rows = (every.select("doc_id", "key", F.xxhash64("key").alias("hash"))
-                .withColumn("shard", F.pmod("hash", F.lit(shards)))
-                .withColumn("turn", F.pmod(F.xxhash64("doc_id"), F.lit(turns))))
-        dealt = filters.withColumn("turn", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(turns - 1).cast("long"))))
+        rows = rows.join(turns, "shard").withColumn("turn", F.pmod(F.xxhash64("doc_id"), "turns")).drop("turns")
+        dealt = (filters.join(turns, "shard").drop("shards")
+                 .select("shard", "filter", F.explode(F.sequence(F.lit(0).cast("long"), F.col("turns") - 1)).alias("turn")))
         maybe = (rows.groupBy("shard", "turn").cogroup(dealt.groupBy("shard", "turn"))
                  .applyInArrow(look_up, every.select("doc_id", "key").schema))
         shared = self._read("shared", range(self.version, self.version + 1))
@@ -146,17 +159,18 @@ class LineIndex:
 
         Works on documents that are in the index. A null text is one empty
         line. Lines of fewer than ten characters always stay, as do rows with a
-        null id. Other columns are kept; rows that repeat an id are cleaned alike.
+        null id. Other columns are kept, but for those with the names of the counts;
+        rows that repeat an id are cleaned alike.
         """
-        drops = self.surplus().groupBy("doc_id").agg(F.collect_set("key").alias("_drops"))
-        lines = _lines(F.col("text"))
-        kept = F.filter("_lines", lambda line: ~F.coalesce(F.array_contains("_drops", _key(line)), F.lit(False)))
-        return (docs.join(drops, "doc_id", "left").withColumn("_lines", lines)
-                .withColumn("_kept", F.when(F.col("_drops").isNull(), F.col("_lines")).otherwise(kept))
-                .withColumn("text", F.concat_ws("\n", "_kept"))
-                .withColumn("n_lines", F.size("_lines").cast("long"))
-                .withColumn("n_dropped", F.col("n_lines") - F.size("_kept"))
-                .drop("_drops", "_lines", "_kept"))
+        drops = self.surplus().groupBy("doc_id").agg(F.collect_set("key").alias("drops")).withColumnRenamed("doc_id", "of")
+        kept = F.filter("lines", lambda line: ~F.coalesce(F.array_contains("drops", _key(line)), F.lit(False)))
+        counts = {"n_lines": F.size("lines").cast("long"), "n_dropped": (F.size("lines") - F.size("kept")).cast("long")}
+        columns = {name: F.col("doc")[name] for name in docs.columns if name not in counts}
+        return (docs.select(F.struct("*").alias("doc")).join(drops, F.col("doc.doc_id") == F.col("of"), "left")
+                .withColumn("lines", _lines(F.col("doc.text")))
+                .withColumn("kept", F.when(F.col("drops").isNull(), F.col("lines")).otherwise(kept))
+                .select(*(column.alias(name) for name, column in
+                          (columns | {"text": F.concat_ws("\n", "kept")} | counts).items())))
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:

@@ -3,9 +3,8 @@
 Documents with equal shingle sets are one *node*. One-permutation hashing gives
 each node a signature, whose bands put similar nodes into common buckets.
 Within a bucket, nodes are compared with a centre instead of with each other;
-links count only once they hold on the full sets. As long as that joins any
-components, the nodes that remain outside a bucket's main component meet
-further centres. The nodes of buckets that hold several components even then are
+links count only once they hold on the full sets. On a second turn, the nodes
+that remain outside a bucket's main component meet further centres. The nodes of buckets that hold several components even then are
 joined exactly, on the rarest shingles of their sets, so pages of one template
 are linked only where more than the template agrees, and no link is missed.
 
@@ -24,8 +23,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from themelens.llm.common import read, saved, schema_with
+from themelens.llm.common import bucketed, read, saved, schema_with
 from themelens.llm.components import connected_components
+from themelens.session import new_work_dir
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 85
@@ -34,6 +34,8 @@ ROWS = 6
 MISSED = 1e-4
 # Nodes of a bucket's main component that the others are compared with on each later turn.
 DRAWN_CENTRES = 4
+# Turns of comparing with centres. What they leave open is joined exactly.
+STAR_TURNS = 2
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -68,30 +70,41 @@ def bands_for(min_similarity: int, rows: int = ROWS) -> int:
     return math.ceil(math.log(MISSED) / math.log(1 - (min(min_similarity, 99) / 100) ** rows))
 
 
-def _donors(bins: int, tries: int = 64) -> np.ndarray:
-    """For each bin the order in which it asks others for a value when it is empty."""
-    return np.random.default_rng(bins).integers(0, bins, size=(tries, bins))
+class Densifier:
+    """The random order in which each bin asks others for a value when it is empty."""
 
+    def __init__(self, bins: int):
+        self.bins, self.random, self.asked = bins, np.random.default_rng(bins), []
 
-def band_hashes(shingle_hashes: np.ndarray, donors: np.ndarray, rows: int = ROWS) -> np.ndarray:
+    def filled(self, minima: np.ndarray, filled: np.ndarray) -> np.ndarray:
+        """``minima`` with the value of the first filled bin that it asks in each bin that isn't ``filled``."""
+        minima, empty, turn = minima.copy(), np.flatnonzero(~filled), 0
+        values = minima.copy()
+        while len(empty):
+            if turn == len(self.asked):
+                self.asked.append(self.random.integers(0, self.bins, (64, self.bins)))
+            donors = self.asked[turn][:, empty]
+            has = filled[donors]
+            found = has.any(axis=0)
+            minima[empty[found]] = values[donors[has.argmax(axis=0), np.arange(len(empty))][found]]
+            empty, turn = empty[~found], turn + 1
+        return minima
+
+
+def band_hashes(shingle_hashes: np.ndarray, densifier: Densifier, rows: int = ROWS) -> np.ndarray:
     """One-permutation MinHash with optimal densification, hashed by band.
 
     One hash function deals the shingles to bins, and each bin keeps its
     smallest. An empty bin takes over the value of the first bin in its own
     random order that is not empty.
     """
-    bins = donors.shape[1]
+    bins = densifier.bins
     mixed = np.sort(_mix(shingle_hashes + np.uint64(1)))
     bin_of, first = np.unique((mixed % np.uint64(bins)).astype("int64"), return_index=True)
     minima, filled = np.zeros(bins, dtype="uint64"), np.zeros(bins, dtype=bool)
     minima[bin_of], filled[bin_of] = mixed[first], True
-    if not filled.all():
-        asked = filled[donors]
-        found = asked.any(axis=0)
-        donor = np.where(found, donors[asked.argmax(axis=0), np.arange(bins)], bin_of[0])
-        minima = np.where(filled, minima, minima[donor])
     out = np.arange(bins // rows, dtype="uint64")
-    for column in minima.reshape(-1, rows).T:
+    for column in densifier.filled(minima, filled).reshape(-1, rows).T:
         out = _mix(out ^ column)
     return out
 
@@ -106,7 +119,7 @@ def sketches(docs: DataFrame, width: int = SHINGLE_WORDS, bands: int = bands_for
     schema = schema_with(docs.select("doc_id"), "n_shingles long, node binary, bands array<long>")
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        donors = _donors(bands * rows)
+        densifier = Densifier(bands * rows)
         for whole in batches:
             for k in range(0, whole.num_rows, 1000):
                 batch, n, nodes, hashes = whole.slice(k, 1000), [], [], []
@@ -115,7 +128,7 @@ def sketches(docs: DataFrame, width: int = SHINGLE_WORDS, bands: int = bands_for
                     linked = len(own) and doc_id.is_valid
                     n.append(len(own))
                     nodes.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest() if linked else None)
-                    hashes.append(band_hashes(own, donors, rows).view("int64") if linked else None)
+                    hashes.append(band_hashes(own, densifier, rows).view("int64") if linked else None)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(nodes, pa.binary()),
                      pa.array(hashes, pa.list_(pa.int64()))], names=schema.names)
@@ -149,7 +162,7 @@ def _candidates(members: DataFrame, turn: int) -> DataFrame:
     all nodes meet it. Later, nodes outside its component meet nodes drawn from
     that component, and one drawn from the others.
     """
-    main = F.max_by(F.struct("node", "component"), F.struct("meetings", "node"))
+    main = F.max_by(F.struct("node", "component", "n"), F.struct("meetings", "node"))
     buckets = (members.groupBy("bucket")
                .agg(main.alias("main"), (F.min("component") < F.max("component")).alias("open"))
                .where("open").drop("open"))
@@ -157,7 +170,7 @@ def _candidates(members: DataFrame, turn: int) -> DataFrame:
     if turn == 0:
         return placed.withColumnRenamed("main", "centre")
     outside = F.col("component") != F.col("main.component")
-    node = F.struct("node", "component")
+    node = F.struct("node", "component", "n")
     drawn = [F.min_by(node, F.when(outside if k == 0 else ~outside, F.xxhash64("node", F.lit(turn), F.lit(k))))
              for k in range(1 + DRAWN_CENTRES)]
     centres = placed.groupBy("bucket").agg(F.array_distinct(F.array(*drawn)).alias("centres"))
@@ -198,11 +211,15 @@ def _rare_shingle_pairs(nodes: DataFrame, sets: DataFrame, min_similarity: int)
     return (shorter.alias("x").join(longer.alias("y"), ["shingle", "class"])
             .where("x.component <> y.component AND y.n <= x.reach AND x.n <= y.reach"
                    " AND (x.n < y.n OR x.n = y.n AND x.node < y.node)")
-            .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
+            .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
 
 
 def _links(pairs: DataFrame, sets: DataFrame, min_similarity: int) -> DataFrame:
-    """Those of the pairs ``a, b`` whose full sets are similar enough."""
+    """Those of the pairs ``a, b`` whose full sets are similar enough.
+
+    ``sets`` lies in buckets by node, so only the pairs move, and with them the set of
+    ``a``, which should be the smaller one.
+    """
     of = lambda side: sets.select(F.col("node").alias(side), F.col("shingles").alias(f"set_{side}"))
     common = F.size(F.array_intersect("set_a", "set_b"))
     union = F.size("set_a") + F.size("set_b") - common
@@ -210,16 +227,32 @@ def _links(pairs: DataFrame, sets: DataFrame, min_similarity: int) -> DataFrame:
             .where(100 * common >= min_similarity * union).select("a", "b"))
 
 
-def _merged(components: DataFrame, links: DataFrame) -> DataFrame | None:
-    """``components`` (``node, component``) joined along the links, or None if there are none."""
+def _merged(components: DataFrame, links: DataFrame) -> DataFrame:
+    """``components`` (``node, component``) joined along the links."""
     ends = (links.join(components.toDF("a", "u"), "a").join(components.toDF("b", "v"), "b").select("u", "v"))
     roots = saved(connected_components(saved(ends.distinct(), "component-links")), "merged-components")
-    if roots.isEmpty():
-        return None
     return saved(components.join(roots.toDF("component", "root"), "component", "left")
                  .select("node", F.coalesce("root", "component").alias("component")), "components")
 
 
+def _linked(members: DataFrame, components: DataFrame, sets: DataFrame, min_similarity: int) -> DataFrame:
+    """``components`` after all links between nodes that share a bucket."""
+    t, n, centre_n = F.lit(min_similarity), F.col("n"), F.col("centre.n")
+    smaller = F.struct(n, "node") < F.struct(centre_n, F.col("centre.node"))
+    for turn in range(STAR_TURNS):
+        placed = saved(members.join(components, "node"), "placed-members")
+        pairs = (_candidates(placed, turn).where("component <> centre.component")
+                 .where(100 * F.least(n, centre_n) >= t * F.greatest(n, centre_n))
+                 .select(F.when(smaller, F.col("node")).otherwise(F.col("centre.node")).alias("a"),
+                         F.when(smaller, F.col("centre.node")).otherwise(F.col("node")).alias("b")).distinct())
+        components = _merged(components, _links(pairs, sets, min_similarity))
+    placed = members.join(components, "node")
+    several = (placed.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("open"))
+               .where("open").select("bucket"))
+    unsettled = saved(placed.join(several, "bucket").select("node", "component").distinct(), "unsettled-nodes")
+    return _merged(components, _links(_rare_shingle_pairs(unsettled, sets, min_similarity), sets, min_similarity))
+
+
 def near_duplicates(docs: DataFrame, min_similarity: int = MIN_SIMILARITY, width: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``doc_id, text``.
 
@@ -231,30 +264,16 @@ def near_duplicates(docs: DataFrame, min_similarity: int = MIN_SIMILARITY, width
     """
     sketched = saved(sketches(docs, width, bands_for(min_similarity)), "sketches")
     nodes = sketched.where("node IS NOT NULL").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
-    placed = saved(nodes.select("node", "doc_id", F.explode("bands").alias("bucket")), "bucket-members")
-    sizes = placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+        F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"), F.first("n_shingles").alias("n"))
+    placed = saved(nodes.select("node", "doc_id", "n", F.explode("bands").alias("bucket")), "bucket-members")
+    sizes = placed.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     shared = saved(placed.join(sizes, "bucket"), "shared-buckets")
-    meetings = shared.groupBy("node").agg(F.sum("n").alias("meetings"), F.min("doc_id").alias("doc_id"))
-    meetings = saved(meetings, "candidate-nodes")
-    members = saved(shared.select("node", "bucket").join(meetings.drop("doc_id"), "node"), "candidate-members")
-    sets = saved(_full_sets(docs, meetings, width), "candidate-sets")
-
+    meetings = saved(shared.groupBy("node").agg(F.sum("members").alias("meetings"), F.min("doc_id").alias("doc_id")),
+                     "candidate-nodes")
+    members = saved(shared.select("node", "n", "bucket").join(meetings.drop("doc_id"), "node"), "candidate-members")
     components = meetings.select("node", F.col("node").alias("component"))
-    turn, joined = 0, components
-    while joined is not None or turn == 1:
-        components = components if joined is None else joined
-        placed = saved(members.join(components, "node"), "placed-members")
-        pairs = (_candidates(placed, turn).where("component <> centre.component")
-                 .select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b"))
-                 .distinct())
-        joined = _merged(components, _links(pairs, sets, min_similarity))
-        turn += 1
-    several = (placed.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("open"))
-               .where("open").select("bucket"))
-    unsettled = saved(placed.join(several, "bucket").select("node", "component").distinct(), "unsettled-nodes")
-    joined = _merged(components, _links(_rare_shingle_pairs(unsettled, sets, min_similarity), sets, min_similarity))
-    components = components if joined is None else joined
+    with bucketed(_full_sets(docs, meetings, width), "node", new_work_dir(docs.sparkSession, "candidate-sets")) as sets:
+        components = _linked(members, components, sets, min_similarity)
 
     of_node = saved(nodes.select("node", "doc_id").join(components, "node", "left")
                     .select("node", "doc_id", F.coalesce("component", "node").alias("component")), "nodes")

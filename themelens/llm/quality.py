@@ -9,12 +9,14 @@ probability, which a temperature calibrates on rows kept out of the training.
 
 from __future__ import annotations
 
+import pickle
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,38 +66,52 @@ def context_sums(texts: list[str | None]) -> np.ndarray:
     return sums.reshape(BUCKETS, DIMENSIONS)
 
 
-def corpus_context_sums(docs: DataFrame) -> np.ndarray:
-    """``context_sums`` over the ``text`` of all rows, added up in a tree of tasks.
+def corpus_contexts(docs: DataFrame) -> bytes:
+    """The direction of every bucket's ``context_sums`` over the ``text`` of all rows, as 32-bit floats.
 
-    The sums are whole numbers, so their order makes no difference.
+    Each part of the scan sums up its own texts, and a tree of tasks adds the
+    parts. The sums are whole numbers, so their order makes no difference. An empty
+    table has no directions.
     """
-    def add(batches: Iterator[pa.RecordBatch], of) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((BUCKETS, DIMENSIONS))
+    def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, found = np.zeros((BUCKETS, DIMENSIONS)), False
         for batch in batches:
-            for part in of(batch.column(0)):
-                sums += part
-        yield pa.RecordBatch.from_pydict({"sums": [sums.tobytes()]})
-
-    def tables(column: pa.Array) -> Iterator[np.ndarray]:
-        return (np.frombuffer(v.as_buffer()).reshape(BUCKETS, DIMENSIONS) for v in column)
-
-    # The number of tables follows the cluster's size, not that of the corpus.
-    n = 2 * docs.sparkSession.sparkContext.defaultParallelism
-    parts = docs.select("text").coalesce(n).mapInArrow(
-        lambda batches: add(batches, lambda texts: [context_sums(texts.to_pylist())]), "sums binary")
-    while n > 1:
+            sums, found = sums + context_sums(batch.column(0).to_pylist()), True
+        if found:
+            yield packed(sums)
+
+    def packed(sums: np.ndarray) -> pa.RecordBatch:
+        # Most sums of a small part are 0, which takes next to no room.
+        return pa.RecordBatch.from_pydict({"sums": [zlib.compress(sums.astype("int64").tobytes(), 1)]})
+
+    def add(batches: Iterator[pa.RecordBatch], last: bool = False) -> Iterator[pa.RecordBatch]:
+        sums, found = np.zeros((BUCKETS, DIMENSIONS)), False
+        for batch in batches:
+            for part in batch.column(0):
+                sums += np.frombuffer(zlib.decompress(part.as_py()), "int64").reshape(sums.shape)
+                found = True
+        if found and last:
+            sums /= np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
+            yield pa.RecordBatch.from_pydict({"sums": [sums.astype("float32").tobytes()]})
+        elif found:
+            yield packed(sums)
+
+    parts = saved(docs.select("text").mapInArrow(own, "sums binary"), "context-sums")
+    n = parts.count()
+    while n > MERGED_AT_ONCE:
         n = -(-n // MERGED_AT_ONCE)
-        parts = parts.repartition(n).mapInArrow(lambda batches: add(batches, tables), "sums binary")
-    return np.frombuffer(parts.first().sums).reshape(BUCKETS, DIMENSIONS)
+        parts = parts.repartition(n).mapInArrow(add, "sums binary")
+    merged = parts.repartition(1).mapInArrow(lambda batches: add(batches, last=True), "sums binary").first()
+    return bytes(merged.sums) if merged else bytes(4 * BUCKETS * DIMENSIONS)
 
 
-def word_vectors(sums: np.ndarray) -> np.ndarray:
+def word_vectors(contexts: bytes) -> np.ndarray:
     """Each bucket's own random vector next to its direction in the summed contexts."""
     places, signs = index_vectors()
-    own = np.zeros((BUCKETS, DIMENSIONS))
-    np.add.at(own, (np.arange(BUCKETS)[:, None], places), signs)
-    context = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
-    return np.hstack([own / np.sqrt(NONZERO), context]).astype("float32")
+    vectors = np.zeros((BUCKETS, 2 * DIMENSIONS), "float32")
+    np.add.at(vectors, (np.arange(BUCKETS)[:, None], places), signs / np.sqrt(NONZERO))
+    vectors[:, DIMENSIONS:] = np.frombuffer(contexts, "float32").reshape(BUCKETS, DIMENSIONS)
+    return vectors
 
 
 def pooled(text: str | None, vectors: np.ndarray) -> np.ndarray:
@@ -108,10 +124,9 @@ def pooled(text: str | None, vectors: np.ndarray) -> np.ndarray:
 
 
 @dataclass
-class QualityModel:
-    """Word vectors, the network's two layers, and the temperature of its output."""
+class Network:
+    """How features are scaled, the two layers, and the temperature of the output."""
 
-    vectors: np.ndarray
     centre: np.ndarray
     scale: np.ndarray
     layers: list[np.ndarray]
@@ -125,16 +140,24 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(self.logits(features) / self.temperature, -50, 50)))
 
 
+@dataclass
+class QualityModel:
+    """The words' contexts as a Spark broadcast, and the network; without one every score is a half."""
+
+    contexts: Broadcast
+    network: Network | None
+
+
 def _loss(logits: np.ndarray, labels: np.ndarray) -> float:
     return float(np.mean(np.logaddexp(0, np.where(labels == 1, -logits, logits))))
 
 
-def fit(features: np.ndarray, labels: np.ndarray, vectors: np.ndarray, epochs: int = 60) -> QualityModel:
+def fit(features: np.ndarray, labels: np.ndarray, epochs: int = 60) -> Network:
     """Train on four fifths of the rows, choose the best epoch and the temperature on the rest."""
     random = np.random.default_rng(11)
     order = random.permutation(len(labels))
     held, own = np.split(order, [max(1, len(order) // 5)]) if len(order) > 1 else (order, order)
-    model = QualityModel(vectors, features[own].mean(axis=0), features[own].std(axis=0) + 1e-3, [
+    model = Network(features[own].mean(axis=0), features[own].std(axis=0) + 1e-3, [
         random.normal(0, np.sqrt(2 / features.shape[1]), (features.shape[1], HIDDEN)), np.zeros(HIDDEN),
         random.normal(0, np.sqrt(1 / HIDDEN), HIDDEN), np.zeros(1)])
     x, y = (features - model.centre) / model.scale, labels.astype(float)
@@ -171,9 +194,10 @@ def is_held_out(doc_id: Column) -> Column:
 def train_quality_model(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> QualityModel:
     """Fit on up to ``rows`` labelled documents that are not held out, drawn by a hash of their id.
 
-    The word vectors come from all documents.
+    The word vectors come from all documents. A single task trains on the bounded
+    sample, so its features never reach the driver.
     Takes ``doc_id, text`` and ``doc_id, quality`` (0 or 1); rows with nulls in
-    these are not learned from. Fails if there is no labelled document.
+    these are not learned from.
     """
     chosen = (labels.where("quality IN (0, 1)").where(~is_held_out(F.col("doc_id")))
               .groupBy("doc_id").agg(F.min("quality").alias("quality"))
@@ -182,37 +206,47 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, rows: int = TRAINING
     sample = saved(docs.where("text IS NOT NULL").select("doc_id", "text")
                    .join(F.broadcast(chosen), "doc_id").repartition(8, "doc_id"), "labelled-sample")
 
-    vectors = word_vectors(corpus_context_sums(docs))
+    contexts = docs.sparkSession.sparkContext.broadcast(corpus_contexts(docs))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vectors = word_vectors(contexts.value)
         for batch in batches:
             rows = [pooled(t, vectors).astype("float32").tobytes() for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("quality"), pa.array(rows, pa.binary())],
-                                             names=["quality", "features"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("quality"), pa.array(rows, pa.binary())],
+                                             names=["doc_id", "quality", "features"])
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = list(batches)
+        if batches:
+            # The order of the rows decides what the network learns, so it must not depend on the shuffle.
+            known = pa.Table.from_batches(batches).sort_by([("doc_id", "ascending"), ("features", "ascending")])
+            x = np.frombuffer(b"".join(known.column("features").to_pylist()), "float32").reshape(len(known), -1)
+            network = fit(x.astype("float64"), known.column("quality").to_numpy())
+            yield pa.RecordBatch.from_pydict({"network": [pickle.dumps(vars(network))]})
 
-    known = sample.select("quality", "text").mapInArrow(features, "quality int, features binary").toPandas()
-    if known.empty:
-        raise ValueError("no labelled document to learn from")
-    x = np.frombuffer(b"".join(known["features"]), dtype="float32").reshape(len(known), -1).astype("float64")
-    return fit(x, known["quality"].to_numpy(), vectors)
+    schema = schema_with(sample.select("doc_id"), "quality int, features binary")
+    trained = (sample.select("doc_id", F.col("quality").cast("int").alias("quality"), "text").mapInArrow(features, schema)
+               .repartition(1).mapInArrow(train, "network binary").first())
+    return QualityModel(contexts, Network(**pickle.loads(trained.network)) if trained else None)
 
 
-def with_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``docs`` with the column ``score``, the probability that a text is of good quality.
+def with_quality(docs: DataFrame, model: QualityModel, column: str = "score") -> DataFrame:
+    """``docs`` with one more ``column``, the probability that a text is of good quality.
 
     Every row gets a score; null and empty texts get that of a text without words.
     Only ``text`` is looked at, other columns are kept.
     """
-    schema = schema_with(docs, "score double")
-    sent = docs.sparkSession.sparkContext.broadcast(model)
+    schema = schema_with(docs, f"`{column}` double")
+    contexts, network = model.contexts, model.network
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = sent.value
+        vectors = word_vectors(contexts.value)
         for whole in batches:
             for k in range(0, whole.num_rows, 500):
                 batch = whole.slice(k, 500)
-                x = np.array([pooled(t, model.vectors) for t in batch.column("text").to_pylist()])
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(model.scores(x))], names=schema.names)
+                x = np.array([pooled(t, vectors) for t in batch.column("text").to_pylist()])
+                scores = network.scores(x) if network else np.full(len(x), 0.5)
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], names=schema.names)
 
     return docs.mapInArrow(score, schema)
 

@@ -91,6 +91,18 @@ def _document_sums(docs: DataFrame, common: dict[str, int]) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(add_up, schema)
 
 
+def _most_frequent(counted: DataFrame, n: int) -> DataFrame:
+    """Up to ``n`` rows with the highest ``frequency``, found by a histogram of 32 classes for each doubling."""
+    size_class = F.floor(32 * F.log2("frequency"))
+    least = 1 << 62
+    for row in counted.groupBy(size_class.alias("class")).count().orderBy(F.desc("class")).collect():
+        n -= row["count"]
+        if n < 0:
+            break
+        least = row["class"]
+    return counted.where(size_class >= least)
+
+
 def token_counts(docs: DataFrame, model: bytes, common: int = COMMON_PRETOKENS) -> DataFrame:
     """``doc_id, n_bytes, n_tokens`` for every row of ``doc_id, text``; other columns are ignored.
 
@@ -103,8 +115,7 @@ def token_counts(docs: DataFrame, model: bytes, common: int = COMMON_PRETOKENS)
     counted = saved(docs.select(F.explode_outer(words).alias("rare"))
                     .where("rare IS NOT NULL").groupBy("rare").agg(F.count("*").alias("frequency"))
                     .withColumn("rare_pieces", _piece_counter(model)("rare")), "pretoken-pieces")
-    frequent = (counted.where(F.length("rare") <= COMMON_LENGTH).orderBy(F.desc("frequency"), "rare")
-                .limit(common).select("rare", "rare_pieces").toArrow())
+    frequent = _most_frequent(counted.where(F.length("rare") <= COMMON_LENGTH), common).select("rare", "rare_pieces").toArrow()
     sums = saved(_document_sums(docs, dict(zip(*(c.to_pylist() for c in frequent.columns)))), "document-sums")
     rest = (sums.select("row", F.explode(F.arrays_zip("rare", "n")).alias("x")).select("row", "x.rare", "x.n")
             .join(counted.select("rare", "rare_pieces"), "rare")

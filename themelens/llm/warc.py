@@ -176,8 +176,8 @@ def read_warc(archives: DataFrame, with_payload: bool = False) -> DataFrame:
                             rows = []
                 yield pa.RecordBatch.from_pylist(rows, schema=arrow)
 
-    # Archives are few and large, so they are dealt out one by one.
-    return archives.repartition(F.col("path")).mapInArrow(load, schema)
+    # Archives are few and large, so each gets a task of its own.
+    return archives.repartition(max(1, archives.count())).mapInArrow(load, schema)
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

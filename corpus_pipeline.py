@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from themelens.llm.common import read, saved, tokenizer_file
+from themelens.llm.common import read, saved, tokenizer_file, unused_name
 from themelens.llm.decontaminate import contamination
 from themelens.llm.line_dedup import without_repeated_lines
 from themelens.llm.near_dedup import near_duplicates
@@ -24,12 +24,15 @@ NEAR_DUPLICATE = 80
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that are more likely bad than good, by a classifier trained on ``labels``."""
     model = train_quality_model(docs, read(spark, tables_dir, "labels"))
-    return with_quality(docs, model).where("score >= 0.5").drop("score")
+    score = unused_name(docs, "score")
+    return with_quality(docs, model, score).where(F.col(score) >= 0.5).drop(score)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop lines that a document with a smaller id has as well; ``n_chars`` follows the text."""
-    cleaned = without_repeated_lines(docs).drop("n_lines", "n_dropped")
+    own = {name: unused_name(docs, f"own_{name}") for name in ("n_lines", "n_dropped") if name in docs.columns}
+    cleaned = without_repeated_lines(docs.withColumnsRenamed(own)).drop("n_lines", "n_dropped")
+    cleaned = cleaned.withColumnsRenamed({kept: name for name, kept in own.items()})
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

@@ -9,6 +9,8 @@ by the taxonomy size, never by the data.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -176,3 +178,53 @@ def monthly_theme_prevalence(label_sets: DataFrame, current: DataFrame) -> DataF
             .select("month", "theme", "postings", "month_postings",
                     pct_half_even("postings", "month_postings").alias("pct"))
             .orderBy("month", "theme"))
+
+
+def theme_cube(label_sets: DataFrame, current: DataFrame) -> DataFrame:
+    """Theme shares by board, employer and month of publication, with every subtotal.
+
+    A null stands for a column that a subtotal leaves out; missing boards and
+    employers are ''. A posting lies in one cell of all three, so the subtotals add up
+    cells instead of counting postings again.
+    """
+    keys = ["board", "employer", "month"]
+    places = current.select(F.col("id").alias("job_id"), *(F.coalesce(k, F.lit("")).alias(k) for k in keys[:2]),
+                            F.coalesce(utc_month(F.col("posted_at")), F.lit("")).alias("month"))
+    # The null theme counts the postings themselves.
+    cells = (label_sets.join(places, "job_id")
+             .select(*keys, F.explode(F.array_append("themes", F.lit(None).cast("string"))).alias("theme"))
+             .groupBy(*keys, "theme").agg(F.count("*").alias("n")))
+    subtotals = [[*kept, "theme"] for n in range(4) for kept in combinations(keys, n)]
+    totals = (cells.groupingSets([[F.col(c) for c in kept] for kept in subtotals], *keys, "theme")
+              .agg(F.sum("n").alias("postings")))
+    found = F.collect_list(F.when(F.col("theme").isNotNull(), F.struct("theme", "postings")))
+    return (totals.groupBy(*keys)
+            .agg(F.max(F.when(F.col("theme").isNull(), F.col("postings"))).alias("group_postings"), found.alias("found"))
+            .select(*keys, "group_postings", F.inline("found"))
+            .select(*keys, "theme", "postings", "group_postings", pct_half_even("postings", "group_postings").alias("pct")))
+
+
+def theme_trends(label_sets: DataFrame, current: DataFrame) -> DataFrame:
+    """Each theme's share of every month's postings, its change, and the mean of three months.
+
+    The calendar has every month from the first to the last with a posting and every
+    theme, so a theme that is absent for a month has the share 0, and a month without
+    postings null shares, which means leave out.
+    """
+    month = F.trunc(F.to_date(utc_month(F.col("posted_at")), "yyyy-MM"), "month")
+    dated = label_sets.join(current.select(F.col("id").alias("job_id"), month.alias("month")), "job_id")
+    counted = (dated.select("month", F.explode(F.array_append("themes", F.lit(None).cast("string"))).alias("theme"))
+               .groupBy("month", "theme").agg(F.count("*").alias("n")))
+    months = F.sequence(F.min("month"), F.max("month"), F.expr("INTERVAL 1 MONTH"))
+    calendar = (counted.agg(months.alias("months"), F.collect_set("theme").alias("themes"))
+                .select(F.explode("months").alias("month"), "themes").select("month", F.explode("themes").alias("theme")))
+    of_month = counted.where("theme IS NULL").select("month", F.col("n").alias("month_postings"))
+    by_month = Window.partitionBy("theme").orderBy("month")
+    share = F.try_divide(F.col("postings").cast("double"), F.col("month_postings").cast("double"))
+    return (calendar.join(of_month, "month", "left").join(counted, ["month", "theme"], "left")
+            .select("month", "theme", F.coalesce("n", F.lit(0)).alias("postings"),
+                    F.coalesce("month_postings", F.lit(0)).alias("month_postings"))
+            .withColumn("share", share)
+            .select(F.date_format("month", "yyyy-MM").alias("month"), "theme", "postings", "month_postings", "share",
+                    (F.col("share") - F.lag("share").over(by_month)).alias("change"),
+                    F.avg("share").over(by_month.rowsBetween(-2, 0)).alias("mean_3")))

@@ -111,7 +111,7 @@ def annotation_sheet(sentences: DataFrame, sample: DataFrame) -> DataFrame:
             .orderBy("job_id", "line_id"))
 
 
-def _code_set(col: str):
+def code_set(col: str):
     return F.array_sort(F.array_distinct(F.filter(
         F.transform(F.col(col), lambda c: normalize_label(c)), lambda c: c != F.lit(""))))
 
@@ -133,8 +133,8 @@ def compared_codes(review: DataFrame, log_records: DataFrame) -> DataFrame:
 def review_code_agreement(review: DataFrame, log_records: DataFrame) -> DataFrame:
     """Per reviewed sentence with a log record: human and model code sets, overlap and Jaccard."""
     j = (compared_codes(review, log_records)
-         .withColumn("human", _code_set("codes"))
-         .withColumn("model", _code_set("model_codes")))
+         .withColumn("human", code_set("codes"))
+         .withColumn("model", code_set("model_codes")))
     both = F.size(F.array_intersect("human", "model")).cast("long")
     union = F.size(F.array_union("human", "model"))
     return j.select("record_id", "line_id", "human", "model", both.alias("both"),

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 from themelens.functions.model import REPLY_SCHEMA, call_model_partitions, stand_in_factory
 from themelens.operators import coding as cd
+from themelens.operators import prediction as pn
+from themelens.operators.taxonomy import parent_map
 from themelens.plans import inputs as I
 from themelens.plans.trace_jobs import finished_waves, materialize, path_exists
 from themelens.session import new_work_dir
@@ -168,6 +170,15 @@ def code_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
                               model_name="stand-in")
 
 
+def predict_subthemes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The subthemes that pending sentences probably carry, learned from the coding log."""
+    subthemes = parent_map(I.edges(spark, tables_dir), I.RUN_SUBTHEMES, "code", "subtheme", "last")
+    work = new_work_dir(spark, "predict-subthemes")
+    texts = materialize(pn.labelled_texts(I.records(spark, tables_dir), subthemes), f"{work}/texts")
+    cues = materialize(pn.learn_cues(texts), f"{work}/cues")
+    return pn.predict_subthemes(pending_sentences(spark, tables_dir), texts, cues)
+
+
 def carry_over_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logged codes of every current sentence, found by text where an edit renumbered it."""
     return cd.carry_over_codes(I.sentences(spark, tables_dir), I.records(spark, tables_dir))

@@ -97,6 +97,18 @@ def monthly_theme_prevalence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return co.monthly_theme_prevalence(sets, I.current(spark, tables_dir, ("posted_at",)))
 
 
+def theme_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Theme shares by board, employer and month of publication, with every subtotal."""
+    sets, _ = _sets(spark, tables_dir)
+    return co.theme_cube(sets, I.current(spark, tables_dir, ("board", "employer", "posted_at")))
+
+
+def theme_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each theme's share of postings moves from month to month."""
+    sets, _ = _sets(spark, tables_dir)
+    return co.theme_trends(sets, I.current(spark, tables_dir, ("posted_at",)))
+
+
 # --------------------------------------------------------------------- profiles
 
 def _profile_inputs(spark, tables_dir, clean=None):

@@ -67,6 +67,11 @@ def code_log_quarantine(code_log: DataFrame) -> DataFrame:
                  names)
 
 
+def corrupt_lines(code_log: DataFrame) -> DataFrame:
+    """``written_at, corrupt`` for every log line, blank ones included; ``corrupt`` lines are those in quarantine."""
+    return _parsed(code_log).select("written_at", (~F.col("_blank") & F.col("_v").isNull()).alias("corrupt"))
+
+
 def load_code_log(code_log: DataFrame, strict: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse log lines into ``entry_id, run_id, line_id, sentence, codes`` and the columns in ``keep``.
 

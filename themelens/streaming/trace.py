@@ -13,7 +13,9 @@ micro-batch
    version, with one marker row per posting so that a posting whose new
    version has no rows replaces its old rows too;
 4. optionally moves those postings' theme pair counts from their old label
-   sets to their new ones and writes the new counts table.
+   sets to their new ones and writes the new counts table;
+5. optionally does the same with the counts of category rules, from the stored
+   categories of each posting, so a count falls when a posting loses its match.
 
 Every write goes to the micro-batch's own folder (see
 :mod:`themelens.streaming.store`), so a replayed micro-batch overwrites its
@@ -28,8 +30,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
-from themelens.functions.numbers import pct_half_even
+from themelens.functions.numbers import pct_exact, pct_half_even
 from themelens.operators import cooccurrence as co
+from themelens.operators.categories import category_matches
 from themelens.operators.postings import current_postings
 from themelens.operators.segment import segment_postings
 from themelens.operators.trace import (TRACE_COLUMNS, attach_codes, build_trace, clean_trace,
@@ -42,6 +45,7 @@ from themelens.streaming.store import (BATCH, BUCKET, BUCKETS, before, bucket_of
                                        write_batch)
 
 MARKER = "is_marker"
+CATEGORIES = "array<struct<section: string, category: string>>"
 
 
 def _posting_id_of_line(line_id: F.Column) -> F.Column:
@@ -54,8 +58,10 @@ class TraceStream:
 
     def __init__(self, spark: SparkSession, postings_source: str, log_source: str,
                  code_to_subtheme: DataFrame, subtheme_to_theme: DataFrame, out_dir: str,
-                 files_per_batch: int | None = None, with_pairs: bool = False):
+                 files_per_batch: int | None = None, with_pairs: bool = False,
+                 category_rules: DataFrame | None = None):
         self.spark = spark
+        self.rules = category_rules
         self.out = out_dir
         self.with_pairs = with_pairs
         self.fetches = fetch_stream(spark, postings_source, files_per_batch)
@@ -143,8 +149,55 @@ class TraceStream:
         write_batch(self._rebuild(touched, buckets), f"{self.out}/trace", batch_id, key="job_id")
         if self.with_pairs:
             self._update_pairs(touched, batch_id, buckets)
+        if self.rules is not None:
+            self._update_categories(touched, batch_id, buckets)
         batch.unpersist()
 
+    # --------------------------------------------------------- category counts
+
+    def _update_categories(self, touched: DataFrame, batch_id: int, buckets: list[int] | None) -> None:
+        """Store the touched postings' categories and move the counts by what they gained and lost.
+
+        A posting's state is the list of its categories, null once it has no trace rows.
+        """
+        rows = self.stored_trace(buckets).where((F.col(BATCH) == batch_id) & ~F.col(MARKER)).select(*TRACE_COLUMNS)
+        matches = category_matches(clean_trace(rows, strip=False), self.rules)
+        found = matches.groupBy("job_id").agg(F.collect_set(F.struct("section", "category")).alias("found"))
+        none = F.array().cast(CATEGORIES)
+        new = (rows.select("job_id").distinct().join(found, "job_id", "left")
+               .select("job_id", F.coalesce("found", none).alias("categories")))
+        write_batch(touched.join(new, "job_id", "left"), f"{self.out}/posting_categories", batch_id, key="job_id")
+
+        stored = self._pruned(self._posting_categories(), buckets)
+        old = latest_version(before(stored, batch_id).join(touched, "job_id", "left_semi"), "job_id")
+        moves = (stored.where(F.col(BATCH) == batch_id).withColumn("jobs", F.lit(1))
+                 .unionByName(old.withColumn("jobs", F.lit(-1))).where("categories IS NOT NULL"))
+        # The null category counts the postings themselves.
+        itself = F.lit(None).cast("struct<section: string, category: string>")
+        moved = moves.select(F.explode(F.array_append("categories", itself)).alias("c"), "jobs")
+        counts = (self._latest_categories(batch_id).select("section", "category", "jobs")
+                  .unionByName(moved.select("c.section", "c.category", F.col("jobs").cast("long").alias("jobs")))
+                  .groupBy("section", "category").agg(F.sum("jobs").alias("jobs")))
+        write_batch(counts, f"{self.out}/category_counts", batch_id)
+
+    def _posting_categories(self) -> DataFrame:
+        schema = StructType.fromDDL(f"job_id long, categories {CATEGORIES}")
+        return read_store(self.spark, f"{self.out}/posting_categories", schema, bucketed=True)
+
+    def _latest_categories(self, batch_id: int) -> DataFrame:
+        schema = StructType.fromDDL("section string, category string, jobs long")
+        stored = before(read_store(self.spark, f"{self.out}/category_counts", schema), batch_id)
+        return stored.where(F.col(BATCH) == stored.agg(F.max(BATCH)).scalar())
+
+    def category_prevalence(self) -> DataFrame:
+        """Every rule with its maintained count of postings and their share of all postings."""
+        counts = self._latest_categories(1 << 30)
+        n = F.coalesce(counts.where("category IS NULL").select("jobs").scalar(), F.lit(0))
+        jobs = F.coalesce("jobs", F.lit(0))
+        return (self.rules.select("section", "category")
+                .join(counts.select("section", "category", "jobs"), ["section", "category"], "left")
+                .select("section", "category", jobs.alias("jobs"), pct_exact(jobs, n).alias("pct")))
+
     # ------------------------------------------------------------- pair counts
 
     def _pairs_of(self, trace: DataFrame) -> tuple[DataFrame, DataFrame]:

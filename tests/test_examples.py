@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import sys
+import time
 
 import pytest
 from pyspark import cloudpickle
@@ -12,10 +13,13 @@ from pyspark.sql import functions as F
 from themelens.functions.model import StandInModel
 from themelens.operators import coding as cd
 from themelens.operators import review as rv
+from themelens.operators.taxonomy import audit_taxonomy
 from themelens.operators.vocabulary import code_saturation
 from themelens.plans import coding, inputs, reports, review, trace_jobs
 from themelens.sources.code_log import CorruptLogLineError, load_code_log
-from themelens.sources.taxonomy import BrokenTaxonomyError, require_valid, taxonomy_checks
+from themelens.sources.files import write_csv
+from themelens.sources.taxonomy import (BrokenTaxonomyError, require_valid, taxonomy_checks, taxonomy_document,
+                                        taxonomy_edges)
 
 
 class CountingModel(StandInModel):
@@ -157,3 +161,66 @@ def test_annotation_sheet_query_covers_the_sample(spark, small_dir):
     sentences = inputs.sentences(spark, small_dir)
     expected = rv.annotation_sheet(sentences, rv.sample_jobs(sentences)).collect()
     assert review.annotation_sheet(spark, small_dir).collect() == expected
+
+
+class DyingModel(CountingModel):
+    """Takes its worker down when it meets the word ``fatal``, after the other requests are done."""
+
+    def __call__(self, request: str) -> str:
+        if "fatal" in request:
+            while len(open(self.path).readlines()) < 3:
+                time.sleep(0.1)
+            time.sleep(2)
+            raise SystemExit("made up for the test")
+        return super().__call__(request)
+
+
+def test_finished_batches_of_a_stopped_wave_are_not_sent_again(spark, scratch):
+    sentences = spark.range(200).selectExpr(
+        "id AS job_id", "concat(id, '_0') AS line_id", "0 AS line_no", "if(id = 77, 'fatal', 'Knows python.') AS text")
+    none, path = spark.createDataFrame([], "line_id string"), f"{scratch}/calls"
+    open(path, "w").close()
+    with pytest.raises(Exception):
+        coding.code_sentences_job(spark, sentences, none, f"{scratch}/job", lambda: DyingModel(path))
+    assert len(open(path).readlines()) == 3
+    rows = coding.code_sentences_job(spark, sentences, none, f"{scratch}/job", lambda: CountingModel(path)).collect()
+    assert len(open(path).readlines()) == 4  # only the batch that was lost
+    assert len({r.line_id for r in rows}) == len(rows) == 200
+
+
+def test_groups_of_one_name_are_sized_together(spark):
+    edges = spark.createDataFrame([("t", "A", "x", 0, 0), ("t", "A", "y", 1, 0), ("t", "B", "z", 2, 0)],
+                                  "taxonomy_id string, parent string, member string, group_pos int, member_pos int")
+    groups = edges.select("taxonomy_id", "group_pos", F.col("parent").alias("name"))
+    limits = {"min_groups": 1, "max_groups": 9, "min_size": 2, "max_size": None}
+    found = audit_taxonomy(edges, groups, edges.select("member"), "t", limits)
+    assert [tuple(r) for r in found.collect()] == [("t", "group_size", "B", 1)]
+
+
+def test_written_taxonomy_keeps_free_positions(spark):
+    edges = spark.createDataFrame([("t", "A", "x", 1, 0), ("t", "A", "y", 1, 1), ("t", "B", "z", 3, 0)],
+                                  "taxonomy_id string, parent string, member string, group_pos int, member_pos int")
+    document = taxonomy_document(edges).selectExpr("taxonomy_id", "'subtheme' AS level", "'groups' AS form", "body")
+    assert sorted(map(tuple, taxonomy_edges(document).select(edges.columns).collect())) == sorted(map(tuple, edges.collect()))
+
+
+def test_only_matched_codes_label_a_record(spark):
+    resolved = spark.createDataFrame([(1, 0, "a", "S", "T", True), (1, 1, "b", "", "U", False)],
+                                     "record_id long, code_pos int, code string, subtheme string, theme string, matched boolean")
+    row = rv.annotate_records(spark.createDataFrame([(1,)], "record_id long"), resolved).first()
+    assert (row.subthemes, row.themes) == (["S"], ["T"])
+
+
+def test_filled_sheet_comes_back_as_review_records(spark, scratch, small_dir):
+    # A made-up sheet with everything that a CSV can break.
+    cells = [(7, "7_0", 'say "hi", NA\nnew line', " Git ;; svn, cvs;Git ;", "", "", ""), (7, "7_0", "NA", "", "", "", " n\r\n"),
+             (7, "7_0", "NA", "", "", "", " n\r\n"), (8, "8_1", "", " ; ", "x", "y", "ok")]
+    sheet = spark.createDataFrame(cells, "job_id long, line_id string, text string, code_human string,"
+                                         " subtheme_human string, theme_human string, notes string")
+    write_csv(sheet, f"{scratch}/sheet", bom=True)
+    found = review.import_annotation_sheet_job(spark, f"{scratch}/sheet", f"{scratch}/tables")
+    assert sorted(map(tuple, found.collect())) == [
+        (7, "7_0", "NA", [], " n\r\n"), (7, "7_0", "NA", [], " n\r\n"),
+        (7, "7_0", 'say "hi", NA\nnew line', ["Git", "svn, cvs", "Git"], ""), (8, "8_1", "", [], "ok")]
+    inputs.taxonomies(spark, small_dir).write.parquet(f"{scratch}/tables/taxonomies.parquet")
+    assert review.map_review_records(spark, f"{scratch}/tables").count() == 4

@@ -81,3 +81,38 @@ def test_names_come_from_all_items_over_several_requests(spark, scratch):
     out = induction.assign_codes_to_subthemes_job(spark, _items(spark), scratch,
                                                   stand_in_grouper_factory, propose_batch=2)
     assert {r["subtheme"] for r in out.collect()} == {"Python", "Cloud", "Équipe", "Team"}
+
+
+class ScatteringGrouper(StandInGrouper):
+    """First proposes a group for every third item, later groups by the last digit of an item."""
+
+    def __call__(self, request: str) -> str:
+        head, _, rest = request.partition("\n\nInput:\n")
+        lines = [line.split("\t")[0] for line in rest.split("\n\n")[0].split("\n") if line]
+        many = any(line.startswith("code") for line in lines)
+        name = lambda item: f"group {int(item.split()[1]) // 3}" if many else f"part {int(item.split()[1]) % 16}"
+        if "\n\nGroups:\n" in request:
+            groups = request.split("\n\nGroups:\n")[1].split("\n\n")[0].split("\n")
+            return json.dumps({"assignments": [
+                {"item": item, "group": name(item) if name(item) in groups else groups[0]} for item in lines]})
+        return json.dumps({"groups": [{"name": n, "members": []} for n in dict.fromkeys(map(name, lines))]})
+
+
+def scattering_factory():
+    return ScatteringGrouper()
+
+
+def test_forty_groups_are_repaired_until_the_audit_passes(spark, scratch):
+    items = spark.createDataFrame([(f"code {k}", 10) for k in range(120)], "item string, n long")
+    plain, _ = induction.assign_in_rounds(spark, items, scattering_factory, f"{scratch}/plain")
+    assert plain.count() == 40
+    names, assigned = induction.audited_assignment(spark, items, scattering_factory, f"{scratch}/audited")
+    edges = induction.as_edges(names, assigned, items).selectExpr("'t' AS taxonomy_id", "*")
+    assert induction.audit_induced(edges, items, "t").collect() == []
+
+
+def test_a_taxonomy_beyond_repair_is_an_error(spark, scratch, monkeypatch):
+    monkeypatch.setattr(induction, "REPAIRS", 1)
+    items = spark.createDataFrame([(f"word{k} x", 10) for k in range(70)], "item string, n long")
+    with pytest.raises(induction.TaxonomyAuditError, match="too small"):
+        induction.audited_assignment(spark, items, stand_in_grouper_factory, scratch)

@@ -8,12 +8,14 @@ checkpoint after the third file lands.
 from __future__ import annotations
 
 import os
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 
 from themelens.functions.model import stand_in_factory
 from themelens.plans import coding, inputs, reports, streams, trace_jobs
+from themelens.streaming.activity import hourly_activity_job, hourly_counts
 from themelens.streaming.code_log import stream_code_log_job
 from themelens.streaming.coding import stream_code_sentences_job
 from themelens.streaming.postings import stream_current_postings_job
@@ -139,3 +141,55 @@ def test_last_theme_pair_disappears(spark, odd_dir, scratch, feeds):
     job = streams.trace_stream(spark, postings, log, taxonomies, f"{scratch}/job", with_pairs=True)
     job.run()
     assert job.theme_cooccurrence().collect() == []
+
+
+def test_category_prevalence_resumes(spark, odd_dir, scratch, feeds):
+    postings, log = feeds([0, 1])
+    rules = inputs.category_rules(spark, odd_dir)
+    job = lambda: streams.trace_stream(spark, postings, log, inputs.taxonomies(spark, odd_dir), f"{scratch}/job",
+                                       files_per_batch=1, category_rules=rules)
+    job().run()
+    feeds([2])
+    resumed = job()
+    resumed.run()
+    assert _rows(resumed.category_prevalence()) == _rows(
+        reports.category_prevalence(spark, odd_dir).select("section", "category", "jobs", "pct"))
+
+
+def test_a_category_falls_to_zero_when_its_last_posting_is_edited(spark, small_dir, scratch):
+    at = lambda day: datetime(2025, 1, day)
+    rule = [("skills", "Git", "git", None, None, 1)]
+    rules = spark.createDataFrame(rule, "section string, category string, pattern string, count_text string, rep_pattern string, rule_pos int")
+    fetch = "id long, job_title string, description string, fetched_at timestamp"
+    spark.createDataFrame([(1, "t", "Uses git.", at(1)), (2, "t", "Other.", at(1))], fetch).coalesce(1).write.parquet(f"{scratch}/postings")
+    spark.createDataFrame([(1, "r", at(2), '{"line_id": "1_0", "sentence": "Uses git.", "codes": ["git"]}')],
+                          "entry_id long, run_id string, written_at timestamp, line string").write.parquet(f"{scratch}/log")
+    def counted():
+        job = streams.trace_stream(spark, f"{scratch}/postings", f"{scratch}/log", inputs.taxonomies(spark, small_dir),
+                                   f"{scratch}/job", category_rules=rules)
+        job.run()
+        return [tuple(r) for r in job.category_prevalence().collect()]
+    assert counted() == [("skills", "Git", 1, 50.0)]
+    spark.createDataFrame([(1, "t", "", at(3))], fetch).write.mode("append").parquet(f"{scratch}/postings")
+    assert counted()[0][:3] == ("skills", "Git", 0)
+
+
+def test_hourly_activity_resumes(spark, odd_dir, scratch, feeds):
+    postings, log = feeds([0, 1])
+    hourly_activity_job(spark, postings, log, f"{scratch}/job", files_per_batch=1)
+    feeds([2])
+    found = hourly_activity_job(spark, postings, log, f"{scratch}/job", files_per_batch=1)
+    whole = hourly_counts(inputs.postings(spark, odd_dir), inputs.code_log(spark, odd_dir))
+    assert _rows(found) == _rows(whole)
+    assert found.groupBy().sum("lines").first()[0] == inputs.code_log(spark, odd_dir).count()
+    assert found.groupBy().sum("corrupt_lines").first()[0] == inputs.quarantine(spark, odd_dir).count() > 0
+
+
+def test_hours_late_fetches_and_copies(spark):
+    at = datetime(2025, 1, 20, 5)
+    fetches = spark.createDataFrame(
+        [(1, at, at - timedelta(days=7)), (2, at, at - timedelta(days=7, seconds=1)), (2, at, at - timedelta(days=7, seconds=1)),
+         (1, at - timedelta(seconds=1), at - timedelta(days=1))], "id long, fetched_at timestamp, posted_at timestamp")
+    lines = spark.createDataFrame([(1, "r", at, ""), (2, "r", at, "{broken"), (3, "r", at, "{}")],  # made-up log lines
+                                  "entry_id long, run_id string, written_at timestamp, line string")
+    assert _rows(hourly_counts(fetches, lines)) == [(at - timedelta(hours=1), 1, 0, 0, 0), (at, 2, 1, 3, 1)]

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
+import os
 import re
 import sys
 import time
@@ -171,6 +172,31 @@ class StandInThemes(StandInGrouper):
         return item, next((f"Letters to {end}" for end in "DLR" if initial <= end), "Letters to Z")
 
 
+class StandInIndex(StandInGrouper):
+    """Groups items like the index of a book: by the first letter in which they differ.
+
+    An assignment goes to the longest group name that an item begins with, else to the first.
+    """
+
+    def __call__(self, request: str) -> str:
+        items = [line.split("\t", 1)[0] for line in _section(request, "Input")]
+        groups = sorted(_section(request, "Groups"), key=len, reverse=True)
+        if groups:
+            out = [{"item": item, "group": next((g for g in groups if item.strip().upper().startswith(g)), groups[-1])}
+                   for item in items]
+            return json.dumps({"assignments": out}, ensure_ascii=False)
+        plain = {item: item.strip().upper() for item in items}
+        letters = len(os.path.commonprefix(list(plain.values()))) + 1
+        members: dict[str, list[str]] = {}
+        for item, text in plain.items():
+            members.setdefault(text[:letters].strip(), []).append(item)
+        return json.dumps({"groups": [{"name": k, "members": v} for k, v in members.items()]}, ensure_ascii=False)
+
+
+def stand_in_index_factory() -> Callable[[str], str]:
+    return StandInIndex()
+
+
 def stand_in_grouper_factory() -> Callable[[str], str]:
     return StandInGrouper()
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from themelens.functions.text import normalize_label
+from themelens.functions.text import normalize_label, strip
 from themelens.operators.taxonomy import parent_map
 
 SAMPLE_SIZE = 100
@@ -49,13 +49,13 @@ def resolve_codes(records: DataFrame, edges: DataFrame,
 
 
 def annotate_records(records: DataFrame, resolved: DataFrame) -> DataFrame:
-    """Every record with all its columns plus distinct subthemes and themes in code order."""
+    """Every record with all its columns plus the distinct labels of its matched codes, in code order."""
     def ordered_distinct(col: str):
         return F.array_distinct(F.array_compact(F.transform(
             F.array_sort(F.collect_list(F.struct("code_pos", F.col(col).alias("v")))),
             lambda s: s["v"])))
 
-    labels = (resolved.groupBy("record_id")
+    labels = (resolved.where("matched").groupBy("record_id")
               .agg(ordered_distinct("subtheme").alias("subthemes"),
                    ordered_distinct("theme").alias("themes")))
     empty = F.array().cast("array<string>")
@@ -111,6 +111,18 @@ def annotation_sheet(sentences: DataFrame, sample: DataFrame) -> DataFrame:
             .orderBy("job_id", "line_id"))
 
 
+def sheet_records(sheet: DataFrame) -> DataFrame:
+    """A filled coding sheet, as read from its CSV, as ``job_id, line_id, text, codes, notes``.
+
+    ``codes`` are the pieces of ``code_human`` between semicolons, without outer white
+    space and blanks; order, repeats and case stay. Empty cells give '' or no codes.
+    """
+    cell = lambda name: F.coalesce(name, F.lit("")).alias(name)
+    codes = F.filter(F.transform(F.split(cell("code_human"), ";"), strip), lambda code: code != "")
+    return sheet.select(F.col("job_id").cast("long").alias("job_id"), cell("line_id"), cell("text"), codes.alias("codes"),
+                        cell("notes"))
+
+
 def code_set(col: str):
     return F.array_sort(F.array_distinct(F.filter(
         F.transform(F.col(col), lambda c: normalize_label(c)), lambda c: c != F.lit(""))))

@@ -83,7 +83,7 @@ def audit_taxonomy(edges: DataFrame, groups: DataFrame, expected: DataFrame,
     column ``member``. Findings: ``missing`` (expected, not a member),
     ``invented`` (member not expected), ``repeated`` (member with two or more
     edges), ``group_count`` (number of groups outside the limits) and
-    ``group_size`` (distinct members of a group outside the limits).
+    ``group_size`` (distinct members of all groups with one name outside the limits).
     """
     e = edges.where(F.col("taxonomy_id") == taxonomy_id)
     g = groups.where(F.col("taxonomy_id") == taxonomy_id)
@@ -100,9 +100,9 @@ def audit_taxonomy(edges: DataFrame, groups: DataFrame, expected: DataFrame,
                 .where(F.col("value") >= 2)
                 .select(F.lit("repeated").alias("finding"), F.col("member").alias("subject"),
                         F.col("value").cast("long")))
-    sizes = (g.select("group_pos", "name")
-             .join(e.groupBy("group_pos").agg(F.count_distinct("member").alias("size")),
-                   "group_pos", "left")
+    sizes = (g.select("name").distinct()
+             .join(e.groupBy(F.col("parent").alias("name")).agg(F.count_distinct("member").alias("size")),
+                   "name", "left")
              .select("name", F.coalesce("size", F.lit(0)).alias("size")))
     n_groups = g.agg(F.count(F.lit(1)).alias("value"))
     count_bad = (F.col("value") < limits["min_groups"]) | (F.col("value") > limits["max_groups"])

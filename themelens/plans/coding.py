@@ -23,7 +23,7 @@ from themelens.operators import coding as cd
 from themelens.operators import prediction as pn
 from themelens.operators.taxonomy import parent_map
 from themelens.plans import inputs as I
-from themelens.plans.trace_jobs import finished_waves, materialize, path_exists
+from themelens.plans.trace_jobs import materialize, path_exists, stored_waves
 from themelens.session import new_work_dir
 
 LOG_SCHEMA = "line_id string, sentence string, codes array<string>, run_id string, batch_id string"
@@ -136,13 +136,13 @@ def code_sentences_job(spark: SparkSession, sentences: DataFrame, log_records: D
     nothing and stays pending for the next run.
 
     Requests are sent in waves of about ``wave_batches``, by default 20 for
-    each task that the cluster runs at once; a stopped run repeats at most the
-    requests of the wave it was in. Replies that it stored but did not log are
-    logged first, without calling the model. ``wait_seconds`` is the pause
+    each task that the cluster runs at once. Each batch is a task of its own, whose
+    reply is stored as soon as it is there; replies that a stopped run stored but did
+    not log are logged first, without calling the model again. ``wait_seconds`` is the pause
     after a failed attempt.
     """
     run_id, log_dir = uuid.uuid4().hex[:12], f"{out_dir}/log"
-    for wave in sorted(finished_waves(spark, f"{out_dir}/replies") - finished_waves(spark, log_dir)):
+    for wave in sorted(stored_waves(spark, f"{out_dir}/replies", "part-*") - stored_waves(spark, log_dir)):
         _log_wave(spark, out_dir, wave, run_id)
     done = (log_records.select("line_id")
             .unionByName(appended_log(spark, log_dir).select("line_id")))
@@ -156,8 +156,10 @@ def code_sentences_job(spark: SparkSession, sentences: DataFrame, log_records: D
         wave = f"{run_id}/{k}"
         part = materialize(requests.where(F.pmod(F.xxhash64("batch_id"), F.lit(waves)) == k),
                            f"{out_dir}/requests/{wave}")
-        (part.drop("texts").repartition(slots).mapInPandas(call, REPLY_SCHEMA)
-         .write.parquet(f"{out_dir}/replies/{wave}"))
+        # With the second commit algorithm a finished task's file stays even if the job fails later.
+        (part.drop("texts").repartition(max(1, part.count())).mapInPandas(call, REPLY_SCHEMA)
+         .write.option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+         .parquet(f"{out_dir}/replies/{wave}"))
         _log_wave(spark, out_dir, wave, run_id)
     return (appended_log(spark, log_dir).where(F.col("run_id") == run_id)
             .select("line_id", "sentence", "codes"))

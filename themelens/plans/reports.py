@@ -319,7 +319,7 @@ def category_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     rules, out = I.category_rules(spark, tables_dir), new_work_dir(spark, "category-summary")
     summary = materialize(_category_summary(m, rules, n)[0], f"{out}/_summary")
     _write_sections(summary, rules, out)
-    return summary.drop("rule_pos")
+    return summary.orderBy("section", F.desc("jobs"), "rule_pos").drop("rule_pos")
 
 
 def override_representatives(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from themelens.operators import review as rv
 from themelens.operators import taxonomy as tx
@@ -12,6 +13,7 @@ from themelens.plans import inputs as I
 from themelens.plans.trace_jobs import materialize
 from themelens.session import new_work_dir
 from themelens.sources import files
+from themelens.sources.tables import table_path
 
 
 def resolve_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,6 +76,17 @@ def annotation_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sheet
 
 
+def import_annotation_sheet_job(spark: SparkSession, sheet: str, out_dir: str) -> DataFrame:
+    """Read a filled coding sheet and write its rows as the table ``review_records`` of the folder ``out_dir``.
+
+    The written rows are numbered in ``record_id``, so the review jobs can map and
+    compare them. Returns ``job_id, line_id, text, codes, notes``.
+    """
+    rows = rv.sheet_records(files.read_csv(spark, sheet, ("job_id", "line_id", "text", "code_human", "notes")))
+    records = materialize(rows.withColumn("record_id", F.monotonically_increasing_id()), table_path(out_dir, "review_records"))
+    return records.drop("record_id")
+
+
 def review_code_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Human review codes compared with the latest model codes of the same sentences."""
     return rv.review_code_agreement(I.review_records(spark, tables_dir),

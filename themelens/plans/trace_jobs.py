@@ -62,9 +62,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def finished_waves(spark: SparkSession, base: str) -> set[str]:
-    """The ``run/wave`` folders under ``base`` whose tables were written to the end."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{base}/*/*/_SUCCESS")
+def stored_waves(spark: SparkSession, base: str, file: str = "_SUCCESS") -> set[str]:
+    """The ``run/wave`` folders under ``base`` that hold such a file; by default those written to the end."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{base}/*/*/{file}")
     found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
     return {"/".join(f.getPath().toString().split("/")[-3:-1]) for f in found or []}
 

@@ -71,9 +71,9 @@ SELECT '{taxonomy_id}', 'group_count', NULL, groups FROM document_groups
 WHERE taxonomy_id = '{taxonomy_id}' AND (groups < {min_groups} OR groups > {max_groups})
 UNION ALL
 SELECT '{taxonomy_id}', 'group_size', g.parent, count(DISTINCT e.member)
-FROM all_groups g LEFT JOIN edges e ON e.taxonomy_id = g.taxonomy_id AND e.group_pos = g.group_pos
+FROM all_groups g LEFT JOIN edges e ON e.taxonomy_id = g.taxonomy_id AND e.parent = g.parent
 WHERE g.taxonomy_id = '{taxonomy_id}'
-GROUP BY g.group_pos, g.parent HAVING {size_bad}"""
+GROUP BY g.parent HAVING {size_bad}"""
 
 
 AUDIT_TAXONOMY_SQL = (

@@ -59,19 +59,22 @@ def taxonomy_groups(taxonomies: DataFrame) -> DataFrame:
 
 
 def taxonomy_document(edges: DataFrame) -> DataFrame:
-    """One groups-form JSON document per taxonomy, groups and members in position order."""
+    """One groups-form JSON document per taxonomy, groups and members in position order.
+
+    A position that no edge has, as that of an empty group, gets a group without
+    members, so reading the document gives the same positions.
+    """
     groups = (edges.groupBy("taxonomy_id", "group_pos")
               .agg(F.first("parent").alias("name"),
                    F.array_sort(F.collect_list(F.struct("member_pos", "member"))).alias("_m"))
               .select("taxonomy_id", "group_pos", "name",
                       F.transform("_m", lambda m: m["member"]).alias("members")))
-    docs = (groups.groupBy("taxonomy_id")
-            .agg(F.array_sort(F.collect_list(
-                F.struct("group_pos", F.struct("name", "members").alias("g")))).alias("_g"))
-            .select("taxonomy_id",
-                    F.to_json(F.struct(F.transform("_g", lambda g: g["g"]).alias("groups")))
-                    .alias("body")))
-    return docs
+    at = F.map_from_entries(F.collect_list(F.struct("group_pos", F.struct("name", "members"))))
+    empty = F.struct(F.lit("").alias("name"), F.array().cast("array<string>").alias("members"))
+    return (groups.groupBy("taxonomy_id").agg(at.alias("at"), F.max("group_pos").alias("last"))
+            .select("taxonomy_id", F.to_json(F.struct(F.transform(
+                F.sequence(F.lit(0), "last"), lambda k: F.coalesce(F.try_element_at("at", k), empty))
+                .alias("groups"))).alias("body")))
 
 
 def edges_of(edges: DataFrame, taxonomy_id: str) -> DataFrame:

@@ -17,24 +17,24 @@ from themelens.streaming.code_log import log_stream
 from themelens.streaming.postings import fetch_stream
 from themelens.streaming.store import BATCH, read_store, run_available, write_batch
 
-LATE = "7 days"
+LATE_DAYS = 7
 COUNTS = ("fetches", "late_fetches", "lines", "corrupt_lines")
 
 
-def hourly_counts(fetches: DataFrame, lines: DataFrame, late: str = LATE) -> DataFrame:
+def hourly_counts(fetches: DataFrame, lines: DataFrame, late_days: int = LATE_DAYS) -> DataFrame:
     """``hour`` and the four counts, from batch tables or streams.
 
     Fetches that agree in ``id`` and ``fetched_at`` count once; one made more than
-    ``late`` after ``posted_at`` is late. Hours are in the session's time zone.
+    ``late_days`` after ``posted_at`` is late. Hours are those of UTC.
     """
-    is_late = F.col("fetched_at") > F.col("posted_at") + F.expr(f"INTERVAL {late}")
+    is_late = F.unix_micros("fetched_at") - F.unix_micros("posted_at") > late_days * 86_400_000_000
     one = F.lit(1)
     events = (fetches.dropDuplicates(["id", "fetched_at"])
               .select(F.col("fetched_at").alias("at"), one.alias("fetches"), is_late.cast("int").alias("late_fetches"))
               .unionByName(corrupt_lines(lines).select(F.col("written_at").alias("at"), one.alias("lines"),
                                                        F.col("corrupt").cast("int").alias("corrupt_lines")),
                            allowMissingColumns=True))
-    return (events.groupBy(F.date_trunc("hour", "at").alias("hour"))
+    return (events.groupBy(F.timestamp_seconds(F.floor(F.unix_seconds("at") / 3600) * 3600).alias("hour"))
             .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in COUNTS)))
 
 

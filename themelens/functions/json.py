@@ -15,12 +15,13 @@ def allow_repeated_keys(df: DataFrame) -> DataFrame:
 def json_object(text: Column | str) -> Column:
     """The text as a Variant if it is one whole JSON object, else null.
 
-    Spark's parser stops after the first value and ignores the rest. Put into
-    an array and into an object, the text parses both times only if nothing but
-    white space stands around a single value.
+    Spark's parser stops after the first value and ignores the rest. So the text is
+    parsed as the first element of an array whose second and last is the text's own
+    hash: anything but white space around a single value would break or shift it.
     """
     c = F.col(text) if isinstance(text, str) else text
-    array = F.try_parse_json(F.concat(F.lit("["), c, F.lit("]")))
-    field = F.try_parse_json(F.concat(F.lit('{"v":'), c, F.lit("}")))
-    value = F.try_variant_get(array, "$[0]", "variant")
-    return F.when(field.isNotNull() & F.schema_of_variant(value).startswith("OBJECT"), value)
+    seal = F.xxhash64(c)
+    pair = F.try_parse_json(F.concat(F.lit("["), c, F.lit(","), seal.cast("string"), F.lit("]")))
+    value = F.try_variant_get(pair, "$[0]", "variant")
+    whole = (F.try_variant_get(pair, "$[1]", "long") == seal) & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(whole & F.schema_of_variant(value).startswith("OBJECT"), value)

@@ -396,3 +396,18 @@ def test_exact_duplicates_over_many_parts_and_senders(spark, monkeypatch, docs,
     monkeypatch.setattr("themelens.llm.exact_dedup.PART_BITS", 2)
     monkeypatch.setattr("themelens.llm.exact_dedup.FINGERPRINTS_AT_ONCE", 5)
     test_exact_duplicates(docs, rows, empty)
+
+
+def test_licences_named_in_tags_titles_and_long_sentences(spark):
+    long = "This work is licensed under, " + "as agreed by all of the many people involved, " * 8 + "the MIT License."
+    texts = {"License: MIT": {"MIT"}, "# SPDX-License-Identifier: Apache-2.0": {"Apache-2.0"}, long: {"MIT"},
+             "Intro.\nEclipse Public License 2.0\nMore.": {"EPL-2.0"}, "CC0 1.0 Universal": {"CC0-1.0"},
+             "Boost Software License - Version 1.0 - August 17th, 2003": {"BSL-1.0"},
+             "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, "
+             "compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, "
+             "commercial or non-commercial, and by any means.": {"Unlicense"},
+             # Prose about licences.
+             "The Eclipse Public License 2.0 was discussed at length.": set(), "Er kam\nmit\nihr. Licence fees rose.": set(),
+             "Our driving licence office opens at 2.0 pm under the bridge.": set()}
+    found = license_blocks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [{r.license for r in found if r.doc_id == k} for k in range(len(texts))] == list(texts.values())

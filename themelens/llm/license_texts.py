@@ -32,6 +32,16 @@ TEMPLATES = [
                 "MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
     ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions 1.1. \"Contributor\" means each individual or legal "
                 "entity that creates, contributes to the creation of, or owns Covered Software."),
+    ("EPL-2.0", "Eclipse Public License - v 2.0 THE ACCOMPANYING PROGRAM IS PROVIDED UNDER THE TERMS OF THIS ECLIPSE PUBLIC "
+                "LICENSE (\"AGREEMENT\"). ANY USE, REPRODUCTION OR DISTRIBUTION OF THE PROGRAM CONSTITUTES RECIPIENT'S "
+                "ACCEPTANCE OF THIS AGREEMENT."),
+    ("BSL-1.0", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software "
+                "and accompanying documentation covered by this license (the \"Software\") to use, reproduce, display, "
+                "distribute, execute, and transmit the Software, and to prepare derivative works of the Software, and to "
+                "permit third-parties to whom the Software is furnished to do so"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, "
+                  "publish, use, compile, sell, or distribute this software, either in source code form or as a compiled "
+                  "binary, for any purpose, commercial or non-commercial, and by any means."),
     ("GPL-2.0", _GNU.format("program", "General Public License", "2")),
     ("GPL-3.0", _GNU.format("program", "General Public License", "3")),
     ("LGPL-2.0", _GNU.format("library", "Library General Public License", "2")),
@@ -69,6 +79,10 @@ NAMES = [
     ("LGPL-2.0", _gnu("library general public", "lgpl", "2")),
     ("GPL-2.0", _gnu("general public", "gpl", "2")),
     ("GPL-3.0", _gnu("general public", "gpl", "3")),
+    ("EPL-2.0", r"(?:eclipse public licen[sc]e|epl)\W*(?:version|v)?\W*2\.0"),
+    ("BSL-1.0", r"(?:boost software licen[sc]e|bsl)\W*(?:version|v)?\W*1\.0"),
+    ("Unlicense", r"unlicen[sc]e"),
+    ("CC0-1.0", r"(?:cc\W?0|creative commons zero)(?:\W*(?:version|v)?\W*1\.0)?"),
     _creative_commons("BY", "attribution"),
     _creative_commons("BY-SA", "attribution sharealike"),
     _creative_commons("BY-NC", "attribution noncommercial"),

@@ -5,7 +5,8 @@ that repeats a licence compresses to almost nothing when the licence serves as
 the compressor's dictionary. The templates that save most are then aligned with
 the text word by word, and the closest counts if hardly a word differs where
 they meet; what stands before and after is no difference. Short notices are
-found by the name of a licence after words such as "licensed under".
+found by the name of a licence after words such as "licensed under" or "License:", or
+alone on its line.
 """
 
 from __future__ import annotations
@@ -22,23 +23,25 @@ from themelens.llm.common import read, schema_with
 from themelens.llm.license_texts import NAMES, TEMPLATES
 
 # Every wording has one of these; documents without any are not looked at further.
-KEYWORDS = (r"(?i)licen[sc]|copyright|permission|redistribut"
-            r"|(released|distributed|available|published|provided)\b[^.;]{1,200}\bunder\b")
+KEYWORDS = (r"(?i)licen[sc]|copyright|permission|redistribut|public domain|creative commons|\bcc\W?0\b"
+            r"|(released|distributed|available|published|provided)\b[^.;]+\bunder\b")
 MIN_SAVING = 0.4
 # Words that may be missing or added, as a share of the template's.
 MAX_DIFFERENCE = 0.15
-COMPARED = 8
 # Fewer words than this are no whole licence or longer notice.
 MIN_WORDS = 15
 # Like another number, these make another licence of the same wording.
+TITLE_WORDS = {"the", "version", "v", "universal", "international", "january", "february", "march", "april", "may", "june", "july",
+               "august", "september", "october", "november", "december"}
 TELLING = {"lesser", "library", "affero"}
 
 WORD = re.compile(r"\w+(?:[.-]\w+)*")
 LIST_NUMBER = re.compile(r"(?:^[^\w\n]*|(?<=[.:;])\s+)\(?(?:\d{1,2}|[a-z])[.)](?=\s)", re.M)
 GRANT = re.compile(r"(?<!\bnot\s)(?<!\bnever\s)(?<!\blonger\s)\b(?:licen[sc]ed|released|distributed|available|published|"
-                   r"provided|redistribute|modify)\b(?:[^\w.;]+\w+){0,4}?[^\w.;]+under\b", re.I)
-# The names of a notice stand within so many characters after "under".
-NAMED_WITHIN = 200
+                   r"provided|redistribute|modify)\b(?:[^\w.;]+\w+){0,4}?[^\w.;]+under\b"
+                   r"|\b(?:SPDX-License-Identifier|licen[sc]e)[ \t]*:", re.I)
+# The names of a notice stand in the same sentence.
+SENTENCE_END = re.compile(r"[.;!?]\s|\n\s*\n")
 
 
 def license_words(text: str) -> list[str]:
@@ -108,7 +111,7 @@ class LicenseScanner:
         start, end = places[0][0], places[-1][1]
         words, best = [text[a:b].lower() for a, b in places], None
         savings = [self.saved_bytes(text[start:end], k)[0] for k in range(len(self.given))]
-        for k in sorted(range(len(savings)), key=lambda k: -savings[k])[:COMPARED]:
+        for k in sorted((k for k, saved in enumerate(savings) if saved > 0), key=lambda k: -savings[k]):
             own = self.words[k]
             same = [m for m in SequenceMatcher(None, own, words, autojunk=False).get_matching_blocks() if m.size]
             # Single words that happen to agree far from the rest do not belong to the wording.
@@ -135,8 +138,8 @@ class LicenseScanner:
     def notices(self, text: str) -> Iterator[tuple[int, int, dict]]:
         """The licences that sentences name as those they grant."""
         for grant in GRANT.finditer(text):
-            rest = re.split(r"[.;!?]\s|\n\s*\n", text[grant.end():grant.end() + NAMED_WITHIN], maxsplit=1)[0]
-            stop, taken = grant.end() + len(rest), []
+            end = SENTENCE_END.search(text, grant.end())
+            stop, taken = end.start() if end else len(text), []
             for name, pattern in self.called:
                 for m in pattern.finditer(text, grant.end(), stop):
                     if not any(a < m.end() and m.start() < b for a, b in taken):
@@ -147,11 +150,22 @@ class LicenseScanner:
                         yield grant.start(), m.end(), {"license": name, "saving": saving, "missing": [],
                                                        "added": [w for w in between if w not in ("the", "a")]}
 
+    def titles(self, text: str) -> Iterator[tuple[int, int, dict]]:
+        """Lines that hold nothing but the name of a licence, its version and date."""
+        for name, pattern in self.called:
+            for m in pattern.finditer(text):
+                line = text.rfind("\n", 0, m.start()) + 1, (text.find("\n", m.end()) + 1 or len(text) + 1) - 1
+                around = license_words(text[line[0]:m.start()] + " " + text[m.end():line[1]])
+                # A bare "mit" is a German word.
+                if re.search(r"licen[sc]e|\d", m[0], re.I) and all(w in TITLE_WORDS or w[0].isdigit() for w in around):
+                    saving = max(self.saved_bytes(m[0], k)[1] for k in range(len(self.names)))
+                    yield m.start(), m.end(), {"license": name, "saving": saving, "missing": [], "added": around}
+
     def scan(self, text: str) -> list[dict]:
         """Every licence wording of a text, in order; one inside a longer wording of the same licence is left out."""
         plain = LIST_NUMBER.sub(lambda m: re.sub(r"\S", " ", m[0]), text)
         found = [x for a, b in license_like_runs(plain, self.vocabulary) for x in self.identify(plain, a, b)]
-        for a, b, notice in list(self.notices(text)):
+        for a, b, notice in [*self.notices(text), *self.titles(text)]:
             if not any(a < d and c < b and notice["license"] == x["license"] for c, d, x in found):
                 found.append((a, b, notice))
         return [{"block": text[a:b], **x} for a, b, x in sorted(found, key=lambda x: x[:2])]

@@ -172,6 +172,25 @@ class StandInThemes(StandInGrouper):
         return item, next((f"Letters to {end}" for end in "DLR" if initial <= end), "Letters to Z")
 
 
+class StandInInitials(StandInGrouper):
+    """Groups items by their first letter."""
+
+    @staticmethod
+    def _key(line: str) -> tuple[str, str]:
+        item = line.split("\t", 1)[0]
+        return item, item.strip()[:1].upper()
+
+
+class StandInFifths(StandInGrouper):
+    """Groups items by the remainder of their first letter's place in the alphabet divided by 5."""
+
+    @staticmethod
+    def _key(line: str) -> tuple[str, str]:
+        item = line.split("\t", 1)[0]
+        initial = item.strip()[:1].upper()
+        return item, initial if initial.isdigit() else str((ord(initial) - ord("A") + 1) % 5)
+
+
 class StandInIndex(StandInGrouper):
     """Groups items like the index of a book: by the first letter in which they differ.
 
@@ -203,3 +222,11 @@ def stand_in_grouper_factory() -> Callable[[str], str]:
 
 def stand_in_theme_factory() -> Callable[[str], str]:
     return StandInThemes()
+
+
+def stand_in_initials_factory() -> Callable[[str], str]:
+    return StandInInitials()
+
+
+def stand_in_fifths_factory() -> Callable[[str], str]:
+    return StandInFifths()

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from themelens.functions.json import allow_repeated_keys, json_object
 from themelens.functions.text import collapse_whitespace, empty_strings, newlines_to_spaces, strip
+from themelens.operators.review import code_set
 from themelens.sources.code_log import variant_string_array
 
 BATCH_SIZE = 50
@@ -187,21 +188,29 @@ def reconcile_replies(replies: DataFrame, sentences: DataFrame) -> DataFrame:
                                                            "codes")
 
 
-def merge_coding_replies(log_records: DataFrame, reconciled_ordered: DataFrame) -> DataFrame:
-    """Latest codes per ``line_id``: log records by entry_id, then replies by time, batch, position."""
-    log = (log_records.where(F.col("line_id").isNotNull())
-           .select("line_id", "sentence", "codes", F.lit("log").alias("source"),
-                   F.struct(F.lit(0).alias("src"), F.col("entry_id").alias("e"),
-                            F.lit(None).cast("timestamp").alias("t"),
-                            F.lit(None).cast("string").alias("b"),
-                            F.lit(None).cast("int").alias("p")).alias("_k")))
+def all_records(log_records: DataFrame, reconciled_ordered: DataFrame) -> DataFrame:
+    """Log and reply records as ``line_id, sentence, codes, source, order``, later ones having a larger ``order``.
+
+    Log records come first, by ``entry_id``, then replies by time, batch and position.
+    Records without a ``line_id`` are left out.
+    """
+    log = log_records.select("line_id", "sentence", "codes", F.lit("log").alias("source"),
+                             F.struct(F.lit(0).alias("src"), F.col("entry_id").alias("e"),
+                                      F.lit(None).cast("timestamp").alias("t"),
+                                      F.lit(None).cast("string").alias("b"),
+                                      F.lit(None).cast("int").alias("p")).alias("order"))
     rep = reconciled_ordered.select(
         "line_id", "sentence", "codes", F.lit("reply").alias("source"),
         F.struct(F.lit(1).alias("src"), F.lit(None).cast("long").alias("e"),
                  F.col("sent_at").alias("t"), F.col("batch_id").alias("b"),
-                 F.col("batch_pos").alias("p")).alias("_k"))
-    return (log.unionByName(rep).groupBy("line_id")
-            .agg(F.max_by(F.struct("sentence", "codes", "source"), "_k").alias("r"))
+                 F.col("batch_pos").alias("p")).alias("order"))
+    return log.unionByName(rep).where(F.col("line_id").isNotNull())
+
+
+def merge_coding_replies(log_records: DataFrame, reconciled_ordered: DataFrame) -> DataFrame:
+    """Latest codes per ``line_id``, in the order of :func:`all_records`."""
+    return (all_records(log_records, reconciled_ordered).groupBy("line_id")
+            .agg(F.max_by(F.struct("sentence", "codes", "source"), "order").alias("r"))
             .select("line_id", "r.sentence", "r.codes", "r.source"))
 
 
@@ -250,31 +259,73 @@ def repeated_log_lines(records: DataFrame) -> DataFrame:
             .where(F.col("records") >= 2))
 
 
-def _comparable(text: str) -> Column:
+def comparable_text(text: str) -> Column:
     """A sentence's text without extra white space and closing punctuation."""
     return F.regexp_replace(strip(collapse_whitespace(text)), r"[ .!?]+\z", "")
 
 
-def carry_over_codes(sentences: DataFrame, records: DataFrame) -> DataFrame:
-    """Codes for the current sentences of edited postings: ``job_id, line_id, entry_id, codes, status``.
+def fitting_records(sentences: DataFrame, records: DataFrame) -> DataFrame:
+    """Every sentence with the record that counts for it: ``job_id, line_id, line_no, text, own, record``.
 
-    An edit can renumber sentences, so a record counts for a sentence of its
-    posting with the same text. Status is ``kept`` if it was logged under the
-    sentence's own id, ``moved`` if under another, and ``new``, with no codes,
-    if the sentence must be coded. Own ids go first, then the latest record.
+    An edit can renumber sentences, so a record (``line_id, sentence, codes, order``)
+    fits a sentence of its posting with the same text. Those logged under the sentence's
+    own id (``own``) go first, then the one with the largest ``order``. ``record`` holds
+    ``order`` and ``codes``, and is null if none fits.
     """
     logged = (records.where("line_id IS NOT NULL AND sentence IS NOT NULL")
               .select(F.regexp_extract("line_id", r"(?s)\A(.*)_[^_]*\z", 1).alias("posting"),
-                      _comparable("sentence").alias("same"), F.col("line_id").alias("logged_id"), "entry_id", "codes")
+                      comparable_text("sentence").alias("same"), F.col("line_id").alias("logged_id"), "order", "codes")
               .groupBy("posting", "same", "logged_id")
-              .agg(F.max_by(F.struct("entry_id", "codes"), "entry_id").alias("record")))
+              .agg(F.max_by(F.struct("order", "codes"), "order").alias("record")))
     own = F.coalesce(F.col("logged_id") == F.col("line_id"), F.lit(False))
-    best = (sentences.select("job_id", "line_id", F.col("job_id").cast("string").alias("posting"),
-                             _comparable("text").alias("same"))
+    return (sentences.select("job_id", "line_id", "line_no", "text", F.col("job_id").cast("string").alias("posting"),
+                             comparable_text("text").alias("same"))
             .join(logged, ["posting", "same"], "left")
-            .groupBy("job_id", "line_id")
-            .agg(F.max_by(F.struct(own.alias("own"), "record"), F.struct(own, "record.entry_id")).alias("best")))
-    return best.select("job_id", "line_id", "best.record.entry_id",
-                       F.coalesce("best.record.codes", empty_strings()).alias("codes"),
-                       F.when(F.col("best.record").isNull(), "new").when(F.col("best.own"), "kept")
+            .groupBy("job_id", "line_id", "line_no", "text")
+            .agg(F.max_by(F.struct(own.alias("own"), "record"), F.struct(own, "record.order")).alias("best"))
+            .select("job_id", "line_id", "line_no", "text", "best.own", "best.record"))
+
+
+def carry_over_codes(sentences: DataFrame, records: DataFrame) -> DataFrame:
+    """Codes for the current sentences of edited postings: ``job_id, line_id, entry_id, codes, status``.
+
+    Status is ``kept`` if the record of :func:`fitting_records` was logged under the
+    sentence's own id, ``moved`` if under another, and ``new``, with no codes,
+    if the sentence must be coded.
+    """
+    best = fitting_records(sentences, records.withColumn("order", F.col("entry_id")))
+    return best.select("job_id", "line_id", F.col("record.order").alias("entry_id"),
+                       F.coalesce("record.codes", empty_strings()).alias("codes"),
+                       F.when(F.col("record").isNull(), "new").when(F.col("own"), "kept")
                        .otherwise("moved").alias("status"))
+
+
+def refreshed_codes(sentences: DataFrame, records: DataFrame) -> DataFrame:
+    """Every sentence once, with the codes that count for it: ``job_id, line_id, line_no, text, codes, status``.
+
+    Takes the records of :func:`all_records`. Status is ``coded``, ``empty`` if the record
+    has no codes, or ``pending`` if none fits.
+    """
+    codes = F.coalesce("record.codes", empty_strings())
+    return fitting_records(sentences, records).select(
+        "job_id", "line_id", "line_no", "text", codes.alias("codes"),
+        F.when(F.col("record").isNull(), "pending").when(F.size(codes) == 0, "empty").otherwise("coded").alias("status"))
+
+
+def inconsistent_codings(records: DataFrame) -> DataFrame:
+    """Texts that were coded in different ways: ``text, records, codings, main_codes, main_records``.
+
+    Texts are compared as in :func:`comparable_text`, codings as sets of normalised codes; no
+    codes is a coding too. ``main_codes`` is the most frequent coding, at a tie the first
+    in order. Records are counted per text and coding before texts meet, so that
+    boilerplate does not gather in one task.
+    """
+    codings = (records.where("sentence IS NOT NULL")
+               .groupBy(comparable_text("sentence").alias("text"), code_set("codes").alias("codes"))
+               .agg(F.count("*").alias("n")))
+    return (codings.groupBy("text")
+            .agg(F.sum("n").alias("records"), F.count("*").alias("codings"),
+                 F.min_by(F.struct("codes", "n"), F.struct(-F.col("n"), "codes")).alias("main"))
+            .where(F.col("codings") > 1)
+            .select("text", "records", "codings", F.col("main.codes").alias("main_codes"),
+                    F.col("main.n").alias("main_records")))

@@ -9,8 +9,10 @@ by the taxonomy size, never by the data.
 
 from __future__ import annotations
 
+import math
 from itertools import combinations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -228,3 +230,25 @@ def theme_trends(label_sets: DataFrame, current: DataFrame) -> DataFrame:
             .select(F.date_format("month", "yyyy-MM").alias("month"), "theme", "postings", "month_postings", "share",
                     (F.col("share") - F.lag("share").over(by_month)).alias("change"),
                     F.avg("share").over(by_month.rowsBetween(-2, 0)).alias("mean_3")))
+
+
+def subtheme_bundles(label_sets: DataFrame, least_percent: float = 1.0, smallest: int = 3) -> DataFrame:
+    """Sets of at least ``smallest`` subthemes that ``least_percent`` of all postings carry together.
+
+    ``label_sets`` has one row per posting. Frequent-pattern growth finds the sets of every
+    size without listing candidates. ``lift`` compares the set's share with the product
+    of its subthemes' own shares.
+    """
+    n = label_sets.count()
+    least = max(1, math.ceil(least_percent * n / 100))
+    # Half a posting less keeps rounding from asking for one too many.
+    found = FPGrowth(itemsCol="subthemes", minSupport=(least - 0.5) / max(n, 1)).fit(label_sets.select("subthemes")).freqItemsets
+    sets = found.select(F.array_sort("items").alias("subthemes"), F.col("freq").alias("postings"))
+    alone = sets.where(F.size("subthemes") == 1).select(F.col("subthemes")[0].alias("subtheme"), F.col("postings").alias("own"))
+    # A set has as many rows here as subthemes.
+    expected = (sets.where(F.size("subthemes") >= smallest).select("*", F.explode("subthemes").alias("subtheme"))
+                .join(alone, "subtheme").groupBy("subthemes", "postings")
+                .agg(F.array_sort(F.collect_list("own")).alias("own")))
+    product = F.aggregate("own", F.lit(1.0), lambda share, own: share * own / n)
+    return expected.select(F.array_join("subthemes", " + ").alias("bundle"), "subthemes", "postings",
+                           (F.col("postings") / n / product).alias("lift"))

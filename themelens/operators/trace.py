@@ -2,8 +2,8 @@
 
 The trace is the fact table every report reads. Building it takes one
 shuffle join of sentences with log records on ``line_id``; the two taxonomy
-lookups are small dimension tables that are broadcast after a size check, so
-rows with a null or very common code never meet in one reducer.
+lookups are small dimension tables, which adaptive execution broadcasts by their
+measured size.
 """
 
 from __future__ import annotations
@@ -34,20 +34,21 @@ def attach_codes(sentences: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def build_trace(attached: DataFrame, code_to_subtheme: DataFrame,
-                subtheme_to_theme: DataFrame) -> DataFrame:
+                subtheme_to_theme: DataFrame, keep: tuple[str, ...] = ("entry_id",)) -> DataFrame:
     """One row per code (``code_pos`` 0-based, repeats kept); empty codes give one null row.
 
     ``code_to_subtheme`` has columns ``code, subtheme``; ``subtheme_to_theme``
     has ``subtheme, theme``. Codes match exactly, without trimming or case folding.
+    ``keep`` names further columns of ``attached`` to carry onto every row.
     """
-    require_columns(attached, ("job_id", "line_id", "line_no", "text", "entry_id", "codes"),
+    require_columns(attached, ("job_id", "line_id", "line_no", "text", *keep, "codes"),
                     "attached codes")
-    rows = attached.select("job_id", "line_id", "line_no", "entry_id",
+    rows = attached.select("job_id", "line_id", "line_no", *keep,
                            F.col("text").alias("sentence"),
                            F.posexplode_outer("codes").alias("code_pos", "code"))
     rows = rows.join(code_to_subtheme.select("code", "subtheme"), "code", "left")
     rows = rows.join(subtheme_to_theme.select("subtheme", "theme"), "subtheme", "left")
-    return rows.select("job_id", "line_id", "line_no", "entry_id",
+    return rows.select("job_id", "line_id", "line_no", *keep,
                        F.col("code_pos").cast("int"), "sentence", "code", "subtheme", "theme")
 
 

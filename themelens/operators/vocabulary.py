@@ -129,3 +129,66 @@ def code_saturation(records: DataFrame) -> DataFrame:
     # One row a month reaches this window.
     so_far = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
     return months.withColumn("total_codes", F.sum("new_codes").over(so_far))
+
+
+# Codes above this length are rare; they meet by any piece of three characters.
+LONG_CODE = 48
+
+
+def _pieces(codes: DataFrame) -> DataFrame:
+    """Each code cut into one piece more than the edits it allows, so that one piece stays whole in any similar code."""
+    cut = (codes.where("length >= 4").withColumnsRenamed({"code": "longer", "n": "n_longer"})
+           .select("longer", "n_longer", F.expr("length AS of_length"), F.expr("int(length div 4) AS edits"))
+           .select("*", F.expr("explode(sequence(0, edits)) AS k")))
+    usual = cut.where(F.col("of_length") <= LONG_CODE).select(
+        "*", F.expr("k * of_length div (edits + 1) AS start"), F.expr("(k + 1) * of_length div (edits + 1) AS stop"))
+    long = cut.where(F.col("of_length") > LONG_CODE).select("*", F.expr("3 * k AS start"), F.expr("3 * k + 3 AS stop"))
+    key = F.struct(F.when(F.col("of_length") <= LONG_CODE, F.col("of_length")).otherwise(0).alias("of"),
+                   F.when(F.col("of_length") <= LONG_CODE, F.col("k")).otherwise(0).alias("k"),
+                   F.expr("substring(longer, int(start + 1), int(stop - start))").alias("piece"))
+    return usual.unionByName(long).select("longer", "n_longer", "of_length", "edits", key.alias("key"))
+
+
+def _probes(codes: DataFrame) -> DataFrame:
+    """Where a code may hold a piece of a code that is as long or longer.
+
+    If piece ``k`` is the first that stays whole with as many edits before it as pieces,
+    it moves by at most ``k`` places from the start and by at most ``edits - k`` from the end.
+    """
+    codes = codes.withColumnsRenamed({"code": "shorter", "n": "n_shorter"})
+    usual = (codes.where(F.col("length") <= LONG_CODE)
+             .select("*", F.expr(f"explode(sequence(length, int(least(length + length div 3, {LONG_CODE})))) AS of"))
+             .where("of >= 4").select("*", F.expr("int(of div 4) AS edits"))
+             .select("*", F.expr("explode(sequence(0, edits)) AS k"))
+             .select("*", F.expr("k * of div (edits + 1) AS start"), F.expr("(k + 1) * of div (edits + 1) AS stop"))
+             .select("*", F.expr("greatest(0, start - k, start + length - of - edits + k) AS low"),
+                     F.expr("least(length - stop + start, start + k, start + length - of + edits - k) AS high"))
+             .where("low <= high").select("*", F.expr("explode(sequence(low, high)) AS at"))
+             .select("shorter", "n_shorter", "length", F.struct(
+                 "of", "k",
+                 F.expr("substring(shorter, int(at + 1), int(stop - start))").alias("piece")).alias("key")))
+    long = (codes.where(F.expr(f"length + length div 3 > {LONG_CODE}"))
+            .select("*", F.expr("explode(sequence(1, length - 2)) AS at"))
+            .select("shorter", "n_shorter", "length", F.struct(
+                F.lit(0).alias("of"), F.lit(0).alias("k"), F.expr("substring(shorter, at, 3)").alias("piece")).alias("key")))
+    return usual.unionByName(long)
+
+
+def similar_codes(freq: DataFrame) -> DataFrame:
+    """Pairs of codes that differ by at most a quarter of the longer one's characters.
+
+    Takes ``code, n``; codes are normalised first. ``distance`` counts characters to
+    insert, delete or replace. Codes are compared only where a piece of one occurs at
+    about the same place in the other, which every such pair has in common, so none is
+    missed and the vocabulary is never paired with itself.
+    """
+    codes = (freq.groupBy(normalize_label("code").alias("code")).agg(F.sum("n").alias("n"))
+             .where("code != ''").withColumn("length", F.length("code")))
+    first = F.col("longer") < F.col("shorter")
+    pairs = (_pieces(codes).join(_probes(codes), "key")
+             .where(F.expr("length < of_length AND of_length - length <= edits OR length = of_length AND longer < shorter"))
+             .select("longer", "shorter", "n_longer", "n_shorter", F.expr("levenshtein(longer, shorter, edits)").alias("distance"))
+             .where("distance >= 0").distinct())
+    return pairs.select(F.least("longer", "shorter").alias("code_a"), F.greatest("longer", "shorter").alias("code_b"), "distance",
+                        F.when(first, F.col("n_longer")).otherwise(F.col("n_shorter")).alias("n_a"),
+                        F.when(first, F.col("n_shorter")).otherwise(F.col("n_longer")).alias("n_b"))

@@ -25,6 +25,7 @@ from themelens.operators.taxonomy import parent_map
 from themelens.plans import inputs as I
 from themelens.plans.trace_jobs import materialize, path_exists, stored_waves
 from themelens.session import new_work_dir
+from themelens.sources.files import write_csv
 
 LOG_SCHEMA = "line_id string, sentence string, codes array<string>, run_id string, batch_id string"
 REQUEST_SCHEMA = "batch_id string, line_ids array<string>, request string, texts array<string>"
@@ -184,3 +185,31 @@ def predict_subthemes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def carry_over_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logged codes of every current sentence, found by text where an edit renumbered it."""
     return cd.carry_over_codes(I.sentences(spark, tables_dir), I.records(spark, tables_dir))
+
+
+def inconsistent_codings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sentence texts that were coded differently in different places, with their usual coding."""
+    return cd.inconsistent_codings(I.records(spark, tables_dir))
+
+
+def suspect_codings_job(records: DataFrame, out_dir: str) -> DataFrame:
+    """Which log records have codes that probably don't fit their text: ``entry_id, line_id, suspect``.
+
+    Writes the suspects with their codes and the expected ones to ``out_dir/review_sheet``, as
+    CSV for reviewers.
+    """
+    coded = materialize(pn.coded_texts(records), f"{out_dir}/coded")
+    texts = materialize(pn.label_shares(coded), f"{out_dir}/texts")
+    cues = materialize(pn.learn_cues(texts), f"{out_dir}/cues")
+    judged = materialize(pn.suspect_codings(coded, texts, cues), f"{out_dir}/judged")
+    joined = lambda c: F.array_join(c, "; ").alias(c)
+    write_csv(judged.where("suspect").select("entry_id", "line_id", F.col("text").alias("sentence"),
+                                             joined("labels"), joined("expected")),
+              f"{out_dir}/review_sheet", [(c, c) for c in ("entry_id", "line_id", "sentence")]
+              + [("labels", "codes"), ("expected", "expected_codes")], order_by=["entry_id"], single_file=False)
+    return judged.select("entry_id", "line_id", "suspect")
+
+
+def suspect_codings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of the coding log whose codes probably don't fit their text."""
+    return suspect_codings_job(I.records(spark, tables_dir), new_work_dir(spark, "suspect-codings"))

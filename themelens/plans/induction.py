@@ -13,13 +13,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from themelens.functions.model import stand_in_grouper_factory, stand_in_index_factory, stand_in_theme_factory
+from themelens.functions.model import REPLY_SCHEMA, stand_in_grouper_factory, stand_in_index_factory, stand_in_theme_factory
 from themelens.functions.text import is_blank
 from themelens.operators import induction as ind
 from themelens.operators import taxonomy as tx
 from themelens.operators import vocabulary as vo
 from themelens.plans import inputs as I
-from themelens.plans.trace_jobs import materialize
+from themelens.plans.trace_jobs import materialize, path_exists
 from themelens.session import new_work_dir
 from themelens.sources.taxonomy import taxonomy_document
 
@@ -38,6 +38,23 @@ class TaxonomyAuditError(RuntimeError):
     """Raised when a taxonomy still fails its audit after all repairs."""
 
 
+def stored_replies(requests: DataFrame, model: Callable[[], Callable], path: str, model_name: str = "model") -> DataFrame:
+    """The model's replies to ``requests``, kept under ``path``.
+
+    Each request is a task whose reply is stored at once. Requests that a stopped run had
+    answered there are not sent again.
+    """
+    spark, same = requests.sparkSession, ["batch_id", "line_ids"]
+    requests = materialize(requests, f"{path}-requests")
+    todo = requests
+    if path_exists(spark, path):
+        todo = requests.join(spark.read.schema(REPLY_SCHEMA).parquet(path).select(*same), same, "left_anti")
+    # With the second commit algorithm a finished task's file stays even if the job fails later.
+    (ind.call_model(todo, model, model_name=model_name, partitions=max(1, todo.count())).write.mode("append")
+     .option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(path))
+    return spark.read.schema(REPLY_SCHEMA).parquet(path).join(requests.select(*same), same, "left_semi")
+
+
 def propose_names(items: DataFrame, model: Callable[[], Callable], out_dir: str, limits: dict,
                   batch_size: int = ind.PROPOSE_BATCH, model_name: str = "model") -> DataFrame:
     """Group names that every item had a part in: ``name, group_pos``.
@@ -49,8 +66,7 @@ def propose_names(items: DataFrame, model: Callable[[], Callable], out_dir: str,
     while True:
         requests = ind.proposal_requests(items, ind.PROPOSAL_PROMPT.format(**limits), batch_size,
                                          salt=f"p{level}-")
-        replies = materialize(ind.call_model(requests, model, model_name=model_name),
-                              f"{out_dir}/proposals/level={level}")
+        replies = stored_replies(requests, model, f"{out_dir}/proposals/level_{level}", model_name)
         names = materialize(ind.proposed_names(replies), f"{out_dir}/names/level={level}")
         if replies.select("batch_id").distinct().count() <= 1:
             return names
@@ -85,10 +101,7 @@ def place_items(spark: SparkSession, items: DataFrame, names: DataFrame, model:
     left, todo, r = items.count(), items, 0
     while left:
         requests = ind.assignment_requests(todo, names, batch_size=batch_size, salt=f"r{r}-")
-        replies = materialize(
-            ind.call_model(requests, model, model_name=model_name,
-                           partitions=spark.sparkContext.defaultParallelism),
-            f"{out_dir}/replies/round={r}")
+        replies = stored_replies(requests, model, f"{out_dir}/replies/round_{r}", model_name)
         placed = materialize(ind.assignments(replies, names).withColumn("round", F.lit(r)),
                              f"{out_dir}/assigned/round_{r}")
         assigned = assigned.unionByName(placed)

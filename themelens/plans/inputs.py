@@ -37,8 +37,12 @@ def current(spark: SparkSession, tables_dir: str,
 
 def sentences(spark: SparkSession, tables_dir: str, with_title: bool = True) -> DataFrame:
     """Sentences of the current postings; without title the scan skips ``job_title``."""
-    keep = ("job_title", "description") if with_title else ("description",)
-    return segment_postings(current_postings(postings(spark, tables_dir), keep))
+    return sentences_of(postings(spark, tables_dir), with_title)
+
+
+def sentences_of(postings: DataFrame, with_title: bool = True) -> DataFrame:
+    """Sentences of the latest fetches in a postings feed."""
+    return segment_postings(current_postings(postings, ("job_title", "description") if with_title else ("description",)))
 
 
 def code_log(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -103,6 +103,12 @@ def theme_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     return co.theme_cube(sets, I.current(spark, tables_dir, ("board", "employer", "posted_at")))
 
 
+def subtheme_bundles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Combinations of three or more subthemes that at least 1 percent of the postings carry."""
+    sets, _ = _sets(spark, tables_dir)
+    return co.subtheme_bundles(sets)
+
+
 def theme_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How each theme's share of postings moves from month to month."""
     sets, _ = _sets(spark, tables_dir)

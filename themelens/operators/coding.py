@@ -264,8 +264,8 @@ def comparable_text(text: str) -> Column:
     return F.regexp_replace(strip(collapse_whitespace(text)), r"[ .!?]+\z", "")
 
 
-def fitting_records(sentences: DataFrame, records: DataFrame) -> DataFrame:
-    """Every sentence with the record that counts for it: ``job_id, line_id, line_no, text, own, record``.
+def fitting_records(sentences: DataFrame, records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every sentence with the record that counts for it: ``job_id, line_id, own, record`` and the columns in ``keep``.
 
     An edit can renumber sentences, so a record (``line_id, sentence, codes, order``)
     fits a sentence of its posting with the same text. Those logged under the sentence's
@@ -278,12 +278,12 @@ def fitting_records(sentences: DataFrame, records: DataFrame) -> DataFrame:
               .groupBy("posting", "same", "logged_id")
               .agg(F.max_by(F.struct("order", "codes"), "order").alias("record")))
     own = F.coalesce(F.col("logged_id") == F.col("line_id"), F.lit(False))
-    return (sentences.select("job_id", "line_id", "line_no", "text", F.col("job_id").cast("string").alias("posting"),
+    return (sentences.select("job_id", "line_id", *keep, F.col("job_id").cast("string").alias("posting"),
                              comparable_text("text").alias("same"))
             .join(logged, ["posting", "same"], "left")
-            .groupBy("job_id", "line_id", "line_no", "text")
+            .groupBy("job_id", "line_id", *keep)
             .agg(F.max_by(F.struct(own.alias("own"), "record"), F.struct(own, "record.order")).alias("best"))
-            .select("job_id", "line_id", "line_no", "text", "best.own", "best.record"))
+            .select("job_id", "line_id", *keep, "best.own", "best.record"))
 
 
 def carry_over_codes(sentences: DataFrame, records: DataFrame) -> DataFrame:
@@ -307,7 +307,7 @@ def refreshed_codes(sentences: DataFrame, records: DataFrame) -> DataFrame:
     has no codes, or ``pending`` if none fits.
     """
     codes = F.coalesce("record.codes", empty_strings())
-    return fitting_records(sentences, records).select(
+    return fitting_records(sentences, records, ("line_no", "text")).select(
         "job_id", "line_id", "line_no", "text", codes.alias("codes"),
         F.when(F.col("record").isNull(), "pending").when(F.size(codes) == 0, "empty").otherwise("coded").alias("status"))
 

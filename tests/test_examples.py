@@ -224,3 +224,14 @@ def test_filled_sheet_comes_back_as_review_records(spark, scratch, small_dir):
         (7, "7_0", 'say "hi", NA\nnew line', ["Git", "svn, cvs", "Git"], ""), (8, "8_1", "", [], "ok")]
     inputs.taxonomies(spark, small_dir).write.parquet(f"{scratch}/tables/taxonomies.parquet")
     assert review.map_review_records(spark, f"{scratch}/tables").count() == 4
+
+
+def test_fast_model_needs_few_waves_and_tasks(spark, scratch):
+    sentences = spark.range(60_000).selectExpr("id AS job_id", "concat(id, '_0') AS line_id", "0 AS line_no",
+                                               "'Knows python.' AS text")
+    none, path = spark.createDataFrame([], "line_id string"), f"{scratch}/calls"
+    rows = coding.code_sentences_job(spark, sentences, none, f"{scratch}/job", lambda: CountingModel(path))
+    assert rows.select("line_id").distinct().count() == rows.count() == 60_000
+    assert len(open(path).readlines()) == spark.read.parquet(*glob.glob(f"{scratch}/job/batches/*")).count() <= 1_202
+    assert len(glob.glob(f"{scratch}/job/replies/*/*")) <= 5
+    assert len(glob.glob(f"{scratch}/job/replies/*/*/part-*")) < 600

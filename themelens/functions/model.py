@@ -79,11 +79,12 @@ def _is_json_object(text: str | None) -> bool:
 
 
 def call_model_partitions(factory: Callable[[], Callable[[str], str]], attempts: int = 2,
-                          wait_seconds: float = 0.0, model_name: str = "model"):
+                          wait_seconds: float = 0.0, model_name: str = "model", with_texts: bool = False):
     """A ``mapInPandas`` function: one output row per attempt, in the replies table's shape.
 
     An attempt fails when the call raises or the reply is not a JSON object;
-    a batch stops after its first success or after ``attempts`` attempts.
+    a batch stops after its first success or after ``attempts`` attempts. ``with_texts``
+    hands the request's ``texts`` on with the successful attempt.
     """
     import pandas as pd
 
@@ -91,8 +92,9 @@ def call_model_partitions(factory: Callable[[], Callable[[str], str]], attempts:
         model = factory()
         for pdf in batches:
             rows = []
-            for batch_id, line_ids, request in zip(pdf["batch_id"], pdf["line_ids"],
-                                                   pdf["request"]):
+            texts_of = pdf["texts"] if with_texts else [None] * len(pdf)
+            for batch_id, line_ids, request, texts in zip(pdf["batch_id"], pdf["line_ids"],
+                                                          pdf["request"], texts_of):
                 for attempt in range(1, attempts + 1):
                     sent_at = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
                     reply, error = None, None
@@ -104,11 +106,13 @@ def call_model_partitions(factory: Callable[[], Callable[[str], str]], attempts:
                                  "model": model_name, "line_ids": list(line_ids),
                                  "reply": reply, "error": error})
                     if error is None and _is_json_object(reply):
+                        if with_texts:
+                            rows[-1]["texts"] = list(texts)
                         break
                     if wait_seconds:
                         time.sleep(wait_seconds)
-            yield pd.DataFrame(rows, columns=["batch_id", "attempt", "sent_at", "model",
-                                              "line_ids", "reply", "error"])
+            yield pd.DataFrame(rows, columns=["batch_id", "attempt", "sent_at", "model", "line_ids",
+                                              "reply", "error"] + ["texts"] * with_texts)
 
     return run
 

@@ -48,7 +48,12 @@ def request_line(line_id: Column, text: Column) -> Column:
 
 def assign_batches(pending: DataFrame, batch_size: int = BATCH_SIZE,
                    bucket_rows: int = BUCKET_ROWS) -> DataFrame:
-    """Add ``batch_id`` and ``batch_pos``: batches of 1 to ``batch_size`` sentences.
+    """Add ``batch_id`` and ``batch_pos``: batches of 1 to ``batch_size`` sentences."""
+    return _bucketed_batches(pending, batch_size, bucket_rows).drop("_bucket")
+
+
+def _bucketed_batches(pending: DataFrame, batch_size: int, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+    """The batches of :func:`assign_batches` with the ``_bucket`` that each lies in.
 
     Sentences are hashed into buckets sized from the pending count and
     numbered by ``line_id`` within each bucket, so the same input always gives
@@ -64,7 +69,7 @@ def assign_batches(pending: DataFrame, batch_size: int = BATCH_SIZE,
                 "b%05d-%07d", F.col("_bucket").cast("int"),
                 F.floor(F.col("_rn") / F.lit(batch_size)).cast("int")))
             .withColumn("batch_pos", (F.col("_rn") % F.lit(batch_size)).cast("int"))
-            .drop("_bucket", "_rn"))
+            .drop("_rn"))
 
 
 def batch_requests(pending: DataFrame, prompt: str = DEFAULT_PROMPT,
@@ -73,17 +78,15 @@ def batch_requests(pending: DataFrame, prompt: str = DEFAULT_PROMPT,
 
     ``with_texts`` adds the sentences' ``texts`` in the order of ``line_ids``.
     """
-    batched = assign_batches(pending, batch_size)
-    grouped = (batched.groupBy("batch_id")
-               .agg(F.array_sort(F.collect_list(
-                   F.struct("batch_pos", "line_id", *["text"] * with_texts,
-                            request_line(F.col("line_id"), F.col("text")).alias("l"))))
-                    .alias("_b")))
+    # Rows lie together by bucket already, so grouping by it too moves nothing again.
+    grouped = (_bucketed_batches(pending, batch_size).groupBy("_bucket", "batch_id")
+               .agg(F.array_sort(F.collect_list(F.struct("batch_pos", "line_id", "text"))).alias("_b")))
     return grouped.select(
         "batch_id",
         F.transform("_b", lambda b: b["line_id"]).alias("line_ids"),
         F.concat(F.lit(prompt), F.lit("\n\nInput:\n"),
-                 F.array_join(F.transform("_b", lambda b: b["l"]), "\n")).alias("request"),
+                 F.array_join(F.transform("_b", lambda b: request_line(b["line_id"], b["text"])), "\n"))
+        .alias("request"),
         *[F.transform("_b", lambda b: b["text"]).alias("texts")] * with_texts)
 
 
@@ -165,16 +168,17 @@ def _first_success(replies: DataFrame) -> DataFrame:
             .select("batch_id", "a.attempt", "a.sent_at", "a.line_ids", "a.items"))
 
 
-def reconcile_with_order(replies: DataFrame, sentences: DataFrame) -> DataFrame:
-    """Reconciled records plus ``sent_at`` and ``batch_pos`` for ordering against the log."""
-    first = _first_success(replies)
-    rows = (first.select("batch_id", "sent_at", "items",
-                         F.posexplode("line_ids").alias("batch_pos", "_id"))
+def _requested_lines(successes: DataFrame, *keep: str) -> DataFrame:
+    """One row per requested id of each successful reply, with its item in ``_item``."""
+    return (successes.select("batch_id", "sent_at", "items", *keep,
+                             F.posexplode("line_ids").alias("batch_pos", "_id"))
             .withColumn("line_id", strip("_id"))
             .withColumn("_item", F.try_element_at(
                 F.filter("items", lambda x: x["line_id"] == F.col("line_id")), F.lit(1))))
-    known = sentences.select("line_id", strip(newlines_to_spaces("text")).alias("_src"))
-    rows = rows.join(known, "line_id", "left")
+
+
+def _as_records(rows: DataFrame) -> DataFrame:
+    """Records of requested lines; ``_src`` is the text of one whose item has no sentence."""
     return rows.select(
         "batch_id", "line_id",
         F.coalesce(F.col("_item.sentence"), F.col("_src"), F.lit("")).alias("sentence"),
@@ -182,6 +186,23 @@ def reconcile_with_order(replies: DataFrame, sentences: DataFrame) -> DataFrame:
         "sent_at", F.col("batch_pos").cast("int"))
 
 
+def reconcile_with_order(replies: DataFrame, sentences: DataFrame) -> DataFrame:
+    """Reconciled records plus ``sent_at`` and ``batch_pos`` for ordering against the log."""
+    known = sentences.select("line_id", strip(newlines_to_spaces("text")).alias("_src"))
+    return _as_records(_requested_lines(_first_success(replies)).join(known, "line_id", "left"))
+
+
+def reconcile_with_texts(replies: DataFrame) -> DataFrame:
+    """As :func:`reconcile_replies`, for replies whose successful attempt carries the requested ``texts``.
+
+    Each reply holds all that its records need, so no rows are moved or joined.
+    """
+    successes = parsed_attempts(replies.where("texts IS NOT NULL")).where("ok")
+    rows = _requested_lines(successes, "texts").withColumn(
+        "_src", strip(newlines_to_spaces(F.get("texts", F.col("batch_pos")))))
+    return _as_records(rows).select("batch_id", "line_id", "sentence", "codes")
+
+
 def reconcile_replies(replies: DataFrame, sentences: DataFrame) -> DataFrame:
     """Exactly one record per requested id of each batch's first successful attempt."""
     return reconcile_with_order(replies, sentences).select("batch_id", "line_id", "sentence",

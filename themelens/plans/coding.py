@@ -12,6 +12,7 @@ at-least-once under task retry; run with speculation off.
 from __future__ import annotations
 
 import math
+import time
 import uuid
 from collections.abc import Callable
 
@@ -28,7 +29,13 @@ from themelens.session import new_work_dir
 from themelens.sources.files import write_csv
 
 LOG_SCHEMA = "line_id string, sentence string, codes array<string>, run_id string, batch_id string"
-REQUEST_SCHEMA = "batch_id string, line_ids array<string>, request string, texts array<string>"
+STORED_REPLY_SCHEMA = f"{REPLY_SCHEMA}, texts array<string>"
+# A task calls the model for about this long, but for no more batches than fit in memory easily.
+TASK_SECONDS = 1.0
+TASK_BATCHES = 1_000
+# The most tasks that a wave may have, as each takes memory of the session.
+WAVE_TASKS = 20_000
+PLACES = 1 << 30
 
 
 def pending_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,15 +116,11 @@ def appended_log(spark: SparkSession, log_dir: str) -> DataFrame:
 def _log_wave(spark: SparkSession, out_dir: str, wave: str, run_id: str) -> None:
     """Append the records of a wave's stored replies to the log.
 
-    The requests hold the sentences' texts, so nothing is read but the wave's
-    own requests and replies. Records that a stopped run appended already are
-    left out.
+    The replies hold the sentences' texts, so nothing else is read. Records that
+    a stopped run appended already are left out.
     """
-    requests = spark.read.schema(REQUEST_SCHEMA).parquet(f"{out_dir}/requests/{wave}")
-    texts = (requests.select(F.explode(F.arrays_zip("line_ids", "texts")).alias("s"))
-             .select(F.col("s.line_ids").alias("line_id"), F.col("s.texts").alias("text")))
-    replies = spark.read.schema(REPLY_SCHEMA).parquet(f"{out_dir}/replies/{wave}")
-    records = (cd.reconcile_replies(replies, texts)
+    replies = spark.read.schema(STORED_REPLY_SCHEMA).parquet(f"{out_dir}/replies/{wave}")
+    records = (cd.reconcile_with_texts(replies)
                .select("line_id", "sentence", "codes", F.lit(run_id).alias("run_id"), "batch_id"))
     log = f"{out_dir}/log/{wave}"
     if path_exists(spark, log):
@@ -136,11 +139,12 @@ def code_sentences_job(spark: SparkSession, sentences: DataFrame, log_records: D
     records appended by this run. A batch whose attempts all fail appends
     nothing and stays pending for the next run.
 
-    Requests are sent in waves of about ``wave_batches``, by default 20 for
-    each task that the cluster runs at once. Each batch is a task of its own, whose
-    reply is stored as soon as it is there; replies that a stopped run stored but did
-    not log are logged first, without calling the model again. ``wait_seconds`` is the pause
-    after a failed attempt.
+    Requests are sent in waves of about ``wave_batches``. By default the first has 20
+    for each task that the cluster runs at once, and each later one at least twice as many as the
+    one before. A task stores its replies when it ends. It gets a single batch, or as many as the
+    model answered in :data:`TASK_SECONDS` in the wave before, so that a stop loses no more than
+    that. Replies that a stopped run stored but did not log are logged first, without calling the
+    model again. ``wait_seconds`` is the pause after a failed attempt.
     """
     run_id, log_dir = uuid.uuid4().hex[:12], f"{out_dir}/log"
     for wave in sorted(stored_waves(spark, f"{out_dir}/replies", "part-*") - stored_waves(spark, log_dir)):
@@ -148,20 +152,28 @@ def code_sentences_job(spark: SparkSession, sentences: DataFrame, log_records: D
     done = (log_records.select("line_id")
             .unionByName(appended_log(spark, log_dir).select("line_id")))
     pending = materialize(cd.pending_sentences(sentences, done), f"{out_dir}/pending/{run_id}")
-    slots = spark.sparkContext.defaultParallelism
-    waves = max(1, math.ceil(pending.count() / (batch_size * (wave_batches or 20 * slots))))
     requests = materialize(cd.batch_requests(pending, prompt, batch_size, with_texts=True),
                            f"{out_dir}/batches/{run_id}")
-    call = call_model_partitions(model_factory, attempts, wait_seconds, model_name)
-    for k in range(waves):
-        wave = f"{run_id}/{k}"
-        part = materialize(requests.where(F.pmod(F.xxhash64("batch_id"), F.lit(waves)) == k),
-                           f"{out_dir}/requests/{wave}")
+    call = call_model_partitions(model_factory, attempts, wait_seconds, model_name, with_texts=True)
+    slots, total = spark.sparkContext.defaultParallelism, requests.count()
+    size, per_task, sent, k = wave_batches or 20 * slots, 1, 0, 0
+    # A wave takes the batches whose hash lies in the next part of the range.
+    place = F.pmod(F.xxhash64("batch_id"), F.lit(PLACES))
+    while total and sent < PLACES:
+        upto = min(PLACES, sent + math.ceil(PLACES * size / total))
+        part = requests.where((place >= sent) & (place < upto))
+        batches, sent = part.count(), upto
+        if not batches:
+            continue
+        wave, tasks, began = f"{run_id}/{k}", math.ceil(batches / per_task), time.monotonic()
         # With the second commit algorithm a finished task's file stays even if the job fails later.
-        (part.drop("texts").repartition(max(1, part.count())).mapInPandas(call, REPLY_SCHEMA)
+        (part.repartition(tasks).mapInPandas(call, STORED_REPLY_SCHEMA)
          .write.option("mapreduce.fileoutputcommitter.algorithm.version", "2")
          .parquet(f"{out_dir}/replies/{wave}"))
+        seconds = (time.monotonic() - began) * min(slots, tasks) / batches
+        per_task = max(1, min(TASK_BATCHES, int(TASK_SECONDS / seconds)))
         _log_wave(spark, out_dir, wave, run_id)
+        size, k = wave_batches or min(max(2 * size, 20 * slots * per_task), WAVE_TASKS * per_task), k + 1
     return (appended_log(spark, log_dir).where(F.col("run_id") == run_id)
             .select("line_id", "sentence", "codes"))
 

@@ -13,6 +13,8 @@ from datetime import datetime, timedelta
 import pyarrow.parquet as pq
 import pytest
 
+from pyspark.sql import functions as F
+
 from themelens.functions.model import stand_in_factory
 from themelens.plans import coding, inputs, reports, streams, trace_jobs
 from themelens.streaming.activity import hourly_activity_job, hourly_counts
@@ -193,3 +195,16 @@ def test_hours_late_fetches_and_copies(spark):
     lines = spark.createDataFrame([(1, "r", at, ""), (2, "r", at, "{broken"), (3, "r", at, "{}")],  # made-up log lines
                                   "entry_id long, run_id string, written_at timestamp, line string")
     assert _rows(hourly_counts(fetches, lines)) == [(at - timedelta(hours=1), 1, 0, 0, 0), (at, 2, 1, 3, 1)]
+
+
+def test_coding_stream_reads_the_log_once(spark, scratch, feeds):
+    postings, path = feeds([0, 1, 2])[0], f"{scratch}/reads"
+
+    def noted(line_id):
+        with open(path, "a") as reads:
+            reads.write("read\n")
+        return line_id
+
+    log = spark.range(1).select(F.udf(noted, "string")(F.lit("no such sentence")).alias("line_id"))
+    stream_code_sentences_job(spark, postings, log, f"{scratch}/job", stand_in_factory, files_per_batch=1)
+    assert len(open(path).readlines()) == 1

@@ -11,6 +11,7 @@ id is appended twice.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from themelens.operators.coding import BATCH_SIZE, DEFAULT_PROMPT
 from themelens.operators.postings import current_postings
 from themelens.operators.segment import segment_postings
 from themelens.plans.coding import appended_log, code_sentences_job
+from themelens.plans.trace_jobs import materialize
 from themelens.streaming.postings import fetch_stream
 from themelens.streaming.store import read_store, run_available, write_batch
 
@@ -49,11 +51,13 @@ def stream_code_sentences_job(spark: SparkSession, postings_source: str,
     stream = fetch_stream(spark, postings_source, files_per_batch)
     schema = stream.schema
     coding_dir = f"{out_dir}/coding"
+    # Parsed once, not again for every micro-batch.
+    logged = materialize(log_records.select("line_id"), f"{out_dir}/logged/{uuid.uuid4().hex[:12]}")
 
     def code_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         write_batch(batch, f"{out_dir}/fetches", batch_id)
-        code_sentences_job(spark, first_seen_sentences(batch), log_records, coding_dir,
+        code_sentences_job(spark, first_seen_sentences(batch), logged, coding_dir,
                            model_factory, prompt, batch_size, attempts, model_name=model_name)
         batch.unpersist()
 

@@ -133,3 +133,11 @@ def test_exchanged_codes_are_suspect(spark, medium_dir, scratch):
     assert share[True] >= 0.85 and share[False] <= 0.1
     assert spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(
         f"{scratch}/review_sheet").count() == judged.where("suspect").count()
+
+
+def test_small_vocabulary_is_compared_by_many_tasks(spark):
+    codes = spark.createDataFrame([("unit test", 1), ("unit testing", 2), ("na\U0001f600ve", 1), ("na\U0001f601ve", 1)], "code string, n long")
+    found = similar_codes(codes)
+    assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
+    assert {(r.code_a, r.code_b, r.distance) for r in found.collect()} == {
+        ("unit test", "unit testing", 3), ("na\U0001f600ve", "na\U0001f601ve", 1)}

@@ -32,3 +32,7 @@ def test_predictions_match_later_codes(spark, medium_dir):
             .join(subthemes, "code").select("line_id", "subtheme").distinct())
     right = pairs.join(true, ["line_id", "subtheme"]).count()
     assert 2 * right / (pairs.count() + true.count()) >= 0.8
+
+
+def test_words_of_a_text_are_found_once():
+    assert str(pn.phrases(F.col("text"))).count("regexp_extract_all") == 1

@@ -29,9 +29,14 @@ MIN_AGREEMENT = 0.5
 
 def phrases(text: Column, longest: int = PHRASE_WORDS) -> Column:
     """The distinct phrases of up to ``longest`` words in a text, in lower case."""
-    words = F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))
-    of = lambda n: F.transform(words, lambda _, k: F.concat_ws(" ", F.slice(words, k + 1, F.lit(n))))
-    return F.array_distinct(F.concat(*(of(n) for n in range(1, longest + 1))))
+    found = F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))
+
+    def joined(words: Column) -> Column:
+        of = lambda n: F.transform(words, lambda _, k: F.concat_ws(" ", F.slice(words, k + 1, F.lit(n))))
+        return F.array_distinct(F.concat(*(of(n) for n in range(1, longest + 1))))
+
+    # As the element of an array the words are found once per text, not again for every phrase.
+    return F.transform(F.array(found), joined)[0]
 
 
 def labelled_texts(records: DataFrame, code_to_subtheme: DataFrame) -> DataFrame:

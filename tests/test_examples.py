@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from themelens.functions.model import StandInModel
 from themelens.operators import coding as cd
 from themelens.operators import review as rv
+from themelens.operators.categories import category_matches
 from themelens.operators.taxonomy import audit_taxonomy
 from themelens.operators.vocabulary import code_saturation
 from themelens.plans import coding, inputs, reports, review, trace_jobs
@@ -235,3 +236,16 @@ def test_fast_model_needs_few_waves_and_tasks(spark, scratch):
     assert len(open(path).readlines()) == spark.read.parquet(*glob.glob(f"{scratch}/job/batches/*")).count() <= 1_202
     assert len(glob.glob(f"{scratch}/job/replies/*/*")) <= 5
     assert len(glob.glob(f"{scratch}/job/replies/*/*/part-*")) < 600
+
+
+def test_category_patterns_run_in_generated_code(spark):
+    rows = spark.createDataFrame([(1, "1_0", 0, 1, 0, "Uses Git.", "Git", "Tools"), (1, "1_0", 0, 1, 1, "Uses Git.", " ", "Git")],
+                                 "job_id long, line_id string, line_no int, entry_id long, code_pos int, sentence string,"
+                                 " code string, subtheme string")
+    rules = spark.createDataFrame([(0, "s", "a", "git", None, None), (1, "s", "b", "uses", None, "code_sub_sentence"),
+                                   (2, "s", "c", "uses", None, None)],
+                                  "rule_pos int, section string, category string, pattern string, rep_pattern string, count_text string")
+    found = category_matches(rows, rules)
+    generators = [line for line in found._jdf.queryExecution().executedPlan().toString().split("\n") if "Generate " in line]
+    assert generators and not any("RLIKE" in line for line in generators)
+    assert sorted((r.category, r.code, r.direct) for r in found.collect()) == [("a", "Git", True), ("b", "Git", False)]

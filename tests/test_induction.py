@@ -7,6 +7,7 @@ import sys
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 from themelens.functions.model import StandInGrouper, stand_in_grouper_factory
 from themelens.plans import induction
@@ -116,3 +117,17 @@ def test_a_taxonomy_beyond_repair_is_an_error(spark, scratch, monkeypatch):
     items = spark.createDataFrame([(f"word{k} x", 10) for k in range(70)], "item string, n long")
     with pytest.raises(induction.TaxonomyAuditError, match="too small"):
         induction.audited_assignment(spark, items, stand_in_grouper_factory, scratch)
+
+
+def test_items_are_derived_once(spark, scratch):
+    path = f"{scratch}/reads"
+
+    def noted(item):
+        with open(path, "a") as reads:
+            reads.write("read\n")
+        return item
+
+    items = spark.range(40).select(F.udf(noted, "string")(F.concat(F.lit("item "), F.col("id"))).alias("item"), F.lit(1).alias("n"))
+    placed = induction.assign_codes_to_subthemes_job(spark, items, f"{scratch}/job", stand_in_grouper_factory)
+    assert placed.where("subtheme IS NOT NULL").count() == 40
+    assert len(open(path).readlines()) == 40

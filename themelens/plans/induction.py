@@ -190,6 +190,7 @@ def assign_codes_to_subthemes_job(spark: SparkSession, items: DataFrame, out_dir
 
     With ``audited`` the groups also keep to their limits, see :func:`audited_assignment`.
     """
+    items = materialize(items, f"{out_dir}/asked")
     _, assigned = (audited_assignment if audited else assign_in_rounds)(spark, items, model, out_dir, **kw)
     return (items.where(~is_blank("item")).select("item").join(assigned, "item", "left")
             .select(F.col("item").alias("code"), F.col("name").alias("subtheme"), "round"))
@@ -199,6 +200,7 @@ def induce_subthemes_job(spark: SparkSession, items: DataFrame, out_dir: str,
                          model: Callable[[], Callable], taxonomy_id: str = "induced-subthemes",
                          audited: bool = False, **kw) -> DataFrame:
     """The induced code taxonomy as one groups-form JSON document; ``audited`` as in the assignment of codes."""
+    items = materialize(items, f"{out_dir}/asked")
     names, assigned = (audited_assignment if audited else assign_in_rounds)(spark, items, model, out_dir, **kw)
     edges = as_edges(names, assigned, items).withColumn("taxonomy_id", F.lit(taxonomy_id))
     return taxonomy_document(edges)

@@ -238,6 +238,20 @@ def test_fast_model_needs_few_waves_and_tasks(spark, scratch):
     assert len(glob.glob(f"{scratch}/job/replies/*/*/part-*")) < 600
 
 
+def test_cost_of_starting_tasks_makes_no_more_waves(spark, scratch):
+    sentences = spark.range(60_000).selectExpr("id AS job_id", "concat(id, '_0') AS line_id", "0 AS line_no",
+                                               "'Knows python.' AS text")
+
+    def slow_to_start():
+        time.sleep(0.2)
+        return StandInModel()
+
+    rows = coding.code_sentences_job(spark, sentences, spark.createDataFrame([], "line_id string"), f"{scratch}/job",
+                                     slow_to_start)
+    assert rows.select("line_id").distinct().count() == rows.count() == 60_000
+    assert len(glob.glob(f"{scratch}/job/replies/*/*")) == 2
+
+
 def test_category_patterns_run_in_generated_code(spark):
     rows = spark.createDataFrame([(1, "1_0", 0, 1, 0, "Uses Git.", "Git", "Tools"), (1, "1_0", 0, 1, 1, "Uses Git.", " ", "Git")],
                                  "job_id long, line_id string, line_no int, entry_id long, code_pos int, sentence string,"

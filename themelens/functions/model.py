@@ -84,7 +84,8 @@ def call_model_partitions(factory: Callable[[], Callable[[str], str]], attempts:
 
     An attempt fails when the call raises or the reply is not a JSON object;
     a batch stops after its first success or after ``attempts`` attempts. ``with_texts``
-    hands the request's ``texts`` on with the successful attempt.
+    hands the request's ``texts`` on with the successful attempt, and adds the ``seconds`` that
+    each attempt took with the pause after it.
     """
     import pandas as pd
 
@@ -96,7 +97,7 @@ def call_model_partitions(factory: Callable[[], Callable[[str], str]], attempts:
             for batch_id, line_ids, request, texts in zip(pdf["batch_id"], pdf["line_ids"],
                                                           pdf["request"], texts_of):
                 for attempt in range(1, attempts + 1):
-                    sent_at = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+                    sent_at, began = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), time.monotonic()
                     reply, error = None, None
                     try:
                         reply = model(request)
@@ -104,15 +105,16 @@ def call_model_partitions(factory: Callable[[], Callable[[str], str]], attempts:
                         error = f"{type(exc).__name__}: {exc}"
                     rows.append({"batch_id": batch_id, "attempt": attempt, "sent_at": sent_at,
                                  "model": model_name, "line_ids": list(line_ids),
-                                 "reply": reply, "error": error})
+                                 "reply": reply, "error": error, "seconds": time.monotonic() - began})
                     if error is None and _is_json_object(reply):
                         if with_texts:
                             rows[-1]["texts"] = list(texts)
                         break
                     if wait_seconds:
                         time.sleep(wait_seconds)
+                        rows[-1]["seconds"] += wait_seconds
             yield pd.DataFrame(rows, columns=["batch_id", "attempt", "sent_at", "model", "line_ids",
-                                              "reply", "error"] + ["texts"] * with_texts)
+                                              "reply", "error"] + ["texts", "seconds"] * with_texts)
 
     return run
 

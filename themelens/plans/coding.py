@@ -12,7 +12,6 @@ at-least-once under task retry; run with speculation off.
 from __future__ import annotations
 
 import math
-import time
 import uuid
 from collections.abc import Callable
 
@@ -29,7 +28,7 @@ from themelens.session import new_work_dir
 from themelens.sources.files import write_csv
 
 LOG_SCHEMA = "line_id string, sentence string, codes array<string>, run_id string, batch_id string"
-STORED_REPLY_SCHEMA = f"{REPLY_SCHEMA}, texts array<string>"
+STORED_REPLY_SCHEMA = f"{REPLY_SCHEMA}, texts array<string>, seconds double"
 # A task calls the model for about this long, but for no more batches than fit in memory easily.
 TASK_SECONDS = 1.0
 TASK_BATCHES = 1_000
@@ -165,13 +164,15 @@ def code_sentences_job(spark: SparkSession, sentences: DataFrame, log_records: D
         batches, sent = part.count(), upto
         if not batches:
             continue
-        wave, tasks, began = f"{run_id}/{k}", math.ceil(batches / per_task), time.monotonic()
+        wave, tasks = f"{run_id}/{k}", max(math.ceil(batches / per_task), min(batches, slots))
         # With the second commit algorithm a finished task's file stays even if the job fails later.
         (part.repartition(tasks).mapInPandas(call, STORED_REPLY_SCHEMA)
          .write.option("mapreduce.fileoutputcommitter.algorithm.version", "2")
          .parquet(f"{out_dir}/replies/{wave}"))
-        seconds = (time.monotonic() - began) * min(slots, tasks) / batches
-        per_task = max(1, min(TASK_BATCHES, int(TASK_SECONDS / seconds)))
+        # Only the model's own time counts: starting tasks and writing files takes no longer for more batches.
+        seconds = (spark.read.schema(STORED_REPLY_SCHEMA).parquet(f"{out_dir}/replies/{wave}")
+                   .agg(F.sum("seconds")).first()[0]) / batches
+        per_task = max(1, min(TASK_BATCHES, int(TASK_SECONDS / max(seconds, TASK_SECONDS / TASK_BATCHES))))
         _log_wave(spark, out_dir, wave, run_id)
         size, k = wave_batches or min(max(2 * size, 20 * slots * per_task), WAVE_TASKS * per_task), k + 1
     return (appended_log(spark, log_dir).where(F.col("run_id") == run_id)

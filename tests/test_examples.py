@@ -252,6 +252,11 @@ def test_cost_of_starting_tasks_makes_no_more_waves(spark, scratch):
     assert len(glob.glob(f"{scratch}/job/replies/*/*")) == 2
 
 
+def test_trace_reads_no_sentences_out_of_the_log(spark, small_dir):
+    plan = inputs.trace(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "$.codes" in plan and "$.sentence" not in plan
+
+
 def test_category_patterns_run_in_generated_code(spark):
     rows = spark.createDataFrame([(1, "1_0", 0, 1, 0, "Uses Git.", "Git", "Tools"), (1, "1_0", 0, 1, 1, "Uses Git.", " ", "Git")],
                                  "job_id long, line_id string, line_no int, entry_id long, code_pos int, sentence string,"

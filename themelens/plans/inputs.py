@@ -49,8 +49,8 @@ def code_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "code_log", CODE_LOG_REQUIRED)
 
 
-def records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return load_code_log(code_log(spark, tables_dir))
+def records(spark: SparkSession, tables_dir: str, with_sentence: bool = True) -> DataFrame:
+    return load_code_log(code_log(spark, tables_dir), with_sentence=with_sentence)
 
 
 def quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,7 +86,7 @@ def trace(spark: SparkSession, tables_dir: str) -> DataFrame:
     e = edges(spark, tables_dir)
     return build_trace(
         attach_codes(sentences(spark, tables_dir, with_title=False),
-                     records(spark, tables_dir)),
+                     records(spark, tables_dir, with_sentence=False)),
         parent_map(e, RUN_SUBTHEMES, "code", "subtheme", "last"),
         parent_map(e, RUN_THEMES, "subtheme", "theme", "last"))
 

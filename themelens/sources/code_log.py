@@ -46,14 +46,16 @@ def _keep(parsed: DataFrame, cond: Column, fields: dict[str, Column],
           passthrough: list[str], order: list[str]) -> DataFrame:
     """Rows where ``cond`` holds: the ``passthrough`` columns and the computed ``fields``.
 
-    The test runs inside a generator (``explode_outer`` of a one-element
-    array) and the filter is on the generated column, so the optimizer cannot
-    push the parsing below an earlier repartition of the raw lines: the JSON
-    is parsed once, in parallel. Pass-through columns stay outside the
-    generator, so a column no later step reads is pruned from the scan.
+    The filter is on the output of a generator (``explode_outer`` of a one-element
+    array), so the optimizer cannot push the parsing below an earlier repartition
+    of the raw lines: the JSON is parsed once, in parallel. The array is a column
+    of its own, as a generator's input does not run in generated code. Pass-through
+    columns stay outside the generator, so a column no later step reads is pruned
+    from the scan.
     """
     row = F.struct(F.lit(True).alias("_ok"), *[c.alias(n) for n, c in fields.items()])
-    picked = parsed.select(*passthrough, F.explode_outer(F.when(cond, F.array(row))).alias("_r"))
+    rows = parsed.select(*passthrough, F.when(cond, F.array(row)).alias("_rows"))
+    picked = rows.select(*passthrough, F.explode_outer("_rows").alias("_r"))
     out = picked.where(F.col("_r").isNotNull())
     cols = {n: F.col(n) for n in passthrough}
     cols.update({n: F.col(f"_r.{n}") for n in fields})
@@ -72,9 +74,12 @@ def corrupt_lines(code_log: DataFrame) -> DataFrame:
     return _parsed(code_log).select("written_at", (~F.col("_blank") & F.col("_v").isNull()).alias("corrupt"))
 
 
-def load_code_log(code_log: DataFrame, strict: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+def load_code_log(code_log: DataFrame, strict: bool = False, keep: tuple[str, ...] = (),
+                  with_sentence: bool = True) -> DataFrame:
     """Parse log lines into ``entry_id, run_id, line_id, sentence, codes`` and the columns in ``keep``.
 
+    Without ``with_sentence`` the logged sentences are not read out of the lines.
+
     Blank lines are skipped; corrupt lines are left out (see
     :func:`code_log_quarantine`). With ``strict`` the call fails on the first
     corrupt line, if any exists. Repeated ``line_id`` values stay separate rows.
@@ -85,11 +90,11 @@ def load_code_log(code_log: DataFrame, strict: bool = False, keep: tuple[str, ..
             raise CorruptLogLineError(f"corrupt log line at entry_id {first}")
     v = F.col("_v")
     fields = {"line_id": variant_string(v, "$.line_id"),
-              "sentence": variant_string(v, "$.sentence"),
+              **({"sentence": variant_string(v, "$.sentence")} if with_sentence else {}),
               "codes": variant_string_array(v, "$.codes")}
     return _keep(_parsed(code_log), ~F.col("_blank") & v.isNotNull(), fields,
                  ["entry_id", "run_id", *keep],
-                 ["entry_id", "run_id", "line_id", "sentence", "codes", *keep])
+                 ["entry_id", "run_id", *fields, *keep])
 
 
 def read_code_log_lines(spark, path: str, run_id: str | None = None) -> DataFrame:

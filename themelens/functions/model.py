@@ -105,7 +105,8 @@ def call_model_partitions(factory: Callable[[], Callable[[str], str]], attempts:
                         error = f"{type(exc).__name__}: {exc}"
                     rows.append({"batch_id": batch_id, "attempt": attempt, "sent_at": sent_at,
                                  "model": model_name, "line_ids": list(line_ids),
-                                 "reply": reply, "error": error, "seconds": time.monotonic() - began})
+                                 "reply": reply, "error": error, "texts": None,
+                                 "seconds": time.monotonic() - began})
                     if error is None and _is_json_object(reply):
                         if with_texts:
                             rows[-1]["texts"] = list(texts)

@@ -285,7 +285,7 @@ def category_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def category_prevalence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct postings per category rule and their share of all postings."""
-    return cat.category_prevalence(_written_matches(spark, tables_dir), I.n_postings(spark, tables_dir),
+    return cat.category_prevalence(_matches(spark, tables_dir), I.n_postings(spark, tables_dir),
                                    I.category_rules(spark, tables_dir)).drop("rule_pos")
 
 

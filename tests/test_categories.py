@@ -1,13 +1,15 @@
-"""Category matches with a known taxonomy, and postings counted without splitting them."""
+"""Category matches with a known taxonomy, top codes in one pass, and postings counted without splitting them."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from themelens.operators.categories import category_matches
+from themelens.operators.categories import category_matches, category_top_codes
 from themelens.operators.segment import has_sentences, split_sentences
 from themelens.plans import inputs, reports
 
+MATCH = "section string, category string, code string, job_id long, direct boolean"
+
 
 def test_known_codes_get_the_same_matches(spark):
     rows = spark.createDataFrame(
@@ -24,6 +26,16 @@ def test_known_codes_get_the_same_matches(spark):
     assert found.count() == 6
 
 
+def test_top_codes_read_the_matches_once(spark, scratch):
+    # Rule b has no direct rows, so all of its rows count.
+    spark.createDataFrame([("s", "a", "Git", 1, True), ("s", "a", "Git", 2, True), ("s", "a", "git", 3, True),
+                           ("s", "a", "tools", 1, False), ("s", "a", "tools", 2, False), ("s", "a", "tools", 3, False),
+                           ("s", "b", "tools", 1, False)], MATCH).write.parquet(f"{scratch}/matches")
+    top = category_top_codes(spark.read.parquet(f"{scratch}/matches"))
+    assert sorted(map(tuple, top.collect())) == [("s", "a", 1, "Git"), ("s", "b", 1, "tools")]
+    assert top._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
+
+
 def test_only_coded_sentences_are_joined_for_categories(spark, small_dir):
     plan = reports.category_matches(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert "Join Inner" in plan

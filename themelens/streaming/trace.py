@@ -161,7 +161,7 @@ class TraceStream:
         A posting's state is the list of its categories, null once it has no trace rows.
         """
         rows = self.stored_trace(buckets).where((F.col(BATCH) == batch_id) & ~F.col(MARKER)).select(*TRACE_COLUMNS)
-        matches = category_matches(clean_trace(rows, strip=False), self.rules)
+        matches = category_matches(clean_trace(rows, strip=False), self.rules, self.sub_map)
         found = matches.groupBy("job_id").agg(F.collect_set(F.struct("section", "category")).alias("found"))
         none = F.array().cast(CATEGORIES)
         new = (rows.select("job_id").distinct().join(found, "job_id", "left")

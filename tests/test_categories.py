@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from themelens.operators.categories import category_matches, category_top_codes
+from themelens.operators.categories import _found, _searched, category_matches, category_top_codes
 from themelens.operators.segment import has_sentences, split_sentences
 from themelens.plans import inputs, reports
 
@@ -48,3 +48,18 @@ def test_postings_with_sentences_are_those_of_the_trace(spark, small_dir, odd_di
     for folder in (small_dir, odd_dir):
         of_trace = inputs.trace(spark, folder).agg(F.count_distinct("job_id")).first()[0]
         assert spark.range(1).select(inputs.n_postings(spark, folder)).first()[0] == of_trace
+
+
+def test_words_are_found_as_the_whole_pattern_finds_them(spark):
+    # The spellings with unusual letters are made up for the test.
+    texts = ["CERTIFIED", "cert\u0131fied", "\u017fprint", "5+ years", "SENIOR", "a|b", "\u212aey", "\u0130n", "pay 100,000", "", None]
+    patterns = ["certif|clearance", "sprint", r"\d\+? years|senior", r"a\|b", "a|b", "[0-9]{3},000", "key-value|KEY", "in", "(x|)in", "years|", r"\btest|pay"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(F.lower("t").alias("low"), *_searched("x", F.col("t")))
+    for pattern in patterns:
+        found = rows.select(_found("x", pattern), F.col("low").rlike("(?iU)" + pattern)).collect()
+        assert [a for a, _ in found] == [b for _, b in found], pattern
+
+
+def test_plain_words_need_no_regular_expression(spark):
+    rows = spark.createDataFrame([("Uses Git",)], "t string").select(*_searched("x", F.col("t")))
+    assert "RLIKE" not in rows.select(_found("x", "git|agile"))._jdf.queryExecution().analyzed().toString()

@@ -112,3 +112,9 @@ def test_subtotals_equal_the_plain_reports(spark, odd_dir):
     columns = ["month", "theme", "postings", "group_postings", "pct"]
     assert rows(cube.where("board IS NULL AND employer IS NULL AND month IS NOT NULL"), *columns) == rows(
         reports.monthly_theme_prevalence(spark, odd_dir).withColumnRenamed("month_postings", "group_postings"), *columns)
+
+
+def test_larger_tables_are_sorted_in_more_tasks(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(history, "SORTED_ROWS", 100)
+    rows = spark.read.parquet(f"{small_dir}/code_log.parquet").count() + spark.read.parquet(f"{small_dir}/postings.parquet").count()
+    assert history.coded_versions(spark, small_dir).rdd.getNumPartitions() >= rows / 100 > 8

@@ -12,7 +12,7 @@ from themelens.operators.trace import TRACE_COLUMNS
 DAY = 86_400
 
 
-def coded_versions(records: DataFrame, postings: DataFrame) -> DataFrame:
+def coded_versions(records: DataFrame, postings: DataFrame, tasks: int | None = None) -> DataFrame:
     """For each log record the fetch of its posting that was current when it was written.
 
     An as-of join: fetches and records of a posting are sorted by time together, and
@@ -23,6 +23,8 @@ def coded_versions(records: DataFrame, postings: DataFrame) -> DataFrame:
     A record belongs to the posting named before the last underscore of its
     ``line_id``. All three are null without such a posting; without an earlier fetch
     ``fetched_at`` and ``changed`` are. Repeated fetches of one time count once.
+
+    So many ``tasks`` sort the postings' rows, by default as many as a shuffle of the session has.
     """
     posting = F.when(F.col("line_id").contains("_"), F.regexp_extract("line_id", r"(?s)^(.*)_[^_]*$", 1))
     fetches = (postings.select(F.col("id").cast("string").alias("posting"), "id", F.col("fetched_at").alias("at"),
@@ -33,7 +35,8 @@ def coded_versions(records: DataFrame, postings: DataFrame) -> DataFrame:
                            F.col("written_at").alias("at"), "entry_id", "line_id")
     whole = Window.partitionBy("posting")
     so_far = whole.orderBy("at", F.col("entry_id").isNotNull()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    dated = (fetches.drop("description").unionByName(lines, allowMissingColumns=True)
+    rows = fetches.drop("description").unionByName(lines, allowMissingColumns=True)
+    dated = ((rows.repartition(tasks, "posting") if tasks else rows)
              .select("entry_id", "line_id", F.col("at").alias("written_at"), F.max("id").over(whole).alias("job_id"),
                      F.last("fetch", ignorenulls=True).over(so_far).alias("current"), F.max("fetch").over(whole).alias("newest"),
                      (F.count("fetch").over(whole) - F.count("fetch").over(so_far)).alias("later"))

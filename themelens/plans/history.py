@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from themelens.operators import history as hs
@@ -14,12 +16,15 @@ from themelens.sources.code_log import load_code_log
 
 RUN = (I.RUN_SUBTHEMES, I.RUN_THEMES)
 REVIEW = (I.REVIEW_SUBTHEMES, I.REVIEW_THEMES)
+# About so many rows are sorted by one task, so that its memory doesn't grow with the tables.
+SORTED_ROWS = 250_000
 
 
 def coded_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which fetch of its posting each logged coding saw, and whether the text has changed since."""
-    records = load_code_log(I.code_log(spark, tables_dir), keep=("written_at",))
-    return hs.coded_versions(records, I.postings(spark, tables_dir))
+    log, postings = I.code_log(spark, tables_dir), I.postings(spark, tables_dir)
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil((log.count() + postings.count()) / SORTED_ROWS))
+    return hs.coded_versions(load_code_log(log, keep=("written_at",)), postings, tasks)
 
 
 def compare_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
